@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.errors import MergeCardinalityError
 from strata.operators import merge as ops
 from strata.operators.batches import apply_batches_in_order
 from strata.operators.quality import key_problems
@@ -167,9 +168,16 @@ def merge_upsert_metrics(spark: SparkSession, source_dir: str, batch_id: int = 1
 
 
 def merge_table_reset(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Seed, upsert batch 1, then overwrite the client table with the seed rows again."""
+    """Seed, upsert batch 1, then overwrite the client table with the seed rows again.
+
+    If the upsert is refused (batch 1 matches a client twice) the table is
+    left as seeded, and the reset still restores the seed rows.
+    """
     store = store_for(spark, store)
-    upsert_batch(spark, source_dir, 1, store)
+    try:
+        upsert_batch(spark, source_dir, 1, store)
+    except MergeCardinalityError:
+        pass
     return seed_target(spark, source_dir, store)
 
 
