@@ -1,41 +1,72 @@
 """Applying change batches to a table in order, resumable after a stop.
 
-Each batch becomes one upsert and one new table version. A small ledger
-table next to the table records, for every applied step, the batch and the
-version folder it produced. A run first points the table at the last
-version in the ledger and then applies only the batches the ledger lacks, so
-a run that stopped anywhere (even between writing a version and recording
-it) resumes at the first unrecorded batch and never applies one twice.
+Each batch becomes one upsert and one new table version. The versions are
+written inside a ledger folder, one sub-folder per step, named after the step
+and what it applied (``step-00000003-batch-7``). Spark commits a folder's files
+and its ``_SUCCESS`` marker only when the whole write succeeded, so the
+committed step folders are the record of applied batches: no separate log is
+written. A run first points the table at the last committed step and then
+applies only the batches with no committed step, so a run that stopped
+anywhere (even between writing a version and repointing the table) resumes at
+the first unapplied batch and never applies one twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import re
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.merge import MergeResult, latest_changes, merge_into
 from strata.operators.tables import TableStore
 
-LEDGER_SCHEMA = "step bigint, batch_id bigint, location string, applied_at timestamp"
+_STEP = re.compile(r"^step-(\d{8})-(seed|batch|epoch)(?:-(-?\d+))?$")
 
 
-def read_ledger(store: TableStore, ledger: str) -> list:
-    """Ledger rows ordered by step; empty when nothing was recorded yet."""
-    spark = store.spark
+@dataclass(frozen=True)
+class Step:
+    """One committed step of a ledger: its number, what it applied and its table version."""
+
+    step: int
+    kind: str
+    value: int | None
+    location: str
+
+
+def step_folder(ledger: str, step: int, kind: str, value: int | None = None) -> str:
+    """Folder of a step's table version inside the ledger."""
+    suffix = "" if value is None else f"-{value}"
+    return f"{ledger.rstrip('/')}/step-{step:08d}-{kind}{suffix}"
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(ledger)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger).orderBy("step").collect()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def record(store: TableStore, ledger: str, step: int, batch_id: int | None, location: str) -> None:
-    """Append one step to the ledger (a single committed file)."""
-    row = [(step, batch_id, location, dt.datetime.now(dt.timezone.utc))]
-    store.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger)
+def committed_steps(spark: SparkSession, ledger: str) -> list[Step]:
+    """Committed steps of the ledger, in step order; empty when there are none."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    if conf.get("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").lower() != "true":
+        raise ValueError("resumable batches need mapreduce.fileoutputcommitter.marksuccessfuljobs=true")
+    root, fs = _fs(spark, ledger)
+    if not fs.exists(root):
+        return []
+    steps = []
+    for status in fs.listStatus(root):
+        if not status.isDirectory():
+            continue
+        match = _STEP.match(status.getPath().getName())
+        if not match:
+            continue
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if fs.exists(marker):
+            value = int(match.group(3)) if match.group(3) is not None else None
+            steps.append(Step(int(match.group(1)), match.group(2), value, status.getPath().toString()))
+    return sorted(steps, key=lambda s: s.step)
 
 
 def apply_batches_in_order(
@@ -57,14 +88,13 @@ def apply_batches_in_order(
     all inserted. The table is seeded from ``seed`` on the first run only.
     Returns the results of the batches applied by this call.
     """
-    done = read_ledger(store, ledger)
+    done = committed_steps(store.spark, ledger)
     if not done:
-        path = store.write(seed, layer, table)
-        record(store, ledger, 0, None, path)
-        done = read_ledger(store, ledger)
+        store.write(seed, layer, table, path=step_folder(ledger, 0, "seed"))
+        done = committed_steps(store.spark, ledger)
     else:
         store.point(layer, table, done[-1].location)
-    applied = {r.batch_id for r in done if r.batch_id is not None}
+    applied = {s.value for s in done if s.kind == "batch"}
     step = done[-1].step
     columns = store.read(layer, table).columns
 
@@ -75,8 +105,10 @@ def apply_batches_in_order(
             continue
         rows = changes.where(F.col(batch_col) == F.lit(batch_id))
         reduced = latest_changes(rows, key, order, tie_break).select(*columns)
-        result = merge_into(store, layer, table, reduced, [key], source_keys_unique=True)
         step += 1
-        record(store, ledger, step, batch_id, result.path)
+        result = merge_into(
+            store, layer, table, reduced, [key], source_keys_unique=True,
+            path=step_folder(ledger, step, "batch", batch_id),
+        )
         results.append(result)
     return results

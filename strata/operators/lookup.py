@@ -78,13 +78,18 @@ def filter_by_values(
 ) -> DataFrame:
     """Facts whose key is one of ``values`` (literals bound into the SQL) and whose group matches.
 
-    The list is passed as a named query parameter, so it reaches Spark as a
-    literal array; Spark evaluates membership against a hash set.
+    Each value is bound to its own named parameter inside an ``IN (...)``
+    list, so Spark sees literal values: it evaluates membership against a
+    hash set and passes the list to the Parquet reader, which skips row
+    groups whose statistics exclude every value.
     """
+    args = {f"key_{i}": v for i, v in enumerate(values)}
+    args["group_value"] = group_value
+    members = ", ".join(f":key_{i}" for i in range(len(values)))
+    in_list = f"{sql_ident(key)} IN ({members})" if values else "FALSE"
     return spark.sql(
-        f"SELECT * FROM {sql_ident(facts_view)} "
-        f"WHERE array_contains(:keys, {sql_ident(key)}) AND {sql_ident(group)} = :group_value",
-        args={"keys": list(values), "group_value": group_value},
+        f"SELECT * FROM {sql_ident(facts_view)} WHERE {in_list} AND {sql_ident(group)} = :group_value",
+        args=args,
     )
 
 

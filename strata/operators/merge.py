@@ -190,7 +190,7 @@ def metrics_frame(spark: SparkSession, result: MergeResult) -> DataFrame:
     )
 
 
-def write_plan(store: TableStore, layer: str, table: str, plan: DataFrame) -> MergeResult:
+def write_plan(store: TableStore, layer: str, table: str, plan: DataFrame, path: str | None = None) -> MergeResult:
     """Write a labelled merge plan as the table's new version, counting outcomes on the way."""
     obs = Observation(f"merge_{table}")
     observed = plan.observe(
@@ -198,7 +198,7 @@ def write_plan(store: TableStore, layer: str, table: str, plan: DataFrame) -> Me
         F.count_if(F.col(OUTCOME).isin(UPDATED, UNCHANGED)).alias("updated"),
         F.count_if(F.col(OUTCOME) == INSERTED).alias("inserted"),
     )
-    path = store.write(observed.drop(OUTCOME), layer, table)
+    path = store.write(observed.drop(OUTCOME), layer, table, path=path)
     got = obs.get
     return MergeResult(path=path, num_updated_rows=int(got["updated"] or 0), num_inserted_rows=int(got["inserted"] or 0))
 
@@ -212,6 +212,7 @@ def merge_into(
     update_matched: bool = True,
     apply_if=None,
     source_keys_unique: bool = False,
+    path: str | None = None,
 ) -> MergeResult:
     """Merge ``source`` into the stored table on ``keys``, replacing it atomically.
 
@@ -227,7 +228,7 @@ def merge_into(
         plan = upsert_plan(target, source, keys, apply_if=apply_if)
     else:
         plan = insert_only_plan(target, source, keys)
-    return write_plan(store, layer, table, plan)
+    return write_plan(store, layer, table, plan, path=path)
 
 
 def latest_changes(

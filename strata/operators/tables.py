@@ -99,13 +99,17 @@ class TableStore:
         stamp = int(time.time() * 1000)
         return f"{self.table_root(layer, table)}/v{stamp:013d}-{uuid.uuid4().hex[:8]}"
 
-    def write(self, df: DataFrame, layer: str, table: str, replace_schema: bool = False) -> str:
+    def write(
+        self, df: DataFrame, layer: str, table: str, replace_schema: bool = False, path: str | None = None
+    ) -> str:
         """Replace the table's contents with ``df``, creating it if absent.
 
         With ``replace_schema=False`` (an overwrite) the new rows must have the
         table's columns and types, checked before anything is written. With
         ``replace_schema=True`` (create or replace from a query) the columns
-        may change. Returns the folder of the new version.
+        may change. ``path`` names the new version's folder, which must not
+        exist yet; by default a fresh folder under the table's root is used.
+        Returns the folder of the new version.
         """
         self.ensure_layers(layer)
         existed = self.exists(layer, table)
@@ -119,7 +123,7 @@ class TableStore:
                     f"overwrite of {self.schema(layer)}.{table} changes its columns "
                     f"from {old} to {new}"
                 )
-        path = self.new_version_path(layer, table)
+        path = path or self.new_version_path(layer, table)
         df.write.mode("errorifexists").parquet(path)
         self.point(layer, table, path, recreate=existed and not same_schema)
         return path

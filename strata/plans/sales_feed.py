@@ -170,23 +170,29 @@ def merge_current_sales(store: TableStore, sales: DataFrame) -> None:
     The deliveries are first reduced to their latest version per sale, then
     upserted on ``sale_id`` with the update applied only when it is newer
     than the stored version, so folding the same deliveries twice, or an
-    older delivery after a newer one, changes nothing.
+    older delivery after a newer one, changes nothing. Into an absent table
+    the reduced deliveries are simply written.
     """
+    latest = current_sales(sales)
     if not store.exists(SILVER, CURRENT_SALES):
-        store.write(sales.limit(0), SILVER, CURRENT_SALES)
+        store.write(latest, SILVER, CURRENT_SALES)
+        return
     merge_into(
-        store, SILVER, CURRENT_SALES, current_sales(sales), ["sale_id"],
+        store, SILVER, CURRENT_SALES, latest, ["sale_id"],
         apply_if=newer_ingestion, source_keys_unique=True,
     )
 
 
 def sales_latest_version(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Rebuild the silver current-sales table from the whole feed and read it back."""
+    """Rebuild the silver current-sales table from the whole feed and read it back.
+
+    Folding every delivery into an empty table keeps the latest version of
+    each sale, so the rebuild writes that reduction directly as the table's
+    new version (one atomic replacement); ``merge_current_sales`` folds later
+    deliveries into it.
+    """
     store = store_for(spark, store)
-    feed = sales_feed(spark, source_dir)
-    store.write(feed.limit(0), SILVER, CURRENT_SALES)
-    merge_current_sales(store, feed)
-    return store.read(SILVER, CURRENT_SALES)
+    return store.write_and_read(current_sales(sales_feed(spark, source_dir)), SILVER, CURRENT_SALES)
 
 
 def _current(spark: SparkSession, source_dir: str) -> DataFrame:

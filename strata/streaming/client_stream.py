@@ -10,8 +10,10 @@ latest change per client, or the seed row of a client that never changed.
 NULL-key rows are inserted once each.
 
 Exactly-once across restarts: ``foreachBatch`` may run a micro-batch again
-after a failure, so every applied micro-batch is recorded in a ledger next to
-the table, and a micro-batch found in the ledger is skipped.
+after a failure, so every micro-batch writes its table version into a ledger
+folder under a name that carries the micro-batch id (see
+``strata.operators.batches``); a micro-batch whose version is already
+committed there is skipped.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.batches import read_ledger, record
+from strata.operators.batches import committed_steps, step_folder
 from strata.operators.merge import latest_changes, merge_into
 from strata.operators.tables import SILVER, TableStore
 from strata.plans.common import client_master, store_for
@@ -53,25 +55,28 @@ def upsert_stream(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Apply the change stream at ``source`` to ``layer.table``, seeded from ``seed`` once."""
-    done = read_ledger(store, ledger)
+    done = committed_steps(spark, ledger)
     if not done:
-        seeded = seed.select(*CLIENT_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in zip(APPLIED, ["bigint", "timestamp"])])
-        path = store.write(seeded, layer, table)
-        record(store, ledger, -1, None, path)
+        seeded = seed.select(
+            *CLIENT_COLUMNS, F.lit(None).cast("bigint").alias(APPLIED[0]), F.lit(None).cast("timestamp").alias(APPLIED[1])
+        )
+        store.write(seeded, layer, table, path=step_folder(ledger, 0, "seed"))
     else:
         store.point(layer, table, done[-1].location)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        recorded = {r.step: r.location for r in read_ledger(store, ledger)}
-        if epoch_id in recorded:
-            store.point(layer, table, recorded[max(recorded)])
+        steps = committed_steps(spark, ledger)
+        if any(s.kind == "epoch" and s.value == epoch_id for s in steps):
+            store.point(layer, table, steps[-1].location)
             return
         latest = latest_changes(batch, KEY, ["batch_id", "changed_at"], ["city", "email", "name"])
         changes = latest.select(
             *CLIENT_COLUMNS, F.col("batch_id").alias(APPLIED[0]), F.col("changed_at").alias(APPLIED[1])
         )
-        result = merge_into(store, layer, table, changes, [KEY], apply_if=_newer, source_keys_unique=True)
-        record(store, ledger, epoch_id, None, result.path)
+        merge_into(
+            store, layer, table, changes, [KEY], apply_if=_newer, source_keys_unique=True,
+            path=step_folder(ledger, steps[-1].step + 1, "epoch", epoch_id),
+        )
 
     stream = read_stream_declared(spark, source, CLIENT_UPDATES, max_files_per_trigger)
     query = (

@@ -8,7 +8,10 @@ from hypothesis import strategies as st
 
 from strata.errors import MergeCardinalityError, MissingColumnError
 from strata.operators import merge
-from strata.operators.tables import SILVER
+from strata.operators.tables import SILVER, TableStore
+from strata.plans import sales_feed
+from strata.sources import read_feed
+from support import data_dir
 
 CLIENTS = "client_id bigint, name string, email string, city string"
 KV = "k bigint, v string"
@@ -139,8 +142,6 @@ values = st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))
     source=st.lists(st.tuples(keys, values), max_size=6),
 )
 def test_merge_laws(spark, tmp_path_factory, target, source):
-    from strata.operators.tables import TableStore
-
     store = TableStore(spark, root=str(tmp_path_factory.mktemp("laws")), prefix="laws_")
     seed(store, spark, target, KV, "ins")
     before = len(target)
@@ -158,3 +159,15 @@ def test_merge_laws(spark, tmp_path_factory, target, source):
     assert len(once) == before + result.num_inserted_rows
     merge.merge_into(store, SILVER, "ups", src, ["k"])
     assert table_rows(store.read(SILVER, "ups")) == once
+
+
+def test_current_sales_folds_deliveries_in_any_order(spark, store):
+    feed = read_feed(spark, data_dir("odd"), "sale_records")
+    late, early = feed.where("ingested_at >= '2025-10-01'"), feed.where("ingested_at < '2025-10-01'")
+    sales_feed.merge_current_sales(store, late)
+    sales_feed.merge_current_sales(store, early)
+    sales_feed.merge_current_sales(store, late)
+    folded = store.read(SILVER, sales_feed.CURRENT_SALES)
+    expected = sales_feed.current_sales(feed)
+    assert folded.count() == expected.count()
+    assert folded.exceptAll(expected).count() == 0 and expected.exceptAll(folded).count() == 0

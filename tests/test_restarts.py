@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators.batches import apply_batches_in_order, read_ledger
+from strata.operators.batches import apply_batches_in_order, committed_steps
 from strata.operators.tables import SILVER
 from strata.plans import client_merges
 from strata.sources import read_feed
@@ -77,8 +77,9 @@ def test_client_stream_any_order_and_restart(spark, store, tmp_path):
         client_stream.upsert_stream(spark, feed, store, SILVER, "clients", seed, ck, ledger, max_files_per_trigger=1)
     result = store.read(SILVER, "clients").select(*client_stream.CLIENT_COLUMNS)
     assert_same_rows(result, client_merges.MERGE_LATEST_CHANGE_SQL, data_dir("sf0.001"))
-    steps = [r.step for r in read_ledger(store, ledger)]
-    assert steps == sorted(set(steps))
+    steps = committed_steps(spark, ledger)
+    epochs = [s.value for s in steps if s.kind == "epoch"]
+    assert [s.step for s in steps] == list(range(len(steps))) and epochs == sorted(set(epochs))
 
 
 def test_batches_resume_without_reapplying(spark, store, tmp_path):
@@ -93,7 +94,7 @@ def test_batches_resume_without_reapplying(spark, store, tmp_path):
     assert len(rest) == 7
     again = apply_batches_in_order(store, SILVER, "batched", seed, changes, **args)
     assert again == []
-    batches = [r.batch_id for r in read_ledger(store, ledger) if r.batch_id is not None]
+    batches = [s.value for s in committed_steps(spark, ledger) if s.kind == "batch"]
     assert batches == list(range(1, 13))
     assert_same_rows(store.read(SILVER, "batched"), client_merges.MERGE_LATEST_CHANGE_SQL, folder)
     one_run = client_merges.merge_batches_in_order(spark, folder)
