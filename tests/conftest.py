@@ -10,8 +10,8 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from strata.operators.tables import TableStore  # noqa: E402
-from strata.session import build_session  # noqa: E402
+from strata.operators.tables import TableStore
+from strata.session import build_session
 
 
 @pytest.fixture(scope="session")
