@@ -112,3 +112,40 @@ def apply_batches_in_order(
         )
         results.append(result)
     return results
+
+
+def ordered_batch_metrics(target: DataFrame, changes: DataFrame, key: str, batch_col: str) -> DataFrame:
+    """Row counts each batch's upsert reports when the batches are applied in order.
+
+    Computed in one pass instead of by applying the batches: within a batch
+    the changes are reduced to one per non-NULL key, a key is matched when
+    the target holds it or an earlier batch inserted it, matched keys update
+    as many rows as the target holds for them (one if an earlier batch
+    inserted it), other keys insert one row, and every NULL-key row is
+    inserted. Columns: ``batch_col``, then the four merge counts.
+    """
+    keyed = changes.where(F.col(key).isNotNull()).select(batch_col, key).distinct()
+    first = keyed.groupBy(key).agg(F.min(batch_col).alias("_first"))
+    held = target.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_held"))
+    labelled = keyed.join(first, key).join(held, key, "left")
+    updated = (
+        F.when(F.col("_held").isNotNull(), F.col("_held"))
+        .when(F.col(batch_col) > F.col("_first"), F.lit(1))
+        .otherwise(F.lit(0))
+    )
+    inserted = F.when(F.col("_held").isNull() & (F.col(batch_col) == F.col("_first")), F.lit(1)).otherwise(F.lit(0))
+    per_batch = labelled.groupBy(batch_col).agg(
+        F.sum(updated).cast("long").alias("_updated"), F.sum(inserted).cast("long").alias("_inserted")
+    )
+    null_rows = changes.where(F.col(key).isNull()).groupBy(batch_col).agg(F.count(F.lit(1)).alias("_null_rows"))
+    batches = changes.select(batch_col).distinct()
+    joined = batches.join(per_batch, batch_col, "left").join(null_rows, batch_col, "left")
+    upd = F.coalesce(F.col("_updated"), F.lit(0))
+    ins = F.coalesce(F.col("_inserted"), F.lit(0)) + F.coalesce(F.col("_null_rows"), F.lit(0))
+    return joined.select(
+        batch_col,
+        (upd + ins).cast("long").alias("num_affected_rows"),
+        upd.cast("long").alias("num_updated_rows"),
+        F.lit(0).cast("long").alias("num_deleted_rows"),
+        ins.cast("long").alias("num_inserted_rows"),
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.errors import MergeCardinalityError
 from strata.operators import merge as ops
-from strata.operators.batches import apply_batches_in_order
+from strata.operators.batches import apply_batches_in_order, ordered_batch_metrics
 from strata.operators.quality import key_problems
 from strata.operators.tables import QUARANTINE, SILVER, TableStore
 from strata.plans.common import client_master, client_updates, store_for
@@ -103,6 +103,26 @@ UNION ALL SELECT * FROM latest
 UNION ALL SELECT client_id, name, email, city FROM client_updates WHERE client_id IS NULL
 """
 
+MERGE_BATCH_METRICS_SQL = """
+WITH keyed AS (SELECT DISTINCT batch_id, client_id FROM client_updates WHERE client_id IS NOT NULL),
+     firsts AS (SELECT client_id, min(batch_id) AS first_batch FROM keyed GROUP BY client_id),
+     held AS (SELECT client_id, count(*) AS n FROM client_master GROUP BY client_id),
+     labelled AS (
+       SELECT k.batch_id,
+              CASE WHEN h.client_id IS NOT NULL THEN h.n WHEN k.batch_id > f.first_batch THEN 1 ELSE 0 END AS upd,
+              CASE WHEN h.client_id IS NULL AND k.batch_id = f.first_batch THEN 1 ELSE 0 END AS ins
+       FROM keyed k JOIN firsts f ON k.client_id = f.client_id LEFT JOIN held h ON k.client_id = h.client_id),
+     per_batch AS (SELECT batch_id, sum(upd) AS u, sum(ins) AS i FROM labelled GROUP BY batch_id),
+     null_rows AS (SELECT batch_id, count(*) AS n FROM client_updates WHERE client_id IS NULL GROUP BY batch_id)
+SELECT b.batch_id,
+       CAST(coalesce(u, 0) + coalesce(i, 0) + coalesce(n, 0) AS BIGINT) AS num_affected_rows,
+       CAST(coalesce(u, 0) AS BIGINT) AS num_updated_rows,
+       CAST(0 AS BIGINT) AS num_deleted_rows,
+       CAST(coalesce(i, 0) + coalesce(n, 0) AS BIGINT) AS num_inserted_rows
+FROM (SELECT DISTINCT batch_id FROM client_updates) b
+LEFT JOIN per_batch p ON b.batch_id = p.batch_id LEFT JOIN null_rows z ON b.batch_id = z.batch_id
+"""
+
 CLIENT_UPDATES_VALIDATE_SQL = """
 SELECT client_id, name, email, city, batch_id, changed_at,
        CASE WHEN client_id IS NULL THEN 'null_key' ELSE 'repeated_key' END AS reason
@@ -232,6 +252,15 @@ def merge_batches_in_order(
     return store.read(SILVER, BATCHED_TARGET)
 
 
+def merge_batch_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts each change batch's upsert reports when the batches are applied in order.
+
+    An audit of ``merge_batches_in_order`` per delivery, computed in one
+    distributed pass over the change rows and the client master.
+    """
+    return ordered_batch_metrics(client_master(spark, source_dir), client_updates(spark, source_dir), KEY, "batch_id")
+
+
 def validate_client_updates(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> tuple[DataFrame, DataFrame]:
     """Split the change rows into clean rows and quarantined rows with a reason.
 

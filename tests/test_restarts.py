@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.operators.batches import apply_batches_in_order, committed_steps
+from strata.operators.batches import apply_batches_in_order, committed_steps, ordered_batch_metrics
 from strata.operators.tables import SILVER
 from strata.plans import client_merges
 from strata.sources import read_feed
@@ -99,3 +99,18 @@ def test_batches_resume_without_reapplying(spark, store, tmp_path):
     assert_same_rows(store.read(SILVER, "batched"), client_merges.MERGE_LATEST_CHANGE_SQL, folder)
     one_run = client_merges.merge_batches_in_order(spark, folder)
     assert normalized(one_run.collect()) == normalized(store.read(SILVER, "batched").collect())
+
+
+def test_batch_metrics_in_one_pass_equal_applied_counts(spark, store, tmp_path):
+    for data_set in ("sf0.001", "odd"):
+        folder = data_dir(data_set)
+        seed = read_feed(spark, folder, "client_master")
+        changes = read_feed(spark, folder, "client_updates")
+        results = apply_batches_in_order(
+            store, SILVER, f"audit_{data_set.replace('.', '_')}", seed, changes, key="client_id",
+            batch_col="batch_id", order=["changed_at"], tie_break=["city", "email", "name"],
+            ledger=str(tmp_path / f"ledger-{data_set}"),
+        )
+        applied = [(b, r.num_affected_rows, r.num_updated_rows, 0, r.num_inserted_rows) for b, r in zip(range(1, 13), results)]
+        computed = sorted(tuple(r) for r in ordered_batch_metrics(seed, changes, "client_id", "batch_id").collect())
+        assert computed == applied

@@ -63,6 +63,7 @@ CASES = [
     (client_merges.merge_row_outcomes, client_merges.MERGE_ROW_OUTCOMES_SQL),
     (client_merges.merge_batches_in_order, client_merges.MERGE_LATEST_CHANGE_SQL),
     (client_merges.merge_latest_change_upsert, client_merges.MERGE_LATEST_CHANGE_SQL),
+    (client_merges.merge_batch_metrics, client_merges.MERGE_BATCH_METRICS_SQL),
     (client_stream.client_updates_stream_upsert, client_merges.MERGE_LATEST_CHANGE_SQL),
     (sales_feed.sales_by_franchise, sales_feed.SALES_BY_FRANCHISE_SQL),
     (sales_feed.sales_enriched_franchise, sales_feed.SALES_ENRICHED_SQL),
