@@ -1,0 +1,23 @@
+"""Join helpers: broadcasting a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows of a join side that is broadcast after the check below. The sides
+# checked here are narrow dimension projections (a key and a few short
+# columns), so this bounds the broadcast to tens of megabytes.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it stops early on a
+    large input. Without the mark the planner keeps its own choice: a
+    broadcast under the size threshold, or a sort-merge join in which
+    adaptive execution splits partitions skewed by a hot key.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import one_decimal_label, ratio_half_up
 from strata.operators.conform import require_columns
+from strata.operators.joins import broadcast_if_small
 
 GOLD_COLUMNS = ["continent", "country", "nb_clients", "nb_franchises", "clients_par_franchise"]
 
@@ -31,11 +32,16 @@ def pair_by_key(clients: DataFrame, franchises: DataFrame, key: str = "country")
 
     Columns: the key, then the client's columns, then the franchise's.
     Repeated rows multiply. This is the relation the KPI is defined over;
-    its size is the product of the two sides per key value.
+    its size is the product of the two sides per key value. The key has few
+    values and one may hold a large share of the clients, so the franchise
+    side is broadcast when it is proven small (the clients are then never
+    shuffled and every task produces its share of the pairs); a larger
+    franchise side goes through a sort-merge join whose skewed partitions
+    adaptive execution splits.
     """
     require_columns(clients, [key])
     require_columns(franchises, [key])
-    return clients.join(franchises, on=key, how="inner")
+    return clients.join(broadcast_if_small(franchises.where(F.col(key).isNotNull())), on=key, how="inner")
 
 
 def clients_per_franchise(

@@ -1,10 +1,11 @@
 """Aggregations over the sales feed.
 
-All of them are hash aggregations with map-side combining, including the
-exact distinct counts (Spark first groups by the group key plus the counted
-column, then counts), so a franchise that sells a large share of all rows
-costs at most one partial row per task and distinct value, never a whole
-group in one task.
+All of them are grouped aggregations with map-side combining, including
+the exact distinct counts (Spark first groups by the group key plus the
+counted column, then counts) and the approximate ones (mergeable sketches
+per task), so a franchise that sells a large share of all rows costs at
+most one partial row per task and distinct value, never a whole group in
+one task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import utc_date, whole_seconds_between
 from strata.functions.columns import MICROS_PER_HOUR
+from strata.operators.joins import broadcast_if_small
 from strata.operators.kpi import top_per_group
 
 FRANCHISE_ATTRIBUTES = {"name": "franchise_name", "country": "franchise_country", "size": "franchise_size"}
@@ -40,15 +42,15 @@ def enrich_with_franchise(sales: DataFrame, franchises: DataFrame) -> DataFrame:
     """Each sale with its franchise's name, country and size; NULLs for an unknown franchise.
 
     Repeated franchise rows are copies, so the franchise side is reduced to
-    one row per id before the left join and never multiplies sales. The
-    franchise table is small next to the sales, so the planner broadcasts it
-    and the sales are not shuffled (a franchise holding a large share of the
-    sales does not matter then; if the franchise side were too big to
-    broadcast, adaptive execution splits the skewed partitions).
+    one row per id before the left join and never multiplies sales. When
+    that side is proven small it is broadcast and the sales are never
+    shuffled, so a franchise holding a large share of the sales costs
+    nothing extra; otherwise the sort-merge join's skewed partitions are
+    split by adaptive execution.
     """
     one_per_id = franchises.select("franchiseID", *FRANCHISE_ATTRIBUTES).dropDuplicates(["franchiseID"])
-    renamed = one_per_id.select(
-        "franchiseID", *[F.col(c).alias(alias) for c, alias in FRANCHISE_ATTRIBUTES.items()]
+    renamed = broadcast_if_small(
+        one_per_id.select("franchiseID", *[F.col(c).alias(alias) for c, alias in FRANCHISE_ATTRIBUTES.items()])
     )
     return sales.select("sale_id", "franchiseID", "customerID", "amount", "sold_at").join(
         renamed, on="franchiseID", how="left"
