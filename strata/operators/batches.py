@@ -14,13 +14,15 @@ the first unapplied batch and never applies one twice.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.merge import MergeResult, latest_changes, merge_into
+from strata.operators.merge import MergeResult, merge_into
 from strata.operators.tables import TableStore
+from strata.operators.versions import latest_per_key
 
 _STEP = re.compile(r"^step-(\d{8})-(seed|batch|epoch)(?:-(-?\d+))?$")
 
@@ -88,10 +90,11 @@ def apply_batches_in_order(
     all inserted. The table is seeded from ``seed`` on the first run only.
     Returns the results of the batches applied by this call.
     """
-    done = committed_steps(store.spark, ledger)
+    spark = store.spark
+    done = committed_steps(spark, ledger)
     if not done:
         store.write(seed, layer, table, path=step_folder(ledger, 0, "seed"))
-        done = committed_steps(store.spark, ledger)
+        done = committed_steps(spark, ledger)
     else:
         store.point(layer, table, done[-1].location)
     applied = {s.value for s in done if s.kind == "batch"}
@@ -99,15 +102,25 @@ def apply_batches_in_order(
     columns = store.read(layer, table).columns
 
     batch_ids = [r[0] for r in changes.select(batch_col).distinct().orderBy(batch_col).collect()]
+    pending = [b for b in batch_ids if b not in applied]
+    if not pending:
+        return []
+    # Reduce every pending batch in one aggregation (one shuffle of the
+    # changes instead of one per batch) and store it partitioned by batch, so
+    # each upsert below reads only its own partition.
+    reduced_path = f"{ledger.rstrip('/')}/pending-{uuid.uuid4().hex[:12]}"
+    pending_rows = changes.where(F.col(batch_col).isin(pending))
+    keyed = latest_per_key(pending_rows.where(F.col(key).isNotNull()), [batch_col, key], order + tie_break)
+    nulls = pending_rows.where(F.col(key).isNull())
+    keyed.unionByName(nulls).select(*columns, batch_col).write.partitionBy(batch_col).parquet(reduced_path)
+    reduced = spark.read.parquet(reduced_path)
+
     results = []
-    for batch_id in batch_ids:
-        if batch_id in applied:
-            continue
-        rows = changes.where(F.col(batch_col) == F.lit(batch_id))
-        reduced = latest_changes(rows, key, order, tie_break).select(*columns)
+    for batch_id in pending:
+        rows = reduced.where(F.col(batch_col) == F.lit(batch_id)).select(*columns)
         step += 1
         result = merge_into(
-            store, layer, table, reduced, [key], source_keys_unique=True,
+            store, layer, table, rows, [key], source_keys_unique=True,
             path=step_folder(ledger, step, "batch", batch_id),
         )
         results.append(result)

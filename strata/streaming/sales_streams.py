@@ -11,8 +11,9 @@ present are consumed (``availableNow``) and return the result table.
 * Deduplication: each micro-batch is reduced to the first delivery per
   ``sale_id`` and only sales the table does not hold yet are appended. The
   table itself is the dedup state: a replayed micro-batch finds its sales
-  already stored and appends nothing. Looking up the stored keys only scans
-  the key column of the table; the micro-batch's keys are the broadcast side.
+  already stored and appends nothing. Looking up the stored keys scans only
+  the key column of the table, within the micro-batch's key range (pushed to
+  the Parquet reader); the micro-batch's keys are the broadcast side.
 * Hourly city totals: an event-time window aggregation without a watermark,
   so a row counts in the hour it was sold however late it arrives; each
   micro-batch rewrites the (small) result table atomically.
@@ -101,12 +102,27 @@ def dedup_stream(
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        first = first_per_key(batch, [key], [order])
-        if _path_exists(spark, data_path):
-            stored = spark.read.parquet(data_path).select(key)
-            seen = stored.join(first.select(key), on=key, how="left_semi")
-            first = first.join(seen, on=key, how="left_anti")
-        first.write.mode("append").parquet(data_path)
+        first = first_per_key(batch, [key], [order]).persist()
+        try:
+            bounds = first.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).collect()[0]
+            if bounds.lo is None:
+                return
+            if _path_exists(spark, data_path):
+                # Only stored keys inside the micro-batch's key range can match;
+                # the range filter reaches the Parquet reader, which skips row
+                # groups whose statistics lie outside it.
+                stored = (
+                    spark.read.parquet(data_path)
+                    .select(key)
+                    .where(F.col(key).between(bounds.lo, bounds.hi))
+                )
+                seen = stored.join(first.select(key), on=key, how="left_semi")
+                fresh = first.join(seen, on=key, how="left_anti")
+            else:
+                fresh = first
+            fresh.write.mode("append").parquet(data_path)
+        finally:
+            first.unpersist()
 
     stream = read_stream_declared(spark, source, SALE_RECORDS, max_files_per_trigger)
     query = (
