@@ -114,3 +114,42 @@ def test_batch_metrics_in_one_pass_equal_applied_counts(spark, store, tmp_path):
         applied = [(b, r.num_affected_rows, r.num_updated_rows, 0, r.num_inserted_rows) for b, r in zip(range(1, 13), results)]
         computed = sorted(tuple(r) for r in ordered_batch_metrics(seed, changes, "client_id", "batch_id").collect())
         assert computed == applied
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Drop the checkpoint's record of the last finished micro-batch, as a crash right
+    after the sink wrote it but before the commit was recorded would leave it."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+
+
+def test_replayed_micro_batches_are_applied_once(spark, store, tmp_path):
+    folder = data_dir("sf0.001")
+    parts = split_feed(spark, "sale_records", str(tmp_path / "parts"), 3, "ingested_at,sale_id")
+    feed = str(tmp_path / "feed")
+    stage(parts, 3, feed)
+    bronze, dedup = str(tmp_path / "bronze"), str(tmp_path / "dedup")
+    ck_b, ck_d = str(tmp_path / "ck_b"), str(tmp_path / "ck_d")
+    sales_streams.append_stream(spark, feed, bronze, ck_b, max_files_per_trigger=1)
+    sales_streams.dedup_stream(spark, feed, dedup, ck_d, max_files_per_trigger=1)
+    forget_last_commit(ck_b)
+    forget_last_commit(ck_d)
+    sales_streams.append_stream(spark, feed, bronze, ck_b, max_files_per_trigger=1)
+    sales_streams.dedup_stream(spark, feed, dedup, ck_d, max_files_per_trigger=1)
+    assert_same_rows(spark.read.parquet(bronze), sales_streams.SALES_STREAM_BRONZE_SQL, folder)
+    assert_same_rows(spark.read.parquet(dedup), sales_streams.SALES_STREAM_DEDUP_SQL, folder)
+
+    parts = split_feed(spark, "client_updates", str(tmp_path / "cparts"), 3, "batch_id,changed_at")
+    cfeed, ck, ledger = str(tmp_path / "cfeed"), str(tmp_path / "ck"), str(tmp_path / "ledger")
+    stage(parts, 3, cfeed)
+    seed = read_feed(spark, folder, "client_master")
+    client_stream.upsert_stream(spark, cfeed, store, SILVER, "clients", seed, ck, ledger, max_files_per_trigger=1)
+    forget_last_commit(ck)
+    client_stream.upsert_stream(spark, cfeed, store, SILVER, "clients", seed, ck, ledger, max_files_per_trigger=1)
+    result = store.read(SILVER, "clients").select(*client_stream.CLIENT_COLUMNS)
+    assert_same_rows(result, client_merges.MERGE_LATEST_CHANGE_SQL, folder)
+    assert [s.value for s in committed_steps(spark, ledger) if s.kind == "epoch"] == [0, 1, 2]
