@@ -147,3 +147,23 @@ def repeated_lookup_keys(lookup: DataFrame, key: str = "city", attributes: dict[
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     aggs += [F.count_distinct(col).alias(name) for col, name in attributes.items()]
     return lookup.groupBy(key).agg(*aggs).where(F.col("n_rows") >= 2)
+
+
+def near_matches(facts: DataFrame, lookup: DataFrame, key: str = "city", matched: str = "lookup_city") -> DataFrame:
+    """Key values of the facts that the lookup lacks exactly but lists up to case and outer spaces.
+
+    One row per (fact value, lookup value) pair that agree after trimming
+    spaces and lower-casing, with the number of fact rows carrying the value.
+    These are the rows an exact lookup filter drops only because of how the
+    text was typed. The facts are counted per value before any join.
+    """
+    per_value = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
+    known = lookup.where(F.col(key).isNotNull()).select(key).distinct()
+    unknown = per_value.join(known, on=key, how="left_anti")
+    listed = (
+        lookup.where(F.col(key).isNotNull())
+        .select(F.col(key).alias(matched), F.lower(F.trim(F.col(key))).alias("_folded"))
+        .distinct()
+    )
+    folded = unknown.withColumn("_folded", F.lower(F.trim(F.col(key))))
+    return folded.join(listed, on="_folded", how="inner").select(key, matched, "n_rows")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from strata.errors import MergeCardinalityError
 from strata.operators import merge as ops
 from strata.operators.batches import apply_batches_in_order, ordered_batch_metrics
+from strata.operators.history import change_history
 from strata.operators.quality import key_problems
 from strata.operators.tables import QUARANTINE, SILVER, TableStore
 from strata.plans.common import client_master, client_updates, store_for
@@ -123,6 +124,26 @@ FROM (SELECT DISTINCT batch_id FROM client_updates) b
 LEFT JOIN per_batch p ON b.batch_id = p.batch_id LEFT JOIN null_rows z ON b.batch_id = z.batch_id
 """
 
+CLIENT_CHANGE_HISTORY_SQL = """
+WITH seed AS (
+  SELECT client_id, name, email, city, CAST(NULL AS BIGINT) AS batch_id, CAST(NULL AS TIMESTAMPTZ) AS changed_at
+  FROM client_master WHERE client_id IS NOT NULL),
+     per_batch AS (
+  SELECT client_id, name, email, city, batch_id, changed_at FROM client_updates WHERE client_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY batch_id, client_id ORDER BY changed_at DESC,
+            city DESC NULLS LAST, email DESC NULLS LAST, name DESC NULLS LAST) = 1),
+     versions AS (SELECT * FROM seed UNION ALL SELECT * FROM per_batch),
+     marked AS (
+  SELECT *, lag(name) OVER w AS pn, lag(email) OVER w AS pe, lag(city) OVER w AS pc, row_number() OVER w AS n
+  FROM versions WINDOW w AS (PARTITION BY client_id ORDER BY batch_id ASC NULLS FIRST, changed_at ASC NULLS FIRST)),
+     kept AS (
+  SELECT client_id, name, email, city, batch_id, changed_at FROM marked
+  WHERE n = 1 OR pn IS DISTINCT FROM name OR pe IS DISTINCT FROM email OR pc IS DISTINCT FROM city)
+SELECT client_id, name, email, city, batch_id, changed_at AS valid_from,
+       lead(changed_at) OVER w AS valid_to, lead(changed_at) OVER w IS NULL AS is_current
+FROM kept WINDOW w AS (PARTITION BY client_id ORDER BY batch_id ASC NULLS FIRST, changed_at ASC NULLS FIRST)
+"""
+
 CLIENT_UPDATES_VALIDATE_SQL = """
 SELECT client_id, name, email, city, batch_id, changed_at,
        CASE WHEN client_id IS NULL THEN 'null_key' ELSE 'repeated_key' END AS reason
@@ -261,6 +282,26 @@ def merge_batch_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return ordered_batch_metrics(client_master(spark, source_dir), client_updates(spark, source_dir), KEY, "batch_id")
 
 
+def client_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 history of the client table: every version of each client with its validity.
+
+    Starts from the client master rows and follows the change batches in
+    order, one change per client and batch as the ordered upserts apply
+    them; a change that leaves name, email and city as they were adds no
+    version. The current versions equal the non-NULL-key rows of
+    ``merge_batches_in_order``.
+    """
+    return change_history(
+        client_master(spark, source_dir),
+        client_updates(spark, source_dir),
+        KEY,
+        ["name", "email", "city"],
+        "batch_id",
+        "changed_at",
+        CHANGE_TIE_BREAK,
+    )
+
+
 def validate_client_updates(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> tuple[DataFrame, DataFrame]:
     """Split the change rows into clean rows and quarantined rows with a reason.
 

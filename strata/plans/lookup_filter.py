@@ -62,6 +62,15 @@ SELECT city, count(*) AS n_rows, count(DISTINCT country) AS n_countries,
 FROM geo_lookup GROUP BY city HAVING count(*) >= 2
 """
 
+SALES_CITY_CLEANUP_CANDIDATES_SQL = """
+WITH per_value AS (
+  SELECT city, count(*) AS n_rows FROM sale_records
+  WHERE city IS NOT NULL AND city NOT IN (SELECT city FROM geo_lookup WHERE city IS NOT NULL)
+  GROUP BY city),
+     listed AS (SELECT DISTINCT city AS lookup_city, lower(trim(city)) AS folded FROM geo_lookup WHERE city IS NOT NULL)
+SELECT p.city, l.lookup_city, p.n_rows FROM per_value p JOIN listed l ON lower(trim(p.city)) = l.folded
+"""
+
 
 def _view_suffix(value: str) -> str:
     return re.sub(r"[^0-9a-zA-Z]+", "_", value).strip("_").lower() or "blank"
@@ -151,3 +160,12 @@ def sales_unknown_city(spark: SparkSession, source_dir: str) -> DataFrame:
 def lookup_duplicate_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cities listed more than once in the lookup, with their countries and continents counted."""
     return ops.repeated_lookup_keys(geo_lookup(spark, source_dir))
+
+
+def sales_city_cleanup_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales cities the lookup lists only up to case and outer spaces, with their row counts.
+
+    Sizes the rows that the exact lookup filter drops because of how the
+    city was typed, which the silver layer deliberately leaves uncleaned.
+    """
+    return ops.near_matches(sales_feed(spark, source_dir), geo_lookup(spark, source_dir))

@@ -153,3 +153,13 @@ def test_replayed_micro_batches_are_applied_once(spark, store, tmp_path):
     result = store.read(SILVER, "clients").select(*client_stream.CLIENT_COLUMNS)
     assert_same_rows(result, client_merges.MERGE_LATEST_CHANGE_SQL, folder)
     assert [s.value for s in committed_steps(spark, ledger) if s.kind == "epoch"] == [0, 1, 2]
+
+
+def test_current_history_versions_equal_ordered_upserts(spark):
+    for data_set in ("sf0.001", "odd"):
+        folder = data_dir(data_set)
+        history = client_merges.client_change_history(spark, folder)
+        current = history.where("is_current").select(*client_stream.CLIENT_COLUMNS)
+        applied = client_merges.merge_batches_in_order(spark, folder).where("client_id IS NOT NULL")
+        assert normalized(current.collect()) == normalized(applied.collect())
+        assert history.groupBy("client_id").agg({"is_current": "count"}).count() == current.count()

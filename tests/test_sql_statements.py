@@ -64,6 +64,8 @@ CASES = [
     (client_merges.merge_batches_in_order, client_merges.MERGE_LATEST_CHANGE_SQL),
     (client_merges.merge_latest_change_upsert, client_merges.MERGE_LATEST_CHANGE_SQL),
     (client_merges.merge_batch_metrics, client_merges.MERGE_BATCH_METRICS_SQL),
+    (client_merges.client_change_history, client_merges.CLIENT_CHANGE_HISTORY_SQL),
+    (lookup_filter.sales_city_cleanup_candidates, lookup_filter.SALES_CITY_CLEANUP_CANDIDATES_SQL),
     (client_stream.client_updates_stream_upsert, client_merges.MERGE_LATEST_CHANGE_SQL),
     (sales_feed.sales_by_franchise, sales_feed.SALES_BY_FRANCHISE_SQL),
     (sales_feed.sales_enriched_franchise, sales_feed.SALES_ENRICHED_SQL),
