@@ -4,7 +4,7 @@ The lookup's keys for one group are published as a temporary view, and the
 filtered facts are defined in SQL over that view with an ``IN (SELECT ...)``
 subquery, which Spark plans as a left semi-join: a fact row is kept once
 however many lookup rows match it, and NULLs match nothing. The lookup is a
-small reference table, so the planner broadcasts it and the facts are never
+small dimension table, so the planner broadcasts it and the facts are never
 shuffled. A second form gathers the keys on the driver, after checking their
 number, and binds them into the query as literal values.
 """

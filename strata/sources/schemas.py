@@ -26,7 +26,7 @@ FRANCHISE_FEED = (
     "size string, longitude double, latitude double, opened_at timestamp"
 )
 
-# Reference list of cities.
+# List of known cities with their country and continent.
 GEO_LOOKUP = "city string, country string, continent string"
 
 # Current client table, the target of the merges.
