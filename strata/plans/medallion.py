@@ -153,6 +153,17 @@ def gold_kpi_frame(clients: DataFrame, franchises: DataFrame) -> DataFrame:
     return kpi.clients_per_franchise(clients, franchises).select(*kpi.GOLD_COLUMNS)
 
 
+def write_gold(store: TableStore, gold: DataFrame) -> DataFrame:
+    """Overwrite the gold table, its rows written in the order it is meant to be read.
+
+    The table holds one row per continent and country, so the sort is cheap;
+    files written in that order make a plain scan of a small table come back
+    most clients per franchise first, though a table as such promises no
+    order.
+    """
+    return store.write_and_read(gold.orderBy(*kpi.gold_read_order(gold)), GOLD, GOLD_KPI)
+
+
 def _silver_frames(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         silver_clients_frame(customer_feed(spark, source_dir)),
@@ -213,7 +224,7 @@ def gold_kpi_clients_per_franchise(spark: SparkSession, source_dir: str, store:
     """Compute the gold KPI from the conformed feeds and overwrite the gold table."""
     store = store_for(spark, store)
     clients, franchises = _silver_frames(spark, source_dir)
-    return store.write_and_read(gold_kpi_frame(clients, franchises), GOLD, GOLD_KPI)
+    return write_gold(store, gold_kpi_frame(clients, franchises))
 
 
 def medallion_refresh(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -229,7 +240,7 @@ def medallion_refresh(spark: SparkSession, source_dir: str, store: TableStore |
     bronze_customers = bronze_ingest_customers(spark, source_dir, store)
     clients = store.write_and_read(silver_clients_frame(bronze_customers), SILVER, SILVER_CLIENTS)
     franchises = store.write_and_read(silver_franchises_frame(bronze_franchises), SILVER, SILVER_FRANCHISES)
-    return store.write_and_read(gold_kpi_frame(clients, franchises), GOLD, GOLD_KPI)
+    return write_gold(store, gold_kpi_frame(clients, franchises))
 
 
 def gold_kpi_top_countries(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -51,3 +51,11 @@ def test_medallion_refresh_is_repeatable(spark, store):
         ("silver", medallion.SILVER_CLIENTS), ("silver", medallion.SILVER_FRANCHISES), ("gold", medallion.GOLD_KPI),
     ]:
         assert store.exists(layer, table)
+
+
+def test_gold_table_scans_in_reading_order(spark, store):
+    gold = medallion.medallion_refresh(spark, data_dir("sf0.01"), store)
+    ratios = [r.clients_par_franchise for r in gold.collect()]
+    rated = [r for r in ratios if r is not None]
+    assert rated == sorted(rated, reverse=True)
+    assert all(r is None for r in ratios[len(rated):])
