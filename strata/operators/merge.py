@@ -20,8 +20,10 @@ Join shape: the target is only scanned, never shuffled, when the change set
 is small. Target keys are semi-joined with the change set's keys (the change
 set is the build side), which gives the few matched keys; the change set is
 then anti-joined against those, and the target is left-joined with the change
-set. Spark's planner broadcasts the change set when its measured size is
-under the broadcast threshold and falls back to sort-merge joins otherwise.
+set. ``merge_into`` proves the change set small with a bounded row count and
+then broadcasts it and the keys derived from it; a large change set goes
+through sort-merge joins instead, whose skewed partitions adaptive execution
+splits.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from pyspark.sql import functions as F
 from strata.errors import MergeCardinalityError
 from strata.functions import cols_equal_null_safe
 from strata.operators.conform import require_columns
+from strata.operators.joins import fits_broadcast, maybe_broadcast
 from strata.operators.tables import TableStore
 from strata.operators.versions import latest_per_key
 
@@ -59,23 +62,29 @@ def _non_null(keys: list[str], prefix: str = "") -> Column:
     return cond
 
 
-def matched_target_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+def matched_target_keys(target: DataFrame, source: DataFrame, keys: list[str], small_source: bool = False) -> DataFrame:
     """Target keys that some source row matches (a key repeated in the target repeats).
 
     The target's keys are semi-joined with the source's keys, so the source
-    is the build side and the target is only scanned.
+    is the build side and the target is only scanned; ``small_source`` marks
+    that side for broadcast.
     """
-    source_keys = source.where(_non_null(keys)).select(*keys)
+    source_keys = maybe_broadcast(source.where(_non_null(keys)).select(*keys), small_source)
     return target.select(*keys).join(source_keys, on=keys, how="left_semi")
 
 
-def unmatched_source_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Source rows whose key is NULL or equals no target key, each as often as it occurs."""
-    return source.join(matched_target_keys(target, source, keys), on=keys, how="left_anti")
+def unmatched_source_rows(target: DataFrame, source: DataFrame, keys: list[str], small_source: bool = False) -> DataFrame:
+    """Source rows whose key is NULL or equals no target key, each as often as it occurs.
+
+    The matched keys are no more than the source's rows, so with a small
+    source they are broadcast too.
+    """
+    matched = maybe_broadcast(matched_target_keys(target, source, keys, small_source), small_source)
+    return source.join(matched, on=keys, how="left_anti")
 
 
 def repeated_matching_keys(
-    target: DataFrame, source: DataFrame, keys: list[str], group: list[str] | None = None
+    target: DataFrame, source: DataFrame, keys: list[str], group: list[str] | None = None, small_source: bool = False
 ) -> DataFrame:
     """Source keys that occur two or more times (per ``group``) and match a target row.
 
@@ -89,13 +98,14 @@ def repeated_matching_keys(
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") >= 2)
     )
-    matched = target.select(*keys).join(repeated.select(*keys).distinct(), on=keys, how="left_semi").distinct()
+    repeated_keys = maybe_broadcast(repeated.select(*keys).distinct(), small_source)
+    matched = target.select(*keys).join(repeated_keys, on=keys, how="left_semi").distinct()
     return repeated.join(matched, on=keys, how="left_semi").select(*group, *keys, "n_rows")
 
 
-def check_cardinality(target: DataFrame, source: DataFrame, keys: list[str]) -> None:
+def check_cardinality(target: DataFrame, source: DataFrame, keys: list[str], small_source: bool = False) -> None:
     """Raise ``MergeCardinalityError`` if two source rows match one target row."""
-    violations = repeated_matching_keys(target, source, keys)
+    violations = repeated_matching_keys(target, source, keys, small_source=small_source)
     sample = violations.limit(5).collect()
     if sample:
         shown = ", ".join(str(tuple(r[k] for k in keys)) for r in sample)
@@ -104,12 +114,12 @@ def check_cardinality(target: DataFrame, source: DataFrame, keys: list[str]) ->
         )
 
 
-def insert_only_plan(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+def insert_only_plan(target: DataFrame, source: DataFrame, keys: list[str], small_source: bool = False) -> DataFrame:
     """Target rows unchanged ('kept') plus unmatched source rows ('inserted')."""
     columns = target.columns
     source = align_source(source, columns)
     kept = target.withColumn(OUTCOME, F.lit(KEPT))
-    inserted = unmatched_source_rows(target, source, keys).withColumn(OUTCOME, F.lit(INSERTED))
+    inserted = unmatched_source_rows(target, source, keys, small_source).withColumn(OUTCOME, F.lit(INSERTED))
     return kept.unionByName(inserted)
 
 
@@ -118,6 +128,7 @@ def upsert_plan(
     source: DataFrame,
     keys: list[str],
     apply_if: Callable[[Callable[[str], Column], Callable[[str], Column]], Column] | None = None,
+    small_source: bool = False,
 ) -> DataFrame:
     """The merged rows of an upsert, each with its outcome.
 
@@ -127,14 +138,15 @@ def upsert_plan(
     ``apply_if(t, s)``, given accessors for the target's and the source's
     columns, can veto an update: a matched row where it is false stays as it
     was and is labelled 'kept'. The source must not have two rows for one
-    matched target key (see ``check_cardinality``).
+    matched target key (see ``check_cardinality``). ``small_source`` marks
+    the source for broadcast, so the target is never shuffled.
     """
     columns = target.columns
     source = align_source(source, columns)
     values = [c for c in columns if c not in keys]
 
     t = target.alias("t")
-    s = source.withColumn("_matched", F.lit(True)).alias("s")
+    s = maybe_broadcast(source.withColumn("_matched", F.lit(True)), small_source).alias("s")
     cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
     joined = t.join(s, cond, "left")
 
@@ -155,7 +167,7 @@ def upsert_plan(
         outcome.alias(OUTCOME),
     ).select(*columns, OUTCOME)
 
-    inserted = unmatched_source_rows(target, source, keys).withColumn(OUTCOME, F.lit(INSERTED))
+    inserted = unmatched_source_rows(target, source, keys, small_source).withColumn(OUTCOME, F.lit(INSERTED))
     return updated.unionByName(inserted)
 
 

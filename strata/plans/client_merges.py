@@ -19,6 +19,7 @@ from strata.errors import MergeCardinalityError
 from strata.operators import merge as ops
 from strata.operators.batches import apply_batches_in_order, ordered_batch_metrics
 from strata.operators.history import change_history
+from strata.operators.joins import fits_broadcast
 from strata.operators.quality import key_problems
 from strata.operators.tables import QUARANTINE, SILVER, TableStore
 from strata.plans.common import client_master, client_updates, store_for
@@ -233,8 +234,9 @@ def merge_row_outcomes(spark: SparkSession, source_dir: str, batch_id: int = 1)
     """Every row of the upserted client table labelled kept, unchanged, updated or inserted."""
     target = client_master(spark, source_dir)
     source = batch_changes(spark, source_dir, batch_id)
-    ops.check_cardinality(target, source, [KEY])
-    return ops.upsert_plan(target, source, [KEY])
+    small = fits_broadcast(source)
+    ops.check_cardinality(target, source, [KEY], small_source=small)
+    return ops.upsert_plan(target, source, [KEY], small_source=small)
 
 
 def merge_latest_change_upsert(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
