@@ -7,8 +7,6 @@ returning, so a wrong source fails before any write. Paths are arguments;
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -68,11 +66,12 @@ def read_stream_declared(spark: SparkSession, path: str, declared: StructType |
 
     A directory is streamed file by file as files appear in it. A single file
     is streamed through its parent directory, restricted to that file's name.
-    The files present when the stream starts are checked against the declared
-    schema first.
+    The files present when the stream starts, if any, are checked against the
+    declared schema first.
     """
     declared = struct_of(declared) if isinstance(declared, str) else declared
-    check_schema(spark.read.parquet(path), declared, what=path)
+    if _has_data(spark, path):
+        check_schema(spark.read.parquet(path), declared, what=path)
     reader = spark.readStream.schema(declared)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -82,11 +81,27 @@ def read_stream_declared(spark: SparkSession, path: str, declared: StructType |
     return reader.parquet(path)
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        return os.path.isfile(local)
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isFile()
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a file, or a folder holding at least one Parquet file."""
+    hpath, fs = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return False
+    if fs.getFileStatus(hpath).isFile():
+        return True
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if name.endswith(".parquet") and not name.startswith((".", "_")):
+            return True
+    return False
+
+
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()

@@ -142,6 +142,8 @@ def test_replayed_micro_batches_are_applied_once(spark, store, tmp_path):
     sales_streams.dedup_stream(spark, feed, dedup, ck_d, max_files_per_trigger=1)
     assert_same_rows(spark.read.parquet(bronze), sales_streams.SALES_STREAM_BRONZE_SQL, folder)
     assert_same_rows(spark.read.parquet(dedup), sales_streams.SALES_STREAM_DEDUP_SQL, folder)
+    store.point("bronze", "streamed", bronze)
+    assert_same_rows(store.read("bronze", "streamed"), sales_streams.SALES_STREAM_BRONZE_SQL, folder)
 
     parts = split_feed(spark, "client_updates", str(tmp_path / "cparts"), 3, "batch_id,changed_at")
     cfeed, ck, ledger = str(tmp_path / "cfeed"), str(tmp_path / "ck"), str(tmp_path / "ledger")
@@ -163,3 +165,13 @@ def test_current_history_versions_equal_ordered_upserts(spark):
         applied = client_merges.merge_batches_in_order(spark, folder).where("client_id IS NOT NULL")
         assert normalized(current.collect()) == normalized(applied.collect())
         assert history.groupBy("client_id").agg({"is_current": "count"}).count() == current.count()
+
+
+def test_stream_starts_on_an_empty_folder(spark, store, tmp_path):
+    parts = split_feed(spark, "sale_records", str(tmp_path / "parts"), 2, "ingested_at,sale_id")
+    feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(feed)
+    sales_streams.append_stream(spark, feed, out, ck)
+    stage(parts, 2, feed)
+    sales_streams.append_stream(spark, feed, out, ck)
+    assert_same_rows(spark.read.parquet(out), sales_streams.SALES_STREAM_BRONZE_SQL, data_dir("sf0.001"))
