@@ -46,14 +46,27 @@ def check_schema(df: DataFrame, declared: StructType | str, what: str = "source"
     return df.select(*[f.name for f in declared.fields])
 
 
+# Single files already checked against a declared schema in this application,
+# keyed by path, modification time, length and schema.
+_checked: set[tuple] = set()
+
+
 def read_declared(spark: SparkSession, path: str, declared: StructType | str) -> DataFrame:
     """Read Parquet at ``path`` and check it against a declared schema.
 
     Only the file footers are read to learn the schema; the data is scanned
     lazily by whatever runs on the result, with filters and column pruning
-    pushed into the scan.
+    pushed into the scan. A single file is checked once per application and
+    version of the file; a folder, which may gain files, on every read. The
+    result is read with the declared schema, so Spark does not infer it again.
     """
-    return check_schema(spark.read.parquet(path), declared, what=path)
+    declared = struct_of(declared) if isinstance(declared, str) else declared
+    key = _file_version(spark, path, declared)
+    if key is None or key not in _checked:
+        check_schema(spark.read.parquet(path), declared, what=path)
+        if key is not None:
+            _checked.add(key)
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -87,6 +100,23 @@ def _file_system(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _file_version(spark: SparkSession, path: str, declared: StructType) -> tuple | None:
+    """Identity of a single file's current version, or None for a folder or missing path."""
+    hpath, fs = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    if not status.isFile():
+        return None
+    return (
+        spark.sparkContext.applicationId,
+        status.getPath().toString(),
+        status.getModificationTime(),
+        status.getLen(),
+        declared.json(),
+    )
+
+
 def _has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a file, or a folder holding at least one Parquet file."""
     hpath, fs = _file_system(spark, path)

@@ -59,3 +59,19 @@ def test_gold_table_scans_in_reading_order(spark, store):
     rated = [r for r in ratios if r is not None]
     assert rated == sorted(rated, reverse=True)
     assert all(r is None for r in ratios[len(rated):])
+
+
+def test_changed_file_is_checked_again(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from strata.sources import read_declared
+
+    path = str(tmp_path / "geo.parquet")
+    pq.write_table(pa.table({"city": ["a"], "country": ["b"], "continent": ["c"]}), path)
+    declared = "city string, country string, continent string"
+    assert read_declared(spark, path, declared).count() == 1
+    assert read_declared(spark, path, declared).count() == 1
+    pq.write_table(pa.table({"city": ["a", "b"], "country": [1, 2], "continent": ["c", "d"]}), path)
+    with pytest.raises(SchemaMismatchError):
+        read_declared(spark, path, declared)
