@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from strata.errors import MissingColumnError, SchemaMismatchError
 from strata.operators.conform import conform
 from strata.plans import medallion, sales_feed
-from strata.sources import read_feed
+from strata.sources import read_declared, read_feed
 from support import data_dir
 
 
@@ -62,11 +64,6 @@ def test_gold_table_scans_in_reading_order(spark, store):
 
 
 def test_changed_file_is_checked_again(spark, tmp_path):
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    from strata.sources import read_declared
-
     path = str(tmp_path / "geo.parquet")
     pq.write_table(pa.table({"city": ["a"], "country": ["b"], "continent": ["c"]}), path)
     declared = "city string, country string, continent string"
