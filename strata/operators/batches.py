@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.joins import BROADCAST_MAX_ROWS
 from strata.operators.merge import MergeResult, merge_into
 from strata.operators.tables import TableStore
 from strata.operators.versions import latest_per_key
@@ -114,6 +115,9 @@ def apply_batches_in_order(
     nulls = pending_rows.where(F.col(key).isNull())
     keyed.unionByName(nulls).select(*columns, batch_col).write.partitionBy(batch_col).parquet(reduced_path)
     reduced = spark.read.parquet(reduced_path)
+    # Rows per pending batch (one small aggregation), to decide for each
+    # upsert whether its changes can be broadcast.
+    sizes = {r[0]: r[1] for r in reduced.groupBy(batch_col).count().collect()}
 
     results = []
     for batch_id in pending:
@@ -122,6 +126,7 @@ def apply_batches_in_order(
         result = merge_into(
             store, layer, table, rows, [key], source_keys_unique=True,
             path=step_folder(ledger, step, "batch", batch_id),
+            small_source=sizes.get(batch_id, 0) <= BROADCAST_MAX_ROWS,
         )
         results.append(result)
     return results

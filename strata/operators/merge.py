@@ -225,6 +225,7 @@ def merge_into(
     apply_if=None,
     source_keys_unique: bool = False,
     path: str | None = None,
+    small_source: bool | None = None,
 ) -> MergeResult:
     """Merge ``source`` into the stored table on ``keys``, replacing it atomically.
 
