@@ -233,14 +233,22 @@ def merge_into(
     MATCHED INSERT *``); ``False`` is insert-only (``WHEN NOT MATCHED INSERT
     *``). Missing source columns and, for an upsert, several source rows per
     target row raise before anything is written.
+
+    ``source_keys_unique=True`` states that the source holds at most one row
+    per non-NULL key (for instance because it was reduced to the latest
+    change per key), which makes that check unnecessary. ``small_source``
+    states whether the source is small enough to broadcast; by default a
+    bounded row count decides. ``path`` names the new version's folder.
     """
     target = store.read(layer, table)
     source = align_source(source, target.columns)
+    small = fits_broadcast(source) if small_source is None else small_source
     if update_matched:
-        check_cardinality(target, source, keys)
-        plan = upsert_plan(target, source, keys, apply_if=apply_if)
+        if not source_keys_unique:
+            check_cardinality(target, source, keys, small_source=small)
+        plan = upsert_plan(target, source, keys, apply_if=apply_if, small_source=small)
     else:
-        plan = insert_only_plan(target, source, keys)
+        plan = insert_only_plan(target, source, keys, small_source=small)
     return write_plan(store, layer, table, plan, path=path)
 
 

@@ -59,3 +59,17 @@ def test_scans_read_only_needed_columns(spark):
     plan = plan_of(medallion.gold_kpi_frame(*medallion._silver_frames(spark, data_dir("sf0.01"))))
     assert "ReadSchema: struct<customerID:bigint,country:string,continent:string>" in plan
     assert "ReadSchema: struct<franchiseID:bigint,country:string>" in plan
+
+
+def test_proven_small_change_set_is_broadcast_without_the_planner(spark):
+    folder = data_dir("sf0.01")
+    target, source = client_master(spark, folder), client_merges.batch_changes(spark, folder, 1)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = plan_of(merge.upsert_plan(target, source, ["client_id"], small_source=True))
+        unhinted = plan_of(merge.upsert_plan(target, source, ["client_id"], small_source=False))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" not in hinted and "BroadcastHashJoin" in hinted
+    assert "SortMergeJoin" in unhinted
