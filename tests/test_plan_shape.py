@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from strata.operators import merge
-from strata.plans import client_merges, customers, lookup_filter, medallion, sales_feed
+from strata.plans import client_merges, customers, lookup_filter, medallion, quality_report, sales_feed
 from strata.plans.common import client_master
 from support import data_dir
 
@@ -23,7 +23,8 @@ BATCH_JOBS = [
     medallion.client_franchise_join, lookup_filter.lookup_filtered_sales, lookup_filter.lookup_filtered_sales_list,
     lookup_filter.lookup_sales_all_continents, lookup_filter.sales_continent_mismatch,
     lookup_filter.sales_unknown_city, lookup_filter.lookup_duplicate_cities, client_merges.merge_cardinality_check,
-    client_merges.merge_row_outcomes, client_merges.merge_batch_metrics,
+    client_merges.merge_row_outcomes, client_merges.merge_batch_metrics, client_merges.client_change_history,
+    lookup_filter.sales_city_cleanup_candidates, quality_report.quarantine_summary,
 ]
 
 

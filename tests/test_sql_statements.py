@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from strata.errors import MergeCardinalityError
-from strata.plans import client_merges, customers, lookup_filter, medallion, sales_feed
+from strata.plans import client_merges, customers, lookup_filter, medallion, quality_report, sales_feed
 from strata.streaming import client_stream, sales_streams
 from support import assert_same_rows, data_dir, duckdb_rows
 
@@ -27,6 +27,7 @@ CASES = [
     (customers.customer_latest_version, customers.CUSTOMER_LATEST_SQL),
     (customers.customer_feed_profile, customers.CUSTOMER_FEED_PROFILE_SQL),
     (client_merges.client_updates_validate, client_merges.CLIENT_UPDATES_VALIDATE_SQL),
+    (quality_report.quarantine_summary, quality_report.QUARANTINE_SUMMARY_SQL),
     (medallion.gold_kpi_top_countries, medallion.GOLD_KPI_TOP_COUNTRIES_SQL),
     (medallion.gold_kpi_by_size, medallion.GOLD_KPI_BY_SIZE_SQL),
     (medallion.countries_without_franchise, medallion.COUNTRIES_WITHOUT_FRANCHISE_SQL),
