@@ -18,7 +18,7 @@ from strata.operators.tables import sql_ident, sql_string
 
 # Most keys gathered on the driver for the literal-list form; beyond it the
 # same filter runs as a semi-join against the lookup instead.
-MAX_LITERAL_KEYS = 50_000
+MAX_LITERAL_KEYS = 1_000
 
 
 def lookup_keys(lookup: DataFrame, group_value: str, key: str = "city", group: str = "continent") -> DataFrame:
