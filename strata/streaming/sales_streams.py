@@ -41,7 +41,7 @@ SELECT * FROM sale_records
 QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY ingested_at ASC) = 1
 """
 SALES_STREAM_HOURLY_CITY_SQL = """
-SELECT city, time_bucket(INTERVAL 1 HOUR, sold_at) AS hour_start, count(*) AS n_rows,
+SELECT city, timezone('UTC', date_trunc('hour', timezone('UTC', sold_at))) AS hour_start, count(*) AS n_rows,
        sum(amount) AS total_amount
 FROM sale_records GROUP BY ALL
 """
