@@ -129,6 +129,9 @@ def apply_batches_in_order(
             small_source=sizes.get(batch_id, 0) <= BROADCAST_MAX_ROWS,
         )
         results.append(result)
+    # The reduced changes were made by this run and are no longer needed.
+    folder, fs = _fs(spark, reduced_path)
+    fs.delete(folder, True)
     return results
 
 
