@@ -21,13 +21,6 @@ from strata.operators.kpi import top_per_group
 FRANCHISE_ATTRIBUTES = {"name": "franchise_name", "country": "franchise_country", "size": "franchise_size"}
 
 
-def totals_by(sales: DataFrame, group: list, amount: str = "amount") -> DataFrame:
-    """Rows and total amount per group; the total is NULL when every amount is NULL."""
-    return sales.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n_sales"), F.sum(amount).alias("total_amount")
-    )
-
-
 def franchise_totals(sales: DataFrame) -> DataFrame:
     """Sales count, total and first and last sale time per franchise."""
     return sales.groupBy("franchiseID").agg(
