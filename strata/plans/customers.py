@@ -1,8 +1,9 @@
-"""Jobs over the customer feed: current versions and a column profile."""
+"""Jobs over the customer feed: current versions, a column profile and customers who moved country."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators.quality import column_profile
 from strata.operators.versions import latest_non_null_key
@@ -30,6 +31,25 @@ CUSTOMER_FEED_COLUMNS = [
 
 CUSTOMER_FEED_PROFILE_SQL = _profile_sql(CUSTOMER_FEED_COLUMNS)
 
+CUSTOMER_COUNTRY_MOVES_SQL = """
+WITH versions AS (
+  SELECT DISTINCT customerID, updated_at, country FROM customer_feed WHERE customerID IS NOT NULL),
+     per_customer AS (
+  SELECT customerID, count(*) AS n_versions,
+         list_sort(list(DISTINCT country) FILTER (WHERE country IS NOT NULL)) AS countries,
+         count(DISTINCT country) AS n_countries
+  FROM versions GROUP BY customerID),
+     latest AS (
+  SELECT customerID, country AS latest_country FROM versions
+  QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY updated_at DESC) = 1),
+     earliest AS (
+  SELECT customerID, country AS earliest_country FROM versions
+  QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY updated_at ASC) = 1)
+SELECT p.customerID, p.n_versions, p.countries, e.earliest_country, l.latest_country
+FROM per_customer p JOIN earliest e ON p.customerID = e.customerID JOIN latest l ON p.customerID = l.customerID
+WHERE p.n_countries >= 2
+"""
+
 
 def customer_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest version (greatest ``updated_at``) of each customer; NULL ids are dropped."""
@@ -39,3 +59,23 @@ def customer_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_feed_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, NULLs and exact distinct values of every column of the raw customer feed."""
     return column_profile(customer_feed(spark, source_dir))
+
+
+def customer_country_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose versions name two or more countries, with their earliest and latest country.
+
+    Such a customer counts once in every country it names in the gold KPI
+    over all versions, and only in its latest country in the KPI over latest
+    versions; this report lists them. ``n_versions`` counts distinct
+    ``updated_at`` values (repeated rows are copies). One grouped aggregation,
+    combined map-side; the country set per customer is bounded by its
+    versions.
+    """
+    feed = customer_feed(spark, source_dir).where(F.col("customerID").isNotNull())
+    per_customer = feed.groupBy("customerID").agg(
+        F.count_distinct("updated_at").alias("n_versions"),
+        F.sort_array(F.collect_set("country")).alias("countries"),
+        F.min(F.struct("updated_at", "country")).getField("country").alias("earliest_country"),
+        F.max(F.struct("updated_at", "country")).getField("country").alias("latest_country"),
+    )
+    return per_customer.where(F.size("countries") >= 2)

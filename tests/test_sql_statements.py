@@ -26,6 +26,7 @@ CASES = [
     (sales_streams.sales_stream_hourly_city, sales_streams.SALES_STREAM_HOURLY_CITY_SQL),
     (customers.customer_latest_version, customers.CUSTOMER_LATEST_SQL),
     (customers.customer_feed_profile, customers.CUSTOMER_FEED_PROFILE_SQL),
+    (customers.customer_country_moves, customers.CUSTOMER_COUNTRY_MOVES_SQL),
     (client_merges.client_updates_validate, client_merges.CLIENT_UPDATES_VALIDATE_SQL),
     (quality_report.quarantine_summary, quality_report.QUARANTINE_SUMMARY_SQL),
     (medallion.gold_kpi_top_countries, medallion.GOLD_KPI_TOP_COUNTRIES_SQL),
