@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs; all built-in, JVM-side functions."""
 
 from strata.functions.columns import (
+    accurate_mean,
     cols_equal_null_safe,
     missing_reason,
     one_decimal_label,
@@ -11,6 +12,7 @@ from strata.functions.columns import (
 )
 
 __all__ = [
+    "accurate_mean",
     "cols_equal_null_safe",
     "missing_reason",
     "one_decimal_label",

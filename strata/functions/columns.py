@@ -81,3 +81,32 @@ def cols_equal_null_safe(pairs: list[tuple[Column, Column]]) -> Column:
     for left, right in pairs:
         cond = cond & left.eqNullSafe(right)
     return cond
+
+
+def accurate_mean(value: Column | str) -> Column:
+    """Aggregate: the mean of a group's non-NULL values, independent of their order.
+
+    ``avg`` adds values in whatever order the rows arrive, so a mean that lies
+    next to a rounding boundary (a label of 8.55 printed with one decimal)
+    can change with the partitioning. Here the group's values are collected,
+    sorted by magnitude and summed with Neumaier's compensated summation, all
+    with built-in functions, which gives the same, nearly exactly rounded
+    mean on every run. Meant for small groups: the values of one group are
+    held together.
+    """
+    v = _col(value)
+    ordered = F.array_sort(
+        F.collect_list(v),
+        lambda a, b: F.when(F.abs(a) < F.abs(b), -1).when(F.abs(a) > F.abs(b), 1).otherwise(0),
+    )
+
+    def add(acc: Column, x: Column) -> Column:
+        s, c = acc["s"], acc["c"]
+        t = s + x
+        lost = F.when(F.abs(s) >= F.abs(x), (s - t) + x).otherwise((x - t) + s)
+        return F.struct(t.alias("s"), (c + lost).alias("c"))
+
+    start = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c"))
+    total = F.aggregate(ordered, start, add, lambda acc: acc["s"] + acc["c"])
+    n = F.size(ordered)
+    return F.when(n > 0, total / n)

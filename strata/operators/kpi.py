@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import one_decimal_label, ratio_half_up
+from strata.functions import accurate_mean, one_decimal_label, ratio_half_up
 from strata.operators.conform import require_columns
 from strata.operators.joins import broadcast_if_small
 
@@ -125,13 +125,15 @@ def chart_series(gold: DataFrame) -> DataFrame:
 
     Rows without a ratio are dropped. ``bar_height`` is the mean ratio of the
     (country, nb_franchises) rows, so a country under several continents gives
-    one bar; ``bar_label`` is the height with one decimal, only for positive
-    heights.
+    one bar; it is computed order-independently (``accurate_mean``), since
+    the label of a mean next to a rounding boundary must not depend on how
+    the rows were partitioned. ``bar_label`` is the height with one decimal,
+    only for positive heights.
     """
     bars = (
         gold.where(F.col("clients_par_franchise").isNotNull())
         .groupBy("country", "nb_franchises")
-        .agg(F.avg("clients_par_franchise").alias("bar_height"))
+        .agg(accurate_mean("clients_par_franchise").alias("bar_height"))
     )
     return bars.select("country", "nb_franchises", "bar_height", one_decimal_label("bar_height").alias("bar_label"))
 

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from strata.functions import (
+    accurate_mean,
     missing_reason,
     one_decimal_label,
     ratio_half_up,
@@ -79,3 +80,19 @@ def test_whole_seconds_between_rounds_down(spark):
         whole_seconds_between(F.timestamp_micros("a"), F.timestamp_micros("b")).alias("s")
     ).collect()
     assert [r.s for r in got] == [1, 2, -1, 3600]
+
+
+def test_accurate_mean_is_order_independent_and_near_exact(spark):
+    groups = {1: [33.4, 0.4, 0.2, 0.2], 2: [8.6, 8.5], 3: [0.1] * 10, 4: [1e16, 1.0, -1e16, 3.0], 5: [2.5]}
+    rows = []
+    for g, values in groups.items():
+        # Each group three times, in three orders; the mean is the same.
+        for order in (values, values[::-1], sorted(values)):
+            rows += [(g, v) for v in order]
+    df = spark.createDataFrame(rows, "g int, v double").repartition(5)
+    got = {r.g: r.m for r in df.groupBy("g").agg(accurate_mean("v").alias("m")).collect()}
+    for g, values in groups.items():
+        exact = float(sum(Fraction(x) for x in values) / len(values))
+        assert abs(got[g] - exact) <= 1e-15 * max(1.0, abs(exact)), (g, got[g], exact)
+    assert f"{got[1]:.1f}" == "8.5"
+    assert got[4] == 1.0
