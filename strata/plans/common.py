@@ -14,24 +14,30 @@ def store_for(spark: SparkSession, store: TableStore | None) -> TableStore:
 
 
 def sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales feed, one row per delivered sale message."""
     return read_feed(spark, source_dir, "sale_records")
 
 
 def customer_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer master feed, all versions of every customer."""
     return read_feed(spark, source_dir, "customer_feed")
 
 
 def franchise_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The franchise master feed."""
     return read_feed(spark, source_dir, "franchise_feed")
 
 
 def geo_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The city lookup: city, country and continent."""
     return read_feed(spark, source_dir, "geo_lookup")
 
 
 def client_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current client table, the seed of the merges."""
     return read_feed(spark, source_dir, "client_master")
 
 
 def client_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The client change batches."""
     return read_feed(spark, source_dir, "client_updates")
