@@ -43,6 +43,13 @@ def _newer(t, s):
     return order(s) > order(t)
 
 
+def _has_commits(spark: SparkSession, checkpoint: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and any(st.getPath().getName().isdigit() for st in fs.listStatus(path))
+
+
 def upsert_stream(
     spark: SparkSession,
     source: str,
@@ -54,8 +61,16 @@ def upsert_stream(
     ledger: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Apply the change stream at ``source`` to ``layer.table``, seeded from ``seed`` once."""
+    """Apply the change stream at ``source`` to ``layer.table``, seeded from ``seed`` once.
+
+    ``checkpoint`` and ``ledger`` belong together: restart with both, or start
+    over with new ones.
+    """
     done = committed_steps(spark, ledger)
+    if any(s.kind == "epoch" for s in done) and not _has_commits(spark, checkpoint):
+        # Micro-batch ids restart at 0 with a new checkpoint, so the ledger's
+        # record of applied micro-batches would be misread.
+        raise ValueError(f"ledger {ledger} holds micro-batches of another checkpoint than {checkpoint}")
     if not done:
         seeded = seed.select(
             *CLIENT_COLUMNS, F.lit(None).cast("bigint").alias(APPLIED[0]), F.lit(None).cast("timestamp").alias(APPLIED[1])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -175,3 +176,13 @@ def test_stream_starts_on_an_empty_folder(spark, store, tmp_path):
     stage(parts, 2, feed)
     sales_streams.append_stream(spark, feed, out, ck)
     assert_same_rows(spark.read.parquet(out), sales_streams.SALES_STREAM_BRONZE_SQL, data_dir("sf0.001"))
+
+
+def test_client_stream_refuses_a_ledger_of_another_checkpoint(spark, store, tmp_path):
+    parts = split_feed(spark, "client_updates", str(tmp_path / "parts"), 2, "batch_id,changed_at")
+    feed, ledger = str(tmp_path / "feed"), str(tmp_path / "ledger")
+    stage(parts, 2, feed)
+    seed = read_feed(spark, data_dir("sf0.001"), "client_master")
+    client_stream.upsert_stream(spark, feed, store, SILVER, "c", seed, str(tmp_path / "ck1"), ledger)
+    with pytest.raises(ValueError):
+        client_stream.upsert_stream(spark, feed, store, SILVER, "c", seed, str(tmp_path / "ck2"), ledger)
