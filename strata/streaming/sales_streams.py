@@ -73,7 +73,9 @@ def append_stream(
     """Append the sales feed at ``source`` to the Parquet folder ``data_path``, exactly once.
 
     Runs until the files present are consumed. Restarting with the same
-    ``checkpoint`` picks up only files not yet appended.
+    ``checkpoint`` picks up only files not yet appended. ``data_path`` and
+    ``checkpoint`` belong together: the sink's own log in ``data_path`` skips
+    micro-batch ids it has committed, so a new checkpoint needs a new folder.
     """
     stream = read_stream_declared(spark, source, SALE_RECORDS, max_files_per_trigger)
     query = (
