@@ -143,3 +143,22 @@ def late_arrivals(sales: DataFrame, lateness_micros: int = MICROS_PER_HOUR) -> D
         F.count_if(delay > F.lit(lateness_micros)).alias("n_late"),
         F.max(whole_seconds_between("sold_at", "ingested_at")).alias("max_delay_seconds"),
     )
+
+
+def refunds_by_month(sales: DataFrame) -> DataFrame:
+    """Sales, refunds (negative amounts) and the refunded share per franchise and UTC month.
+
+    ``sales_amount`` sums the positive amounts and ``refund_amount`` the
+    negative ones (so it is negative or NULL); ``refund_share`` is the
+    refunded value over the sold value, NULL when nothing positive was sold.
+    NULL amounts count as sales rows but in neither sum.
+    """
+    amount = F.col("amount")
+    per_month = sales.groupBy("franchiseID", F.trunc(utc_date("sold_at"), "month").alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("n_sales"),
+        F.count_if(amount < 0).alias("n_refunds"),
+        F.sum(F.when(amount > 0, amount)).alias("sales_amount"),
+        F.sum(F.when(amount < 0, amount)).alias("refund_amount"),
+    )
+    share = F.when(F.col("sales_amount") > 0, -F.coalesce(F.col("refund_amount"), F.lit(0)) / F.col("sales_amount"))
+    return per_month.withColumn("refund_share", share.cast("double"))

@@ -110,6 +110,16 @@ SELECT CAST(timezone('UTC', sold_at) AS DATE) AS sale_date, count(*) AS n_rows,
 FROM sale_records GROUP BY ALL
 """
 
+SALES_REFUNDS_BY_FRANCHISE_SQL = f"""
+SELECT franchiseID, sale_month, n_sales, n_refunds, sales_amount, refund_amount,
+       CASE WHEN sales_amount > 0 THEN -coalesce(refund_amount, 0) / sales_amount END AS refund_share
+FROM (SELECT franchiseID, CAST(date_trunc('month', CAST(timezone('UTC', sold_at) AS DATE)) AS DATE) AS sale_month,
+             count(*) AS n_sales, count(*) FILTER (WHERE amount < 0) AS n_refunds,
+             sum(amount) FILTER (WHERE amount > 0) AS sales_amount,
+             sum(amount) FILTER (WHERE amount < 0) AS refund_amount
+      FROM ({SALES_LATEST_SQL}) s GROUP BY ALL) m
+"""
+
 
 # -- jobs -----------------------------------------------------------------------
 
@@ -257,3 +267,8 @@ def silver_sales_frame(sales: DataFrame) -> DataFrame:
     """The four sale columns the lookup filter reads, every row kept."""
     return sales.select("sale_id", "city", "continent", "amount")
 
+
+
+def sales_refunds_by_franchise(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refunds per franchise and UTC month over current sales, with the share of sales value refunded."""
+    return ops.refunds_by_month(_current(spark, source_dir))

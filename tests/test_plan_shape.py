@@ -16,7 +16,7 @@ BATCH_JOBS = [
     sales_feed.sales_by_country_size, sales_feed.sales_daily_city, sales_feed.sales_amount_quantiles,
     sales_feed.sales_distinct_customers_approx, sales_feed.clients_per_franchise_from_sales,
     sales_feed.sales_top_franchises_per_country, sales_feed.sales_customer_totals,
-    sales_feed.sales_late_arrival_report, customers.customer_latest_version, customers.customer_feed_profile,
+    sales_feed.sales_late_arrival_report, sales_feed.sales_refunds_by_franchise, customers.customer_latest_version, customers.customer_feed_profile,
     customers.customer_country_moves,
     medallion.gold_kpi_by_size, medallion.gold_kpi_approx, medallion.gold_kpi_latest_customers,
     medallion.continent_summary, medallion.countries_without_franchise, medallion.countries_without_clients,

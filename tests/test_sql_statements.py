@@ -77,6 +77,7 @@ CASES = [
     (sales_feed.sales_top_franchises_per_country, sales_feed.SALES_TOP_FRANCHISES_SQL),
     (sales_feed.sales_customer_totals, sales_feed.SALES_CUSTOMER_TOTALS_SQL),
     (sales_feed.sales_late_arrival_report, sales_feed.SALES_LATE_ARRIVAL_SQL),
+    (sales_feed.sales_refunds_by_franchise, sales_feed.SALES_REFUNDS_BY_FRANCHISE_SQL),
 ]
 
 
