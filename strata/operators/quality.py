@@ -19,15 +19,6 @@ def with_missing_reason(df: DataFrame, required: list[str], reason: str = "reaso
     return df.withColumn(reason, F.when(r != "", r))
 
 
-def valid_rows(df: DataFrame, required: list[str]) -> DataFrame:
-    """Rows with a value in every required column, unchanged."""
-    require_columns(df, required)
-    cond = F.lit(True)
-    for c in required:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
 def quarantined_rows(df: DataFrame, required: list[str], reason: str = "reason") -> DataFrame:
     """Rows missing at least one required value, with the reason appended."""
     return with_missing_reason(df, required, reason).where(F.col(reason).isNotNull())

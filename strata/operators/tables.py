@@ -128,8 +128,12 @@ class TableStore:
         self.point(layer, table, path, recreate=existed and not same_schema)
         return path
 
-    def point(self, layer: str, table: str, path: str, recreate: bool = False) -> None:
-        """Make the catalog entry of the table read the version at ``path``."""
+    def point(self, layer: str, table: str, path: str, recreate: bool = False, columns: str | None = None) -> None:
+        """Make the catalog entry of the table read the version at ``path``.
+
+        ``columns`` (a DDL column list) declares the table's columns when it is
+        created; otherwise they are read from the files.
+        """
         self.ensure_layers(layer)
         name = self.name(layer, table)
         if recreate:
@@ -138,7 +142,41 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
             self.spark.catalog.refreshTable(f"{self.schema(layer)}.{table}")
         else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {sql_string(path)}")
+            declared = f"({columns}) " if columns else ""
+            self.spark.sql(f"CREATE TABLE {name} {declared}USING parquet LOCATION {sql_string(path)}")
+
+    def write_split(self, df: DataFrame, flag: str, sides: dict[bool, tuple[str, str, list[str]]]) -> None:
+        """Write ``df`` once and register its two sides as two tables.
+
+        ``flag`` is a boolean column of ``df``; ``sides`` maps each flag value
+        to (layer, table, columns). The rows are written in one job,
+        partitioned by the flag, and each partition folder becomes the new
+        version of its table, declared with only its own columns (Parquet
+        reads no others). One scan of the input feeds both tables. Each
+        table's columns are checked against its existing schema before
+        anything is written.
+        """
+        by_name = {f.name: f for f in df.schema.fields}
+        ddl = {}
+        for value, (layer, table, columns) in sides.items():
+            wanted = [(c, by_name[c].dataType.simpleString()) for c in columns]
+            if self.exists(layer, table):
+                old = _columns(self.read(layer, table).schema)
+                if old != wanted:
+                    raise SchemaMismatchError(
+                        f"overwrite of {self.schema(layer)}.{table} changes its columns from {old} to {wanted}"
+                    )
+            ddl[value] = ", ".join(f"{sql_ident(c)} {t}" for c, t in wanted)
+        first_layer, first_table, _ = next(iter(sides.values()))
+        path = self.new_version_path(first_layer, first_table)
+        df.write.mode("errorifexists").partitionBy(flag).parquet(path)
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for value, (layer, table, _) in sides.items():
+            part = f"{path}/{flag}={str(value).lower()}"
+            hpath = jvm.org.apache.hadoop.fs.Path(part)
+            hpath.getFileSystem(conf).mkdirs(hpath)
+            self.point(layer, table, part, columns=ddl[value])
 
     def write_and_read(self, df: DataFrame, layer: str, table: str, replace_schema: bool = False) -> DataFrame:
         """``write`` then scan the table back through its name."""

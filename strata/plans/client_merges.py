@@ -308,13 +308,21 @@ def validate_client_updates(spark: SparkSession, source_dir: str, store: TableSt
     """Split the change rows into clean rows and quarantined rows with a reason.
 
     Quarantined: NULL keys ('null_key') and keys occurring twice or more in
-    one batch ('repeated_key'). Returns (clean, quarantined), both read back.
+    one batch ('repeated_key'). Both tables come from one write job.
+    Returns (clean, quarantined), both read back.
     """
     store = store_for(spark, store)
-    labelled = key_problems(client_updates(spark, source_dir), KEY, "batch_id")
-    clean = store.write_and_read(labelled.where(F.col("reason").isNull()).drop("reason"), SILVER, CLEAN_UPDATES)
-    quarantined = store.write_and_read(labelled.where(F.col("reason").isNotNull()), QUARANTINE, QUARANTINED_UPDATES)
-    return clean, quarantined
+    changes = client_updates(spark, source_dir)
+    labelled = key_problems(changes, KEY, "batch_id")
+    store.write_split(
+        labelled.withColumn("quarantined", F.col("reason").isNotNull()),
+        "quarantined",
+        {
+            False: (SILVER, CLEAN_UPDATES, changes.columns),
+            True: (QUARANTINE, QUARANTINED_UPDATES, changes.columns + ["reason"]),
+        },
+    )
+    return store.read(SILVER, CLEAN_UPDATES), store.read(QUARANTINE, QUARANTINED_UPDATES)
 
 
 def client_updates_validate(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -9,10 +9,11 @@ each ``sale_id``; the reports marked as such read those rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import sales as ops
 from strata.operators.merge import merge_into
-from strata.operators.quality import quarantined_rows, valid_rows
+from strata.operators.quality import with_missing_reason
 from strata.operators.tables import BRONZE, QUARANTINE, SILVER, TableStore
 from strata.operators.versions import exact_dedup, latest_per_key
 from strata.plans.common import franchise_feed, sales_feed, store_for
@@ -138,15 +139,21 @@ def validate_sales(spark: SparkSession, source_dir: str, store: TableStore | Non
 
     A row is valid when every required column has a value; any other row
     goes to quarantine with the names of its NULL required columns. Every
-    input row lands in exactly one of the two tables. Returns both, read back.
+    input row lands in exactly one of the two tables, which are written by
+    one job from one scan of the feed. Returns both, read back.
     """
     store = store_for(spark, store)
     feed = sales_feed(spark, source_dir)
-    valid = store.write_and_read(valid_rows(feed, REQUIRED_SALE_COLUMNS), SILVER, VALID_SALES)
-    quarantined = store.write_and_read(
-        quarantined_rows(feed, REQUIRED_SALE_COLUMNS), QUARANTINE, QUARANTINED_SALES
+    labelled = with_missing_reason(feed, REQUIRED_SALE_COLUMNS)
+    store.write_split(
+        labelled.withColumn("quarantined", F.col("reason").isNotNull()),
+        "quarantined",
+        {
+            False: (SILVER, VALID_SALES, feed.columns),
+            True: (QUARANTINE, QUARANTINED_SALES, feed.columns + ["reason"]),
+        },
     )
-    return valid, quarantined
+    return store.read(SILVER, VALID_SALES), store.read(QUARANTINE, QUARANTINED_SALES)
 
 
 def sales_validate(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -60,3 +60,21 @@ def test_replace_table_as_and_published_view_follow_rewrites(spark, store):
     store.write(spark.createDataFrame([(2, "y")], "id long, v string"), SILVER, "geo")
     assert rows(spark.table(view)) == [(2, "y")]
     assert rows(spark.sql(f"SELECT * FROM {view}")) == [(2, "y")]
+
+
+def test_write_split_registers_each_side_with_its_columns(spark, store):
+    df = spark.createDataFrame([(1, "a", None), (2, None, "b missing"), (3, "c", None)], "id long, b string, reason string")
+    flagged = df.withColumn("bad", F.col("reason").isNotNull())
+    sides = {False: (SILVER, "good", ["id", "b"]), True: ("quarantine", "bad", ["id", "b", "reason"])}
+    store.write_split(flagged, "bad", sides)
+    assert store.read(SILVER, "good").columns == ["id", "b"]
+    assert rows(store.read(SILVER, "good")) == [(1, "a"), (3, "c")]
+    assert rows(store.read("quarantine", "bad")) == [(2, None, "b missing")]
+    only_good = spark.createDataFrame([(4, "d", None)], "id long, b string, reason string").withColumn("bad", F.lit(False))
+    store.write_split(only_good, "bad", sides)
+    assert rows(store.read(SILVER, "good")) == [(4, "d")]
+    assert store.read("quarantine", "bad").count() == 0
+    other = only_good.withColumn("b", F.lit(1))
+    with pytest.raises(SchemaMismatchError):
+        store.write_split(other, "bad", sides)
+    assert rows(store.read(SILVER, "good")) == [(4, "d")]
