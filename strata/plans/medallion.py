@@ -90,12 +90,13 @@ FROM ({GOLD_KPI_SQL}) g WHERE clients_par_franchise IS NOT NULL
 ORDER BY rank LIMIT 10
 """
 
-# The mean uses compensated summation, so it does not depend on row order.
+# The mean adds each bar's values in ascending order, so it does not depend
+# on the order in which rows arrive.
 CHART_SERIES_SQL = f"""
 SELECT country, nb_franchises, bar_height,
        CASE WHEN bar_height > 0 THEN printf('%.1f', bar_height) END AS bar_label
 FROM (SELECT country, nb_franchises,
-             fsum(clients_par_franchise) / count(clients_par_franchise) AS bar_height
+             list_sum(list_sort(list(clients_par_franchise))) / count(clients_par_franchise) AS bar_height
       FROM ({GOLD_KPI_SQL}) g WHERE clients_par_franchise IS NOT NULL
       GROUP BY country, nb_franchises) b
 """
