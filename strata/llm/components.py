@@ -1,0 +1,35 @@
+"""Connected components of a graph given by its links, as Spark jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strata.llm.storage import materialise
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Nodes of the links ``(a, b)`` with the smallest node reachable, as ``(node, root)``.
+
+    Alternates two steps until nothing changes: every node hands its larger
+    neighbours to its smallest neighbour, then its smaller ones. Each pass keeps
+    the components and brings them closer to stars around their smallest
+    node, so the number of passes grows with the logarithm of a component's
+    diameter. Passes are written to shared storage.
+    """
+    stars = materialise(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        larger = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = larger.where("a != b").distinct()
+        smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        stars = materialise(smaller.where("a != b").distinct(), "links")
+        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    roots = stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
