@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from strata.llm.storage import materialise, new_folder, read_table
 
-STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# State on disk, without space reserved ahead in each of the many partitions.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # Copies of one text that are compared in one task at most, on average.
 COPIES_PER_TASK = 128
 # Bits of the filter for repeated digests: 16 MB, whatever the input.
@@ -78,8 +81,9 @@ def group_stream(fingerprints: DataFrame, path: str, folder: str) -> DataFrame:
     def keep(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changed}/batch={batch_id}")
 
-    before = spark.conf.get(_PROVIDER_SETTING, None)
-    spark.conf.set(_PROVIDER_SETTING, STATE_PROVIDER)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (
             spark.readStream.schema(fingerprints.schema)
@@ -93,10 +97,11 @@ def group_stream(fingerprints: DataFrame, path: str, folder: str) -> DataFrame:
             .start()
         )
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER_SETTING)
-        else:
-            spark.conf.set(_PROVIDER_SETTING, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     query.awaitTermination()
     schema = f"digest string, group_size bigint, best {fingerprints.schema['best'].dataType.simpleString()}"
     # A group only grows and its best copy only improves, so the last change has the extremes.
