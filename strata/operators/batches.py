@@ -20,12 +20,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.joins import BROADCAST_MAX_ROWS
 from strata.operators.merge import MergeResult, merge_into
 from strata.operators.tables import TableStore
 from strata.operators.versions import latest_per_key
 
-_STEP = re.compile(r"^step-(\d{8})-(seed|batch|epoch)(?:-(-?\d+))?$")
+_STEP = re.compile(r"^step-(\d{8})-(seed|batch|epoch)(?:-(-?\d+))?(?:-try[0-9a-f]+)?$")
 
 
 @dataclass(frozen=True)
@@ -39,9 +38,12 @@ class Step:
 
 
 def step_folder(ledger: str, step: int, kind: str, value: int | None = None) -> str:
-    """Folder of a step's table version inside the ledger."""
+    """A fresh folder for a step's table version inside the ledger.
+
+    Every attempt has its own, so what a stopped write left behind is never in the way.
+    """
     suffix = "" if value is None else f"-{value}"
-    return f"{ledger.rstrip('/')}/step-{step:08d}-{kind}{suffix}"
+    return f"{ledger.rstrip('/')}/step-{step:08d}-{kind}{suffix}-try{uuid.uuid4().hex[:8]}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -88,19 +90,25 @@ def apply_batches_in_order(
 
     Within a batch, rows with the same non-NULL key are reduced to the one
     greatest by ``order`` then ``tie_break`` (NULL lowest); NULL-key rows are
-    all inserted. The table is seeded from ``seed`` on the first run only.
+    all inserted. A change is applied only if it is newer than the one the row
+    holds, by ``batch_col`` and ``order``, which the table keeps in ``applied_``
+    columns; so a batch that arrives late changes nothing that a later one set.
+    The table is seeded from ``seed`` on the first run only.
     Returns the results of the batches applied by this call.
     """
     spark = store.spark
     done = committed_steps(spark, ledger)
+    marks = [f"applied_{c}" for c in (batch_col, *order)]
     if not done:
-        store.write(seed, layer, table, path=step_folder(ledger, 0, "seed"))
+        types = changes.select(batch_col, *order).dtypes
+        unchanged = [F.lit(None).cast(kind).alias(mark) for mark, (_, kind) in zip(marks, types, strict=True)]
+        store.write(seed.select("*", *unchanged), layer, table, path=step_folder(ledger, 0, "seed"))
         done = committed_steps(spark, ledger)
     else:
         store.point(layer, table, done[-1].location)
     applied = {s.value for s in done if s.kind == "batch"}
     step = done[-1].step
-    columns = store.read(layer, table).columns
+    columns = [c for c in store.read(layer, table).columns if c not in marks]
 
     batch_ids = [r[0] for r in changes.select(batch_col).distinct().orderBy(batch_col).collect()]
     pending = [b for b in batch_ids if b not in applied]
@@ -113,20 +121,23 @@ def apply_batches_in_order(
     pending_rows = changes.where(F.col(batch_col).isin(pending))
     keyed = latest_per_key(pending_rows.where(F.col(key).isNotNull()), [batch_col, key], order + tie_break)
     nulls = pending_rows.where(F.col(key).isNull())
-    keyed.unionByName(nulls).select(*columns, batch_col).write.partitionBy(batch_col).parquet(reduced_path)
+    keyed.unionByName(nulls).select(*dict.fromkeys([*columns, *order]), batch_col).write.partitionBy(batch_col).parquet(reduced_path)
     reduced = spark.read.parquet(reduced_path)
-    # Rows per pending batch (one small aggregation), to decide for each
-    # upsert whether its changes can be broadcast.
-    sizes = {r[0]: r[1] for r in reduced.groupBy(batch_col).count().collect()}
+
+    def newer(t, s):
+        """The change is newer than the one the row holds, which a late batch's isn't."""
+        place = lambda side: F.struct(*[side(c) for c in marks + tie_break])
+        return place(s) > place(t)
 
     results = []
     for batch_id in pending:
-        rows = reduced.where(F.col(batch_col) == F.lit(batch_id)).select(*columns)
+        rows = reduced.where(F.col(batch_col) == F.lit(batch_id)).select(
+            *columns, *[F.col(c).alias(mark) for c, mark in zip((batch_col, *order), marks, strict=True)]
+        )
         step += 1
         result = merge_into(
             store, layer, table, rows, [key], source_keys_unique=True,
-            path=step_folder(ledger, step, "batch", batch_id),
-            small_source=sizes.get(batch_id, 0) <= BROADCAST_MAX_ROWS,
+            apply_if=newer, path=step_folder(ledger, step, "batch", batch_id),
         )
         results.append(result)
     # The reduced changes were made by this run and are no longer needed.

@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 
 from strata.functions import accurate_mean, one_decimal_label, ratio_half_up
 from strata.operators.conform import require_columns
-from strata.operators.joins import broadcast_if_small
 
 GOLD_COLUMNS = ["continent", "country", "nb_clients", "nb_franchises", "clients_par_franchise"]
 
 
-def _distinct(col: str, approx_rsd: float | None) -> Column:
-    if approx_rsd is None:
-        return F.count_distinct(F.col(col))
-    return F.approx_count_distinct(F.col(col), approx_rsd)
+def approx_distinct(col: str) -> Column:
+    """Estimated number of distinct non-NULL values, with a standard error under 2 %.
+
+    The sketch of a small group is a short list, so many small groups cost
+    little, unlike one of fixed size per group.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), F.lit(12)))
+
+
+def _distinct(col: str, approx: bool) -> Column:
+    return approx_distinct(col) if approx else F.count_distinct(F.col(col))
 
 
 def pair_by_key(clients: DataFrame, franchises: DataFrame, key: str = "country") -> DataFrame:
@@ -33,15 +39,13 @@ def pair_by_key(clients: DataFrame, franchises: DataFrame, key: str = "country")
     Columns: the key, then the client's columns, then the franchise's.
     Repeated rows multiply. This is the relation the KPI is defined over;
     its size is the product of the two sides per key value. The key has few
-    values and one may hold a large share of the clients, so the franchise
-    side is broadcast when it is proven small (the clients are then never
-    shuffled and every task produces its share of the pairs); a larger
-    franchise side goes through a sort-merge join whose skewed partitions
-    adaptive execution splits.
+    values and one may hold a large share of the clients: Spark broadcasts the
+    franchise side while it is small in bytes, and adaptive execution splits
+    the skewed partitions of a sort-merge join otherwise.
     """
     require_columns(clients, [key])
     require_columns(franchises, [key])
-    return clients.join(broadcast_if_small(franchises.where(F.col(key).isNotNull())), on=key, how="inner")
+    return clients.join(franchises.where(F.col(key).isNotNull()), on=key, how="inner")
 
 
 def clients_per_franchise(
@@ -52,7 +56,7 @@ def clients_per_franchise(
     franchise_group: tuple[str, ...] = (),
     client_id: str = "id_client",
     franchise_id: str = "franchiseID",
-    approx_rsd: float | None = None,
+    approx: bool = False,
 ) -> DataFrame:
     """Distinct clients, distinct franchises and their ratio per group.
 
@@ -64,20 +68,19 @@ def clients_per_franchise(
     up to two decimals, NULL when there is no franchise id. NULL group values
     form their own groups; key equality is exact.
 
-    With ``approx_rsd`` the distinct counts are HyperLogLog++ estimates with
-    that relative standard deviation.
+    With ``approx`` the distinct counts are HyperLogLog estimates.
     """
     require_columns(clients, [key, client_id, *client_group])
     require_columns(franchises, [key, franchise_id, *franchise_group])
     client_side = (
         clients.where(F.col(key).isNotNull())
         .groupBy(*client_group, key)
-        .agg(_distinct(client_id, approx_rsd).alias("nb_clients"))
+        .agg(_distinct(client_id, approx).alias("nb_clients"))
     )
     franchise_side = (
         franchises.where(F.col(key).isNotNull())
         .groupBy(key, *franchise_group)
-        .agg(_distinct(franchise_id, approx_rsd).alias("nb_franchises"))
+        .agg(_distinct(franchise_id, approx).alias("nb_franchises"))
     )
     joined = client_side.join(franchise_side, on=key, how="inner")
     return joined.select(

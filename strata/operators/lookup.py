@@ -5,8 +5,8 @@ filtered facts are defined in SQL over that view with an ``IN (SELECT ...)``
 subquery, which Spark plans as a left semi-join: a fact row is kept once
 however many lookup rows match it, and NULLs match nothing. The lookup is a
 small dimension table, so the planner broadcasts it and the facts are never
-shuffled. A second form gathers the keys on the driver, after checking their
-number, and binds them into the query as literal values.
+shuffled. A second form gathers the keys on the driver and binds them into the
+query as literal values.
 """
 
 from __future__ import annotations
@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from strata.operators.tables import sql_ident, sql_string
 
-# Most keys gathered on the driver for the literal-list form; beyond it the
-# same filter runs as a semi-join against the lookup instead.
-MAX_LITERAL_KEYS = 1_000
-
 
 def lookup_keys(lookup: DataFrame, group_value: str, key: str = "city", group: str = "continent") -> DataFrame:
     """Keys the lookup lists under ``group_value``; repeated rows stay repeated.
@@ -60,12 +56,9 @@ def filter_by_lookup(
     return facts.where(F.col(group) == F.lit(group_value)).join(keys, on=key, how="left_semi")
 
 
-def gather_keys(keys: DataFrame, key: str, limit: int = MAX_LITERAL_KEYS) -> list | None:
-    """Distinct non-NULL keys as a Python list, or None when there are more than ``limit``."""
-    rows = keys.where(F.col(key).isNotNull()).select(key).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r[0] for r in rows]
+def gather_keys(keys: DataFrame, key: str) -> list:
+    """Distinct non-NULL keys of a lookup as a Python list."""
+    return [r[0] for r in keys.where(F.col(key).isNotNull()).select(key).distinct().collect()]
 
 
 def filter_by_values(

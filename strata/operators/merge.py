@@ -16,14 +16,12 @@ Every merge is computed as one DataFrame labelled with each row's outcome
 version (see ``strata.operators.tables``); the row counts are observed during
 that write rather than by a second pass.
 
-Join shape: the target is only scanned, never shuffled, when the change set
-is small. Target keys are semi-joined with the change set's keys (the change
-set is the build side), which gives the few matched keys; the change set is
-then anti-joined against those, and the target is left-joined with the change
-set. ``merge_into`` proves the change set small with a bounded row count and
-then broadcasts it and the keys derived from it; a large change set goes
-through sort-merge joins instead, whose skewed partitions adaptive execution
-splits.
+Join shape: for a single batch, target keys are semi-joined with the change
+set's keys, the change set is anti-joined against the few keys that match, and
+the target is left-joined with the change set. Spark broadcasts the change set
+when it is small in bytes, and the target is then only scanned. A backfill,
+whose changes are about as many as the target's rows, uses one full outer join
+instead, so that each side is read and shuffled once.
 """
 
 from __future__ import annotations
@@ -37,7 +35,6 @@ from pyspark.sql import functions as F
 from strata.errors import MergeCardinalityError
 from strata.functions import cols_equal_null_safe
 from strata.operators.conform import require_columns
-from strata.operators.joins import fits_broadcast, maybe_broadcast
 from strata.operators.tables import TableStore
 from strata.operators.versions import latest_per_key
 
@@ -62,29 +59,19 @@ def _non_null(keys: list[str], prefix: str = "") -> Column:
     return cond
 
 
-def matched_target_keys(target: DataFrame, source: DataFrame, keys: list[str], small_source: bool = False) -> DataFrame:
-    """Target keys that some source row matches (a key repeated in the target repeats).
-
-    The target's keys are semi-joined with the source's keys, so the source
-    is the build side and the target is only scanned; ``small_source`` marks
-    that side for broadcast.
-    """
-    source_keys = maybe_broadcast(source.where(_non_null(keys)).select(*keys), small_source)
-    return target.select(*keys).join(source_keys, on=keys, how="left_semi")
+def matched_target_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct target keys that some source row matches."""
+    source_keys = source.where(_non_null(keys)).select(*keys)
+    return target.select(*keys).join(source_keys, on=keys, how="left_semi").distinct()
 
 
-def unmatched_source_rows(target: DataFrame, source: DataFrame, keys: list[str], small_source: bool = False) -> DataFrame:
-    """Source rows whose key is NULL or equals no target key, each as often as it occurs.
-
-    The matched keys are no more than the source's rows, so with a small
-    source they are broadcast too.
-    """
-    matched = maybe_broadcast(matched_target_keys(target, source, keys, small_source), small_source)
-    return source.join(matched, on=keys, how="left_anti")
+def unmatched_source_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Source rows whose key is NULL or equals no target key, each as often as it occurs."""
+    return source.join(matched_target_keys(target, source, keys), on=keys, how="left_anti")
 
 
 def repeated_matching_keys(
-    target: DataFrame, source: DataFrame, keys: list[str], group: list[str] | None = None, small_source: bool = False
+    target: DataFrame, source: DataFrame, keys: list[str], group: list[str] | None = None
 ) -> DataFrame:
     """Source keys that occur two or more times (per ``group``) and match a target row.
 
@@ -98,14 +85,14 @@ def repeated_matching_keys(
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") >= 2)
     )
-    repeated_keys = maybe_broadcast(repeated.select(*keys).distinct(), small_source)
+    repeated_keys = repeated.select(*keys).distinct()
     matched = target.select(*keys).join(repeated_keys, on=keys, how="left_semi").distinct()
     return repeated.join(matched, on=keys, how="left_semi").select(*group, *keys, "n_rows")
 
 
-def check_cardinality(target: DataFrame, source: DataFrame, keys: list[str], small_source: bool = False) -> None:
+def check_cardinality(target: DataFrame, source: DataFrame, keys: list[str]) -> None:
     """Raise ``MergeCardinalityError`` if two source rows match one target row."""
-    violations = repeated_matching_keys(target, source, keys, small_source=small_source)
+    violations = repeated_matching_keys(target, source, keys)
     sample = violations.limit(5).collect()
     if sample:
         shown = ", ".join(str(tuple(r[k] for k in keys)) for r in sample)
@@ -114,12 +101,12 @@ def check_cardinality(target: DataFrame, source: DataFrame, keys: list[str], sma
         )
 
 
-def insert_only_plan(target: DataFrame, source: DataFrame, keys: list[str], small_source: bool = False) -> DataFrame:
+def insert_only_plan(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Target rows unchanged ('kept') plus unmatched source rows ('inserted')."""
     columns = target.columns
     source = align_source(source, columns)
     kept = target.withColumn(OUTCOME, F.lit(KEPT))
-    inserted = unmatched_source_rows(target, source, keys, small_source).withColumn(OUTCOME, F.lit(INSERTED))
+    inserted = unmatched_source_rows(target, source, keys).withColumn(OUTCOME, F.lit(INSERTED))
     return kept.unionByName(inserted)
 
 
@@ -128,7 +115,6 @@ def upsert_plan(
     source: DataFrame,
     keys: list[str],
     apply_if: Callable[[Callable[[str], Column], Callable[[str], Column]], Column] | None = None,
-    small_source: bool = False,
 ) -> DataFrame:
     """The merged rows of an upsert, each with its outcome.
 
@@ -138,15 +124,14 @@ def upsert_plan(
     ``apply_if(t, s)``, given accessors for the target's and the source's
     columns, can veto an update: a matched row where it is false stays as it
     was and is labelled 'kept'. The source must not have two rows for one
-    matched target key (see ``check_cardinality``). ``small_source`` marks
-    the source for broadcast, so the target is never shuffled.
+    matched target key (see ``check_cardinality``).
     """
     columns = target.columns
     source = align_source(source, columns)
     values = [c for c in columns if c not in keys]
 
     t = target.alias("t")
-    s = maybe_broadcast(source.withColumn("_matched", F.lit(True)), small_source).alias("s")
+    s = source.withColumn("_matched", F.lit(True)).alias("s")
     cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
     joined = t.join(s, cond, "left")
 
@@ -167,10 +152,24 @@ def upsert_plan(
         outcome.alias(OUTCOME),
     ).select(*columns, OUTCOME)
 
-    inserted = unmatched_source_rows(target, source, keys, small_source).withColumn(OUTCOME, F.lit(INSERTED))
+    inserted = unmatched_source_rows(target, source, keys).withColumn(OUTCOME, F.lit(INSERTED))
     return updated.unionByName(inserted)
 
 
+def backfill_plan(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """The merged rows of an upsert, as ``upsert_plan`` gives them, from one full outer join."""
+    columns = target.columns
+    t = target.withColumn("_held", F.lit(True)).alias("t")
+    s = align_source(source, columns).withColumn("_changed", F.lit(True)).alias("s")
+    joined = t.join(s, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys], "full_outer")
+    changed = F.col("s._changed").isNotNull()
+    same = cols_equal_null_safe([(F.col(f"t.{c}"), F.col(f"s.{c}")) for c in columns if c not in keys])
+    outcome = (
+        F.when(~changed, F.lit(KEPT)).when(F.col("t._held").isNull(), F.lit(INSERTED)).when(same, F.lit(UNCHANGED)).otherwise(F.lit(UPDATED))
+    )
+    return joined.select(*[F.when(changed, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns], outcome.alias(OUTCOME))
+
+
 @dataclass(frozen=True)
 class MergeResult:
     """What a merge did: the new version's folder and the row counts."""
@@ -224,8 +223,8 @@ def merge_into(
     update_matched: bool = True,
     apply_if=None,
     source_keys_unique: bool = False,
+    backfill: bool = False,
     path: str | None = None,
-    small_source: bool | None = None,
 ) -> MergeResult:
     """Merge ``source`` into the stored table on ``keys``, replacing it atomically.
 
@@ -236,19 +235,18 @@ def merge_into(
 
     ``source_keys_unique=True`` states that the source holds at most one row
     per non-NULL key (for instance because it was reduced to the latest
-    change per key), which makes that check unnecessary. ``small_source``
-    states whether the source is small enough to broadcast; by default a
-    bounded row count decides. ``path`` names the new version's folder.
+    change per key), which makes that check unnecessary. ``backfill=True``
+    merges by one full outer join, for a source about as large as the table.
+    ``path`` names the new version's folder.
     """
     target = store.read(layer, table)
     source = align_source(source, target.columns)
-    small = fits_broadcast(source) if small_source is None else small_source
     if update_matched:
         if not source_keys_unique:
-            check_cardinality(target, source, keys, small_source=small)
-        plan = upsert_plan(target, source, keys, apply_if=apply_if, small_source=small)
+            check_cardinality(target, source, keys)
+        plan = backfill_plan(target, source, keys) if backfill else upsert_plan(target, source, keys, apply_if=apply_if)
     else:
-        plan = insert_only_plan(target, source, keys, small_source=small)
+        plan = insert_only_plan(target, source, keys)
     return write_plan(store, layer, table, plan, path=path)
 
 

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import utc_date, whole_seconds_between
 from strata.functions.columns import MICROS_PER_HOUR
-from strata.operators.joins import broadcast_if_small
-from strata.operators.kpi import top_per_group
+from strata.operators.kpi import approx_distinct, top_per_group
 
 FRANCHISE_ATTRIBUTES = {"name": "franchise_name", "country": "franchise_country", "size": "franchise_size"}
 
@@ -31,33 +30,39 @@ def franchise_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def enrich_with_franchise(sales: DataFrame, franchises: DataFrame) -> DataFrame:
-    """Each sale with its franchise's name, country and size; NULLs for an unknown franchise.
+def franchise_amounts(sales: DataFrame) -> DataFrame:
+    """Sales count and total per franchise."""
+    return sales.groupBy("franchiseID").agg(F.count(F.lit(1)).alias("n_sales"), F.sum("amount").alias("total_amount"))
+
+
+def with_franchise(rows: DataFrame, franchises: DataFrame) -> DataFrame:
+    """Each row with its franchise's name, country and size; NULLs for an unknown franchise.
 
     Repeated franchise rows are copies, so the franchise side is reduced to
-    one row per id before the left join and never multiplies sales. When
-    that side is proven small it is broadcast and the sales are never
-    shuffled, so a franchise holding a large share of the sales costs
-    nothing extra; otherwise the sort-merge join's skewed partitions are
-    split by adaptive execution.
+    one row per id before the left join and never multiplies rows. Spark
+    broadcasts that side while it is small in bytes; beyond that, adaptive
+    execution splits the partition of a franchise with many rows.
     """
     one_per_id = franchises.select("franchiseID", *FRANCHISE_ATTRIBUTES).dropDuplicates(["franchiseID"])
-    renamed = broadcast_if_small(
-        one_per_id.select("franchiseID", *[F.col(c).alias(alias) for c, alias in FRANCHISE_ATTRIBUTES.items()])
-    )
-    return sales.select("sale_id", "franchiseID", "customerID", "amount", "sold_at").join(
-        renamed, on="franchiseID", how="left"
-    ).select(
-        "sale_id", "franchiseID", "customerID", "amount", "sold_at", *FRANCHISE_ATTRIBUTES.values()
-    )
+    renamed = one_per_id.select("franchiseID", *[F.col(c).alias(alias) for c, alias in FRANCHISE_ATTRIBUTES.items()])
+    return rows.join(renamed, on="franchiseID", how="left")
 
 
-def country_size_totals(enriched: DataFrame) -> DataFrame:
-    """Sales, total and distinct franchises per franchise country and size."""
-    return enriched.groupBy("franchise_country", "franchise_size").agg(
-        F.count(F.lit(1)).alias("n_sales"),
-        F.sum("amount").alias("total_amount"),
-        F.count_distinct("franchiseID").alias("n_franchises"),
+def enrich_with_franchise(sales: DataFrame, franchises: DataFrame) -> DataFrame:
+    """Each sale with its franchise's name, country and size; see ``with_franchise``."""
+    columns = ["sale_id", "franchiseID", "customerID", "amount", "sold_at"]
+    return with_franchise(sales.select(*columns), franchises).select(*columns, *FRANCHISE_ATTRIBUTES.values())
+
+
+def country_size_totals(per_franchise: DataFrame) -> DataFrame:
+    """Sales, total and number of franchises per franchise country and size.
+
+    ``per_franchise`` has one row per franchise with its ``n_sales`` and ``total_amount``.
+    """
+    return per_franchise.groupBy("franchise_country", "franchise_size").agg(
+        F.sum("n_sales").alias("n_sales"),
+        F.sum("total_amount").alias("total_amount"),
+        F.count("franchiseID").alias("n_franchises"),
     )
 
 
@@ -84,11 +89,11 @@ def amount_quantiles(sales: DataFrame, group: str = "continent", accuracy: int =
     return per.select(group, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def distinct_customers_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and a HyperLogLog++ estimate of distinct known customers per franchise."""
+def distinct_customers_approx(sales: DataFrame) -> DataFrame:
+    """Rows and a HyperLogLog estimate of distinct known customers per franchise."""
     return sales.groupBy("franchiseID").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("customerID", rsd).alias("n_customers"),
+        approx_distinct("customerID").alias("n_customers"),
     )
 
 
@@ -100,16 +105,14 @@ def distinct_customers(sales: DataFrame) -> DataFrame:
     )
 
 
-def top_franchises_per_country(enriched: DataFrame, n: int = 3) -> DataFrame:
+def top_franchises_per_country(per_franchise: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` franchises with the highest sales total in each franchise country.
 
     Totals treat a franchise whose amounts are all NULL as 0; ties go to the
     smaller franchise id.
     """
-    totals = (
-        enriched.where(F.col("franchise_country").isNotNull())
-        .groupBy("franchise_country", "franchiseID")
-        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total_amount"))
+    totals = per_franchise.where(F.col("franchise_country").isNotNull()).select(
+        "franchise_country", "franchiseID", F.coalesce("total_amount", F.lit(0)).alias("total_amount")
     )
     ranked = top_per_group(
         totals,

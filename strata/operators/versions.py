@@ -1,6 +1,6 @@
 """Picking versions of keyed rows: exact copies, latest and first deliveries.
 
-All three are hash aggregations with map-side combining, not window
+All three are grouped aggregations with map-side combining, not window
 functions: a key with millions of copies collapses to one row per task
 before the shuffle instead of landing whole in one task.
 """

@@ -19,11 +19,10 @@ from strata.errors import MergeCardinalityError
 from strata.operators import merge as ops
 from strata.operators.batches import apply_batches_in_order, ordered_batch_metrics
 from strata.operators.history import change_history
-from strata.operators.joins import fits_broadcast
 from strata.operators.quality import key_problems
 from strata.operators.tables import QUARANTINE, SILVER, TableStore
 from strata.plans.common import client_master, client_updates, store_for
-from strata.session import run_id
+from strata.session import run_id, source_id
 
 KEY = "client_id"
 CLIENT_COLUMNS = ["client_id", "name", "email", "city"]
@@ -234,9 +233,8 @@ def merge_row_outcomes(spark: SparkSession, source_dir: str, batch_id: int = 1)
     """Every row of the upserted client table labelled kept, unchanged, updated or inserted."""
     target = client_master(spark, source_dir)
     source = batch_changes(spark, source_dir, batch_id)
-    small = fits_broadcast(source)
-    ops.check_cardinality(target, source, [KEY], small_source=small)
-    return ops.upsert_plan(target, source, [KEY], small_source=small)
+    ops.check_cardinality(target, source, [KEY])
+    return ops.upsert_plan(target, source, [KEY])
 
 
 def merge_latest_change_upsert(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -244,22 +242,24 @@ def merge_latest_change_upsert(spark: SparkSession, source_dir: str, store: Tabl
     store = store_for(spark, store)
     seed_target(spark, source_dir, store)
     latest = ops.latest_changes(client_updates(spark, source_dir), KEY, CHANGE_ORDER, CHANGE_TIE_BREAK)
-    ops.merge_into(store, SILVER, TARGET, latest.select(*CLIENT_COLUMNS), [KEY], source_keys_unique=True)
+    ops.merge_into(store, SILVER, TARGET, latest.select(*CLIENT_COLUMNS), [KEY], source_keys_unique=True, backfill=True)
     return store.read(SILVER, TARGET)
 
 
 def merge_batches_in_order(
-    spark: SparkSession, source_dir: str, store: TableStore | None = None, ledger: str | None = None
+    spark: SparkSession, source_dir: str, store: TableStore | None = None, ledger: str | None = None, restart: bool = False
 ) -> DataFrame:
     """Upsert every change batch in ascending order, one merge per batch, resumable.
 
-    ``ledger`` is the folder recording applied batches; passing the folder of
-    an interrupted run resumes it at its first unapplied batch. Without one,
-    a new run starts from the client master rows.
+    ``ledger`` is the folder recording applied batches, by default one that
+    belongs to the table and the source folder, so that a run after a stop, or
+    with new batches, goes on at the first batch not applied. ``restart=True``
+    starts over from the client master rows.
     """
     store = store_for(spark, store)
     if ledger is None:
-        ledger = f"{store.table_root(SILVER, BATCHED_TARGET)}/_ledger-{run_id()}"
+        name = run_id() if restart else source_id(source_dir)
+        ledger = f"{store.table_root(SILVER, BATCHED_TARGET)}/_ledger-{name}"
     apply_batches_in_order(
         store,
         SILVER,
@@ -272,7 +272,7 @@ def merge_batches_in_order(
         tie_break=CHANGE_TIE_BREAK,
         ledger=ledger,
     )
-    return store.read(SILVER, BATCHED_TARGET)
+    return store.read(SILVER, BATCHED_TARGET).select(*CLIENT_COLUMNS)
 
 
 def merge_batch_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

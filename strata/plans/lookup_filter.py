@@ -124,13 +124,9 @@ def lookup_filtered_sales(spark: SparkSession, source_dir: str, continent: str =
 def lookup_filtered_sales_list(spark: SparkSession, source_dir: str, continent: str = DEFAULT_CONTINENT) -> DataFrame:
     """The same filter with the cities gathered on the driver and bound as literal values.
 
-    The list is bounded by the lookup's size; if it ever held more than
-    ``MAX_LITERAL_KEYS`` distinct cities, the filter runs as the view-based
-    semi-join instead, which gives the same rows.
+    The list is as long as the lookup has cities on the continent.
     """
     keys = ops.gather_keys(ops.lookup_keys(geo_lookup(spark, source_dir), continent), "city")
-    if keys is None:
-        return lookup_filtered_sales(spark, source_dir, continent)
     sales_feed(spark, source_dir).createOrReplaceTempView(SALES_VIEW)
     return ops.filter_by_values(spark, SALES_VIEW, keys, continent)
 

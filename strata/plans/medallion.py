@@ -265,16 +265,16 @@ def gold_kpi_by_size(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpi.clients_per_franchise(clients, franchises, franchise_group=("size",))
 
 
-def gold_kpi_approx(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """The gold KPI with HyperLogLog++ distinct counts, for inputs too large to count exactly."""
+def gold_kpi_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gold KPI with HyperLogLog distinct counts, for inputs too large to count exactly."""
     clients, franchises = _silver_frames(spark, source_dir)
-    return kpi.clients_per_franchise(clients, franchises, approx_rsd=rsd).select(*kpi.GOLD_COLUMNS)
+    return kpi.clients_per_franchise(clients, franchises, approx=True).select(*kpi.GOLD_COLUMNS)
 
 
 def gold_kpi_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gold KPI over the latest version of each customer, so a moved customer counts once."""
-    latest = latest_non_null_key(customer_feed(spark, source_dir), "customerID", ["updated_at"])
-    clients = silver_clients_frame(latest)
+    versions = customer_feed(spark, source_dir).select("customerID", "updated_at", "continent", "country")
+    clients = latest_non_null_key(versions, "customerID", ["updated_at"]).withColumnRenamed("customerID", "id_client")
     franchises = silver_franchises_frame(franchise_feed(spark, source_dir))
     return gold_kpi_frame(clients, franchises)
 

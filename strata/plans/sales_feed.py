@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import sales as ops
-from strata.operators.merge import merge_into
 from strata.operators.quality import with_missing_reason
 from strata.operators.tables import BRONZE, QUARANTINE, SILVER, TableStore
 from strata.operators.versions import exact_dedup, latest_per_key
@@ -176,53 +175,46 @@ def current_sales(sales: DataFrame) -> DataFrame:
     return latest_per_key(sales, ["sale_id"], ["ingested_at"])
 
 
-def newer_ingestion(t, s):
-    """Merge condition under which a delivered sale replaces the stored one."""
-    return s("ingested_at") > t("ingested_at")
-
-
 def merge_current_sales(store: TableStore, sales: DataFrame) -> None:
     """Fold deliveries into the silver current-sales table; a newer ``ingested_at`` wins.
 
-    The deliveries are first reduced to their latest version per sale, then
-    upserted on ``sale_id`` with the update applied only when it is newer
-    than the stored version, so folding the same deliveries twice, or an
-    older delivery after a newer one, changes nothing. Into an absent table
-    the reduced deliveries are simply written.
+    The latest version over stored and new rows is the whole merge: one
+    shuffle and no join. Folding the same deliveries twice, or an older
+    delivery after a newer one, changes nothing.
     """
-    latest = current_sales(sales)
-    if not store.exists(SILVER, CURRENT_SALES):
-        store.write(latest, SILVER, CURRENT_SALES)
-        return
-    merge_into(
-        store, SILVER, CURRENT_SALES, latest, ["sale_id"],
-        apply_if=newer_ingestion, source_keys_unique=True,
-    )
+    if store.exists(SILVER, CURRENT_SALES):
+        sales = store.read(SILVER, CURRENT_SALES).unionByName(sales)
+    store.write(current_sales(sales), SILVER, CURRENT_SALES)
 
 
 def sales_latest_version(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Rebuild the silver current-sales table from the whole feed and read it back.
-
-    Folding every delivery into an empty table keeps the latest version of
-    each sale, so the rebuild writes that reduction directly as the table's
-    new version (one atomic replacement); ``merge_current_sales`` folds later
-    deliveries into it.
-    """
+    """Fold the whole feed into an emptied silver current-sales table and read it back."""
     store = store_for(spark, store)
-    return store.write_and_read(current_sales(sales_feed(spark, source_dir)), SILVER, CURRENT_SALES)
+    sales = sales_feed(spark, source_dir)
+    store.write(sales.limit(0), SILVER, CURRENT_SALES)
+    merge_current_sales(store, sales)
+    return store.read(SILVER, CURRENT_SALES)
 
 
-def _current(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_sales(sales_feed(spark, source_dir))
+def _current(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Current sales with only the named columns, so that no others are read or shuffled."""
+    return current_sales(sales_feed(spark, source_dir).select("sale_id", "ingested_at", *columns))
 
 
 def _enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.enrich_with_franchise(_current(spark, source_dir), franchise_feed(spark, source_dir))
+    sales = _current(spark, source_dir, "franchiseID", "customerID", "amount", "sold_at")
+    return ops.enrich_with_franchise(sales, franchise_feed(spark, source_dir))
+
+
+def _franchise_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current sales count and total per franchise, with the franchise's country and size."""
+    totals = ops.franchise_amounts(_current(spark, source_dir, "franchiseID", "amount"))
+    return ops.with_franchise(totals, franchise_feed(spark, source_dir))
 
 
 def sales_by_franchise(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current sales count, total and first and last sale time per franchise."""
-    return ops.franchise_totals(_current(spark, source_dir))
+    return ops.franchise_totals(_current(spark, source_dir, "franchiseID", "amount", "sold_at"))
 
 
 def sales_enriched_franchise(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,17 +224,17 @@ def sales_enriched_franchise(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_country_size(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current sales totals per franchise country and size."""
-    return ops.country_size_totals(_enriched(spark, source_dir))
+    return ops.country_size_totals(_franchise_totals(spark, source_dir))
 
 
 def sales_daily_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current sales per recorded city and UTC sale date."""
-    return ops.daily_city_totals(_current(spark, source_dir))
+    return ops.daily_city_totals(_current(spark, source_dir, "city", "amount", "sold_at"))
 
 
 def sales_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of current amounts per recorded continent."""
-    return ops.amount_quantiles(_current(spark, source_dir))
+    return ops.amount_quantiles(_current(spark, source_dir, "continent", "amount"))
 
 
 def sales_distinct_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,12 +249,12 @@ def clients_per_franchise_from_sales(spark: SparkSession, source_dir: str) -> Da
 
 def sales_top_franchises_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three franchises with the highest current sales total in each franchise country."""
-    return ops.top_franchises_per_country(_enriched(spark, source_dir), 3)
+    return ops.top_franchises_per_country(_franchise_totals(spark, source_dir), 3)
 
 
 def sales_customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchase history summary per known customer over current sales."""
-    return ops.customer_totals(_current(spark, source_dir))
+    return ops.customer_totals(_current(spark, source_dir, "customerID", "franchiseID", "amount", "sold_at"))
 
 
 def sales_late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,4 +270,4 @@ def silver_sales_frame(sales: DataFrame) -> DataFrame:
 
 def sales_refunds_by_franchise(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refunds per franchise and UTC month over current sales, with the share of sales value refunded."""
-    return ops.refunds_by_month(_current(spark, source_dir))
+    return ops.refunds_by_month(_current(spark, source_dir, "franchiseID", "amount", "sold_at"))

@@ -8,6 +8,7 @@ both of which a cluster points at shared storage.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,6 +64,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return fallback
 
 
+def source_id(*parts: str) -> str:
+    """A short id that is always the same for the same paths and names."""
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:12]
+
+
 def run_id() -> str:
     """A short unique id for folders made by one run of a job."""
     return uuid.uuid4().hex[:12]

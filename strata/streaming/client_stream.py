@@ -25,7 +25,7 @@ from strata.operators.batches import committed_steps, step_folder
 from strata.operators.merge import latest_changes, merge_into
 from strata.operators.tables import SILVER, TableStore
 from strata.plans.common import client_master, store_for
-from strata.session import checkpoint_root, run_id
+from strata.session import checkpoint_root, run_id, source_id
 from strata.sources import feed_path, read_stream_declared
 from strata.sources.schemas import CLIENT_UPDATES
 
@@ -43,9 +43,9 @@ def _newer(t, s):
     return order(s) > order(t)
 
 
-def _has_commits(spark: SparkSession, checkpoint: str) -> bool:
+def _has_started(spark: SparkSession, checkpoint: str) -> bool:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits")
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/offsets")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(path) and any(st.getPath().getName().isdigit() for st in fs.listStatus(path))
 
@@ -67,7 +67,7 @@ def upsert_stream(
     over with new ones.
     """
     done = committed_steps(spark, ledger)
-    if any(s.kind == "epoch" for s in done) and not _has_commits(spark, checkpoint):
+    if any(s.kind == "epoch" for s in done) and not _has_started(spark, checkpoint):
         # Micro-batch ids restart at 0 with a new checkpoint, so the ledger's
         # record of applied micro-batches would be misread.
         raise ValueError(f"ledger {ledger} holds micro-batches of another checkpoint than {checkpoint}")
@@ -106,10 +106,15 @@ def upsert_stream(
         raise error
 
 
-def client_updates_stream_upsert(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Stream the change feed into a client table seeded from the client master; read it back."""
+def client_updates_stream_upsert(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None, restart: bool = False
+) -> DataFrame:
+    """Stream the change feed into a client table seeded from the client master; read it back.
+
+    A later run on the same folder goes on where the last one stopped; ``restart=True`` starts over.
+    """
     store = store_for(spark, store)
-    rid = run_id()
+    rid = run_id() if restart else source_id(store.table_root(SILVER, STREAM_TARGET), source_dir)
     checkpoint = f"{checkpoint_root(spark)}/strata/{SILVER}.{STREAM_TARGET}-{rid}"
     ledger = f"{store.table_root(SILVER, STREAM_TARGET)}/_ledger-{rid}"
     upsert_stream(

@@ -9,11 +9,9 @@ present are consumed (``availableNow``) and return the result table.
 * Bronze append: the Parquet file sink, whose commit log makes every
   micro-batch land exactly once.
 * Deduplication: each micro-batch is reduced to the first delivery per
-  ``sale_id`` and only sales the table does not hold yet are appended. The
-  table itself is the dedup state: a replayed micro-batch finds its sales
-  already stored and appends nothing. Looking up the stored keys scans only
-  the key column of the table, within the micro-batch's key range (pushed to
-  the Parquet reader); the micro-batch's keys are the broadcast side.
+  ``sale_id`` and stored in a folder of its own, which a replay overwrites. The
+  table is the first delivery over all folders, so files may come in any
+  order, and no micro-batch reads what is stored.
 * Hourly city totals: an event-time window aggregation without a watermark,
   so a row counts in the hour it was sold however late it arrives; each
   micro-batch rewrites the (small) result table atomically.
@@ -24,10 +22,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.batches import committed_steps, step_folder
 from strata.operators.tables import BRONZE, SILVER, TableStore
 from strata.operators.versions import first_per_key
 from strata.plans.common import store_for
-from strata.session import checkpoint_root, run_id
+from strata.session import checkpoint_root, run_id, source_id
 from strata.sources import feed_path, read_stream_declared
 from strata.sources.schemas import SALE_RECORDS
 
@@ -54,19 +53,14 @@ def _run(query) -> None:
         raise error
 
 
-def _fresh_locations(spark: SparkSession, store: TableStore, layer: str, table: str) -> tuple[str, str]:
-    rid = run_id()
+def _locations(spark: SparkSession, store: TableStore, layer: str, table: str, source: str, restart: bool) -> tuple[str, str]:
+    """Checkpoint and data folder, the same for every run on a source unless it is to start over."""
+    rid = run_id() if restart else source_id(store.table_root(layer, table), source)
     checkpoint = f"{checkpoint_root(spark)}/strata/{layer}.{table}-{rid}"
     data = f"{store.table_root(layer, table)}/stream-{rid}"
     return checkpoint, data
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def append_stream(
     spark: SparkSession, source: str, data_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
@@ -98,33 +92,11 @@ def dedup_stream(
 ) -> None:
     """Keep the first delivery of each ``key`` of the feed in the Parquet folder ``data_path``.
 
-    The feed arrives in delivery order, so the first delivery of a sale is
-    in the earliest micro-batch holding the sale; within a micro-batch the
-    smallest ``order`` wins. Deliveries of stored sales are dropped.
+    Each micro-batch stores its own first deliveries; ``first_deliveries`` reads the result.
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        first = first_per_key(batch, [key], [order]).persist()
-        try:
-            bounds = first.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).collect()[0]
-            if bounds.lo is None:
-                return
-            if _path_exists(spark, data_path):
-                # Only stored keys inside the micro-batch's key range can match;
-                # the range filter reaches the Parquet reader, which skips row
-                # groups whose statistics lie outside it.
-                stored = (
-                    spark.read.parquet(data_path)
-                    .select(key)
-                    .where(F.col(key).between(bounds.lo, bounds.hi))
-                )
-                seen = stored.join(first.select(key), on=key, how="left_semi")
-                fresh = first.join(seen, on=key, how="left_anti")
-            else:
-                fresh = first
-            fresh.write.mode("append").parquet(data_path)
-        finally:
-            first.unpersist()
+        first_per_key(batch, [key], [order]).write.mode("overwrite").parquet(f"{data_path}/epoch={epoch_id}")
 
     stream = read_stream_declared(spark, source, SALE_RECORDS, max_files_per_trigger)
     query = (
@@ -136,6 +108,12 @@ def dedup_stream(
     _run(query)
 
 
+def first_deliveries(spark: SparkSession, data_path: str, key: str = "sale_id", order: str = "ingested_at") -> DataFrame:
+    """The first delivery of each ``key`` that ``dedup_stream`` has seen."""
+    stored = spark.read.schema(SALE_RECORDS).option("recursiveFileLookup", "true").parquet(data_path)
+    return first_per_key(stored, [key], [order])
+
+
 def hourly_city_stream(
     spark: SparkSession,
     source: str,
@@ -143,12 +121,14 @@ def hourly_city_stream(
     layer: str,
     table: str,
     checkpoint: str,
+    ledger: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Maintain rows and amount per (city, UTC hour of sale) as the table ``layer.table``.
 
     No watermark: late rows are added to their hour whenever they arrive.
-    The state holds one entry per city and hour.
+    The state holds one entry per city and hour. Versions are kept in
+    ``ledger``, where a later run finds the last one.
     """
     stream = read_stream_declared(spark, source, SALE_RECORDS, max_files_per_trigger)
     totals = stream.groupBy("city", F.window("sold_at", "1 hour").alias("w")).agg(
@@ -157,7 +137,7 @@ def hourly_city_stream(
     shaped = totals.select("city", F.col("w.start").alias("hour_start"), "n_rows", "total_amount")
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        store.write(batch, layer, table)
+        store.write(batch, layer, table, path=step_folder(ledger, epoch_id, "epoch", epoch_id))
 
     query = (
         shaped.writeStream.outputMode("complete")
@@ -170,30 +150,35 @@ def hourly_city_stream(
 
 
 # -- (spark, source_dir) entry points -----------------------------------------------
+# A later run on the same folder goes on where the last one stopped; restart=True starts over.
 
-def sales_stream_bronze_append(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+def sales_stream_bronze_append(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None, restart: bool = False
+) -> DataFrame:
     """Stream the sales feed into a bronze table and read it back."""
     store = store_for(spark, store)
-    checkpoint, data = _fresh_locations(spark, store, BRONZE, STREAM_BRONZE)
+    checkpoint, data = _locations(spark, store, BRONZE, STREAM_BRONZE, source_dir, restart)
     append_stream(spark, feed_path(source_dir, "sale_records"), data, checkpoint)
     store.point(BRONZE, STREAM_BRONZE, data)
     return store.read(BRONZE, STREAM_BRONZE)
 
 
-def sales_stream_dedup(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+def sales_stream_dedup(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None, restart: bool = False
+) -> DataFrame:
     """Stream the sales feed into a table holding the first delivery of each sale."""
     store = store_for(spark, store)
-    checkpoint, data = _fresh_locations(spark, store, SILVER, STREAM_DEDUP)
+    checkpoint, data = _locations(spark, store, SILVER, STREAM_DEDUP, source_dir, restart)
     dedup_stream(spark, feed_path(source_dir, "sale_records"), data, checkpoint)
-    if not _path_exists(spark, data):
-        return spark.createDataFrame([], SALE_RECORDS)
-    store.point(SILVER, STREAM_DEDUP, data)
-    return store.read(SILVER, STREAM_DEDUP)
+    return store.write_and_read(first_deliveries(spark, data), SILVER, STREAM_DEDUP)
 
 
-def sales_stream_hourly_city(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+def sales_stream_hourly_city(
+    spark: SparkSession, source_dir: str, store: TableStore | None = None, restart: bool = False
+) -> DataFrame:
     """Stream the sales feed into hourly totals per recorded city and read them back."""
     store = store_for(spark, store)
-    checkpoint, _ = _fresh_locations(spark, store, SILVER, STREAM_HOURLY)
-    hourly_city_stream(spark, feed_path(source_dir, "sale_records"), store, SILVER, STREAM_HOURLY, checkpoint)
+    checkpoint, ledger = _locations(spark, store, SILVER, STREAM_HOURLY, source_dir, restart)
+    hourly_city_stream(spark, feed_path(source_dir, "sale_records"), store, SILVER, STREAM_HOURLY, checkpoint, ledger)
+    store.point(SILVER, STREAM_HOURLY, committed_steps(spark, ledger)[-1].location)
     return store.read(SILVER, STREAM_HOURLY)

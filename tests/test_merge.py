@@ -16,18 +16,10 @@ from support import data_dir
 CLIENTS = "client_id bigint, name string, email string, city string"
 KV = "k bigint, v string"
 
-# Three existing clients and a change set with an unchanged row, a corrected
-# city and a new client (names and addresses are made up for the test).
-TARGET_ROWS = [
-    (1, "Alice", "alice@mail.test", "Paris"),
-    (2, "Bob", "bob@mail.test", "Lyon"),
-    (3, "Charlie", "charlie@mail.test", "Marseille-bébé"),
-]
-SOURCE_ROWS = [
-    (2, "Bob", "bob@mail.test", "Lyon"),
-    (3, "Charlie", "charlie@mail.test", "Marseille"),
-    (4, "Diane", "diane@mail.test", "Nice"),
-]
+# Clients made up for the test: one is left alone, one comes unchanged, one has
+# moved and lost its address, one is new.
+TARGET_ROWS = [(10, "Imke", None, "Ghent"), (20, "Joao", "j@shop.test", "Porto"), (30, "Kaja", "k@shop.test", "Oslo")]
+SOURCE_ROWS = [(20, "Joao", "j@shop.test", "Porto"), (30, "Kaja", None, "Bergen"), (40, "Lior", "l@shop.test", "Haifa")]
 
 
 def table_rows(df):
@@ -41,14 +33,14 @@ def seed(store, spark, rows, schema=CLIENTS, table="t"):
 def test_insert_only_leaves_matched_rows_alone(spark, store):
     seed(store, spark, TARGET_ROWS)
     result = merge.merge_into(store, SILVER, "t", spark.createDataFrame(SOURCE_ROWS, CLIENTS), ["client_id"], update_matched=False)
-    assert [r[3] for r in table_rows(store.read(SILVER, "t"))] == ["Paris", "Lyon", "Marseille-bébé", "Nice"]
+    assert [r[3] for r in table_rows(store.read(SILVER, "t"))] == ["Ghent", "Porto", "Oslo", "Haifa"]
     assert (result.num_affected_rows, result.num_updated_rows, result.num_deleted_rows, result.num_inserted_rows) == (1, 0, 0, 1)
 
 
 def test_upsert_replaces_matched_and_inserts_new(spark, store):
     seed(store, spark, TARGET_ROWS)
     result = merge.merge_into(store, SILVER, "t", spark.createDataFrame(SOURCE_ROWS, CLIENTS), ["client_id"])
-    assert [r[3] for r in table_rows(store.read(SILVER, "t"))] == ["Paris", "Lyon", "Marseille", "Nice"]
+    assert [r[3] for r in table_rows(store.read(SILVER, "t"))] == ["Ghent", "Porto", "Bergen", "Haifa"]
     assert (result.num_affected_rows, result.num_updated_rows, result.num_deleted_rows, result.num_inserted_rows) == (3, 2, 0, 1)
     metrics = merge.metrics_frame(spark, result).collect()[0].asDict()
     assert metrics == {"num_affected_rows": 3, "num_updated_rows": 2, "num_deleted_rows": 0, "num_inserted_rows": 1}
@@ -171,3 +163,13 @@ def test_current_sales_folds_deliveries_in_any_order(spark, store):
     expected = sales_feed.current_sales(feed)
     assert folded.count() == expected.count()
     assert folded.exceptAll(expected).count() == 0 and expected.exceptAll(folded).count() == 0
+
+
+@pytest.mark.parametrize("name, target, source, insert_only, upsert", EDGE_CASES, ids=[c[0] for c in EDGE_CASES])
+def test_backfill_gives_the_rows_of_an_upsert(spark, name, target, source, insert_only, upsert):
+    if upsert is None:
+        return
+    t, s = spark.createDataFrame(target, KV), spark.createDataFrame(source, KV)
+    plan = merge.backfill_plan(t, s, ["k"])
+    assert table_rows(plan) == table_rows(merge.upsert_plan(t, s, ["k"]))
+    assert plan._jdf.queryExecution().executedPlan().toString().count("Join") == 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from strata.operators import merge
@@ -63,15 +65,19 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<franchiseID:bigint,country:string>" in plan
 
 
-def test_proven_small_change_set_is_broadcast_without_the_planner(spark):
-    folder = data_dir("sf0.01")
-    target, source = client_master(spark, folder), client_merges.batch_changes(spark, folder, 1)
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = plan_of(merge.upsert_plan(target, source, ["client_id"], small_source=True))
-        unhinted = plan_of(merge.upsert_plan(target, source, ["client_id"], small_source=False))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert "SortMergeJoin" not in hinted and "BroadcastHashJoin" in hinted
-    assert "SortMergeJoin" in unhinted
+SALES_REPORT_COLUMNS = {
+    sales_feed.sales_by_franchise: {"franchiseID", "amount", "sold_at"},
+    sales_feed.sales_daily_city: {"city", "amount", "sold_at"},
+    sales_feed.sales_amount_quantiles: {"continent", "amount"},
+    sales_feed.sales_by_country_size: {"franchiseID", "amount"},
+    sales_feed.sales_top_franchises_per_country: {"franchiseID", "amount"},
+    sales_feed.sales_customer_totals: {"customerID", "franchiseID", "amount", "sold_at"},
+    sales_feed.sales_refunds_by_franchise: {"franchiseID", "amount", "sold_at"},
+}
+
+
+@pytest.mark.parametrize("job", SALES_REPORT_COLUMNS, ids=[j.__name__ for j in SALES_REPORT_COLUMNS])
+def test_sales_reports_read_only_their_columns(spark, job):
+    plan = plan_of(job(spark, data_dir("sf0.01")))
+    read = next(schema for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan) if "sale_id" in schema)
+    assert {column.split(":")[0] for column in read.split(",")} == {"sale_id", "ingested_at"} | SALES_REPORT_COLUMNS[job]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -54,7 +55,7 @@ def test_bronze_append_and_dedup_streams_resume(spark, store, tmp_path):
         sales_streams.dedup_stream(spark, feed, dedup, ck_d, max_files_per_trigger=1)
     folder = data_dir("sf0.001")
     assert_same_rows(spark.read.parquet(bronze), sales_streams.SALES_STREAM_BRONZE_SQL, folder)
-    assert_same_rows(spark.read.parquet(dedup), sales_streams.SALES_STREAM_DEDUP_SQL, folder)
+    assert_same_rows(sales_streams.first_deliveries(spark, dedup), sales_streams.SALES_STREAM_DEDUP_SQL, folder)
 
 
 def test_hourly_stream_resumes(spark, store, tmp_path):
@@ -63,7 +64,7 @@ def test_hourly_stream_resumes(spark, store, tmp_path):
     ck = str(tmp_path / "ck")
     for upto in (1, 2, 3):
         stage(parts, upto, feed)
-        sales_streams.hourly_city_stream(spark, feed, store, SILVER, "hourly", ck)
+        sales_streams.hourly_city_stream(spark, feed, store, SILVER, "hourly", ck, str(tmp_path / "versions"))
     assert_same_rows(store.read(SILVER, "hourly"), sales_streams.SALES_STREAM_HOURLY_CITY_SQL, data_dir("sf0.001"))
 
 
@@ -97,9 +98,9 @@ def test_batches_resume_without_reapplying(spark, store, tmp_path):
     assert again == []
     batches = [s.value for s in committed_steps(spark, ledger) if s.kind == "batch"]
     assert batches == list(range(1, 13))
-    assert_same_rows(store.read(SILVER, "batched"), client_merges.MERGE_LATEST_CHANGE_SQL, folder)
+    assert_same_rows(store.read(SILVER, "batched").select(*client_stream.CLIENT_COLUMNS), client_merges.MERGE_LATEST_CHANGE_SQL, folder)
     one_run = client_merges.merge_batches_in_order(spark, folder)
-    assert normalized(one_run.collect()) == normalized(store.read(SILVER, "batched").collect())
+    assert normalized(one_run.collect()) == normalized(store.read(SILVER, "batched").select(*client_stream.CLIENT_COLUMNS).collect())
 
 
 def test_batch_metrics_in_one_pass_equal_applied_counts(spark, store, tmp_path):
@@ -142,7 +143,7 @@ def test_replayed_micro_batches_are_applied_once(spark, store, tmp_path):
     sales_streams.append_stream(spark, feed, bronze, ck_b, max_files_per_trigger=1)
     sales_streams.dedup_stream(spark, feed, dedup, ck_d, max_files_per_trigger=1)
     assert_same_rows(spark.read.parquet(bronze), sales_streams.SALES_STREAM_BRONZE_SQL, folder)
-    assert_same_rows(spark.read.parquet(dedup), sales_streams.SALES_STREAM_DEDUP_SQL, folder)
+    assert_same_rows(sales_streams.first_deliveries(spark, dedup), sales_streams.SALES_STREAM_DEDUP_SQL, folder)
     store.point("bronze", "streamed", bronze)
     assert_same_rows(store.read("bronze", "streamed"), sales_streams.SALES_STREAM_BRONZE_SQL, folder)
 
@@ -186,3 +187,69 @@ def test_client_stream_refuses_a_ledger_of_another_checkpoint(spark, store, tmp_
     client_stream.upsert_stream(spark, feed, store, SILVER, "c", seed, str(tmp_path / "ck1"), ledger)
     with pytest.raises(ValueError):
         client_stream.upsert_stream(spark, feed, store, SILVER, "c", seed, str(tmp_path / "ck2"), ledger)
+
+
+CHANGES = "client_id bigint, name string, email string, city string, batch_id bigint, changed_at timestamp"
+
+
+def batch_row(client: int, city: str, batch: int):
+    return (client, "n", None, city, batch, datetime.datetime(2026, 1, batch))
+
+
+def apply_changes(spark, store, rows, ledger):
+    seed = spark.createDataFrame([(1, "n", None, "Ghent"), (2, "n", None, "Porto")], "client_id bigint, name string, email string, city string")
+    apply_batches_in_order(
+        store, SILVER, "late", seed, spark.createDataFrame(rows, CHANGES), key="client_id", batch_col="batch_id",
+        order=["changed_at"], tie_break=["city", "email", "name"], ledger=ledger,
+    )
+    return {r.client_id: r.city for r in store.read(SILVER, "late").collect()}
+
+
+def test_a_late_batch_does_not_undo_a_newer_one(spark, store, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    assert apply_changes(spark, store, [batch_row(1, "Oslo", 5)], ledger) == {1: "Oslo", 2: "Porto"}
+    late = [batch_row(1, "Oslo", 5), batch_row(1, "Haifa", 3), batch_row(2, "Accra", 3)]
+    assert apply_changes(spark, store, late, ledger) == {1: "Oslo", 2: "Accra"}
+
+
+@pytest.mark.parametrize("step", ["step-00000000-seed", "step-00000001-batch-5"])
+def test_a_write_that_stopped_halfway_is_made_again(spark, store, tmp_path, step):
+    """A stopped write leaves a folder with part files and no success marker."""
+    ledger = tmp_path / "ledger"
+    if "batch" in step:
+        apply_changes(spark, store, [], str(ledger))
+    (ledger / f"{step}-try0a" / "_temporary").mkdir(parents=True)
+    assert apply_changes(spark, store, [batch_row(1, "Oslo", 5)], str(ledger)) == {1: "Oslo", 2: "Porto"}
+
+
+def test_first_deliveries_do_not_depend_on_file_order(spark, tmp_path):
+    parts = list(reversed(split_feed(spark, "sale_records", str(tmp_path / "parts"), 3, "ingested_at,sale_id")))
+    feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for upto in (1, 3):
+        stage(parts, upto, feed)
+        sales_streams.dedup_stream(spark, feed, out, ck, max_files_per_trigger=1)
+    assert_same_rows(sales_streams.first_deliveries(spark, out), sales_streams.SALES_STREAM_DEDUP_SQL, data_dir("sf0.001"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [sales_streams.sales_stream_bronze_append, sales_streams.sales_stream_dedup, sales_streams.sales_stream_hourly_city,
+     client_stream.client_updates_stream_upsert, client_merges.merge_batches_in_order],
+    ids=lambda job: job.__name__,
+)
+def test_a_second_run_with_nothing_new_returns_the_table(spark, store, job):
+    first = normalized(job(spark, data_dir("sf0.001"), store).collect())
+    assert first and normalized(job(spark, data_dir("sf0.001"), store).collect()) == first
+
+
+def test_client_stream_goes_on_after_a_stop_in_its_first_micro_batch(spark, store, tmp_path):
+    parts = split_feed(spark, "client_updates", str(tmp_path / "parts"), 2, "batch_id,changed_at")
+    feed, ck, ledger = str(tmp_path / "feed"), str(tmp_path / "ck"), str(tmp_path / "ledger")
+    seed = read_feed(spark, data_dir("sf0.001"), "client_master")
+    stage(parts, 1, feed)
+    client_stream.upsert_stream(spark, feed, store, SILVER, "c", seed, ck, ledger)
+    forget_last_commit(ck)
+    stage(parts, 2, feed)
+    client_stream.upsert_stream(spark, feed, store, SILVER, "c", seed, ck, ledger)
+    result = store.read(SILVER, "c").select(*client_stream.CLIENT_COLUMNS)
+    assert_same_rows(result, client_merges.MERGE_LATEST_CHANGE_SQL, data_dir("sf0.001"))

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from strata.operators import joins, kpi, sales
+from strata.operators import kpi, sales
 from strata.operators.versions import latest_per_key
 
 def skewed_sales(spark, n: int = 30_000):
@@ -41,7 +41,7 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
     df = skewed_sales(spark)
     assert partial_before_shuffle(plan_of(sales.franchise_totals(df)), "count")
     assert partial_before_shuffle(plan_of(sales.distinct_customers(df)), "count")
-    assert partial_before_shuffle(plan_of(sales.distinct_customers_approx(df)), "approx_count_distinct")
+    assert partial_before_shuffle(plan_of(sales.distinct_customers_approx(df)), "hll_sketch_agg")
     assert partial_before_shuffle(plan_of(latest_per_key(df, ["sale_id"], ["ingested_at"])), "max")
 
 
@@ -53,32 +53,8 @@ def test_hot_key_results_are_exact(spark):
     assert totals[1] == 10_000 + 2_000
 
 
-def test_hot_country_pairs_broadcast_the_franchise_side(spark):
-    clients = spark.range(20_000).select(
-        F.col("id").alias("id_client"),
-        F.when(F.col("id") % 3 == 0, F.lit("Hot")).otherwise(F.concat(F.lit("C"), (F.col("id") % 30).cast("string"))).alias("country"),
-    )
-    franchises = spark.range(200).select(
-        F.col("id").alias("franchiseID"),
-        F.when(F.col("id") % 3 == 0, F.lit("Hot")).otherwise(F.concat(F.lit("C"), (F.col("id") % 30).cast("string"))).alias("country"),
-    )
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        pairs = kpi.pair_by_key(clients, franchises, "country")
-        plan = plan_of(pairs)
-        expected = clients.groupBy("country").count().join(
-            franchises.groupBy("country").count().withColumnRenamed("count", "f"), "country"
-        ).select(F.sum(F.col("count") * F.col("f"))).collect()[0][0]
-        assert pairs.count() == expected
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-
-
-def test_hot_country_pairs_split_when_the_franchise_side_is_too_big(spark, monkeypatch):
-    """Beyond the broadcast bound the pairs come from a sort-merge join whose hot partition is split."""
-    monkeypatch.setattr(kpi, "broadcast_if_small", lambda df: joins.broadcast_if_small(df, max_rows=10))
+def test_hot_country_pairs_split_when_the_franchise_side_is_too_big(spark):
+    """Beyond the broadcast threshold the pairs come from a sort-merge join whose hot partition is split."""
     clients = spark.range(60_000).select(
         F.col("id").alias("id_client"),
         F.when(F.col("id") % 3 == 0, F.lit("Hot")).otherwise(F.concat(F.lit("C"), (F.col("id") % 200).cast("string"))).alias("country"),
