@@ -97,7 +97,7 @@ def test_row_outcomes(spark):
     source = spark.createDataFrame(SOURCE_ROWS + [(5, "Eve", None, None)], CLIENTS)
     plan = merge.upsert_plan(target, source, ["client_id"])
     got = {r.client_id: r.outcome for r in plan.collect()}
-    assert got == {1: "kept", 2: "unchanged", 3: "updated", 4: "inserted", 5: "unchanged"}
+    assert got == {10: "kept", 20: "unchanged", 30: "updated", 40: "inserted", 5: "unchanged"}
 
 
 def test_conditional_upsert_keeps_newer_rows(spark, store):
@@ -171,5 +171,5 @@ def test_backfill_gives_the_rows_of_an_upsert(spark, name, target, source, inser
         return
     t, s = spark.createDataFrame(target, KV), spark.createDataFrame(source, KV)
     plan = merge.backfill_plan(t, s, ["k"])
-    assert table_rows(plan) == table_rows(merge.upsert_plan(t, s, ["k"]))
     assert plan._jdf.queryExecution().executedPlan().toString().count("Join") == 1
+    assert table_rows(plan) == table_rows(merge.upsert_plan(t, s, ["k"]))

@@ -78,6 +78,10 @@ SALES_REPORT_COLUMNS = {
 
 @pytest.mark.parametrize("job", SALES_REPORT_COLUMNS, ids=[j.__name__ for j in SALES_REPORT_COLUMNS])
 def test_sales_reports_read_only_their_columns(spark, job):
-    plan = plan_of(job(spark, data_dir("sf0.01")))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = plan_of(job(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     read = next(schema for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan) if "sale_id" in schema)
     assert {column.split(":")[0] for column in read.split(",")} == {"sale_id", "ingested_at"} | SALES_REPORT_COLUMNS[job]
