@@ -20,6 +20,7 @@ from strata.operators import merge as ops
 from strata.operators.batches import apply_batches_in_order, ordered_batch_metrics
 from strata.operators.history import change_history
 from strata.operators.quality import key_problems
+from strata.operators.ordering import with_positions
 from strata.operators.tables import QUARANTINE, SILVER, TableStore
 from strata.plans.common import client_master, client_updates, store_for
 from strata.session import run_id, source_id
@@ -164,6 +165,12 @@ def batch_changes(spark: SparkSession, source_dir: str, batch_id: int) -> DataFr
     return client_updates(spark, source_dir).where(F.col("batch_id") == F.lit(batch_id)).select(*CLIENT_COLUMNS)
 
 
+MERGED_IN_KEY_ORDER_SQL = f"""
+SELECT row_number() OVER (ORDER BY client_id NULLS FIRST, name NULLS FIRST, email NULLS FIRST, city NULLS FIRST) AS position, *
+FROM ({MERGE_LATEST_CHANGE_SQL}) merged
+"""
+
+
 # -- jobs -----------------------------------------------------------------------
 
 def insert_only_merge(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> ops.MergeResult:
@@ -246,6 +253,11 @@ def merge_latest_change_upsert(spark: SparkSession, source_dir: str, store: Tabl
     return store.read(SILVER, TARGET)
 
 
+def merged_clients_in_key_order(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The client table after the backfill, in ``client_id`` order with NULL keys first, and each row's place."""
+    return with_positions(merge_latest_change_upsert(spark, source_dir, store), ["client_id", "name", "email", "city"])
+
+
 def merge_batches_in_order(
     spark: SparkSession, source_dir: str, store: TableStore | None = None, ledger: str | None = None, restart: bool = False
 ) -> DataFrame:
