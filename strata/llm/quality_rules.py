@@ -55,16 +55,16 @@ def repeated_words(words: Column) -> Column:
     text, however often they repeat.
     """
 
-    def covered(words: Column, room: Column) -> Column:
+    def covered(words: Column, low: Column) -> Column:
         hashed = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(3)])
-        packed = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: hashed(i).bitwiseAND(-room) + i)
-        return _let(F.sort_array(packed), lambda windows: counted(windows, room))
+        packed = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: hashed(i).bitwiseAND(F.bitwise_not(low)) + i)
+        return _let(F.sort_array(packed), lambda windows: counted(windows, low))
 
-    def counted(windows: Column, room: Column) -> Column:
-        same = lambda a, b: F.coalesce(a.bitwiseXOR(b).between(0, room - 1), F.lit(False))
+    def counted(windows: Column, low: Column) -> Column:
+        same = lambda a, b: a.bitwiseOR(low) == b.bitwiseOR(low)
         found = F.filter(windows, lambda x, k: same(x, F.get(windows, k - 1)) | same(x, F.get(windows, k + 1)))
         return F.aggregate(
-            F.sort_array(F.transform(found, lambda x: x.bitwiseAND(room - 1))),
+            F.sort_array(F.transform(found, lambda x: x.bitwiseAND(low))),
             F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("words")),
             lambda acc, at: F.struct(
                 (at + 3).alias("end"), (acc["words"] + at + 3 - F.greatest(acc["end"], at)).alias("words")
@@ -72,8 +72,9 @@ def repeated_words(words: Column) -> Column:
             lambda acc: acc["words"],
         )
 
-    room = lambda words: F.pow(F.lit(2), F.ceil(F.log2(F.size(words) + 1))).cast("long")
-    count = _let(words, lambda w: F.when(F.size(w) >= 3, _let(room(w), lambda r: covered(w, r))))
+    # The bits that hold a position.
+    low = lambda words: F.pow(F.lit(2), F.ceil(F.log2(F.size(words) + 1))).cast("long") - 1
+    count = _let(words, lambda w: F.when(F.size(w) >= 3, _let(low(w), lambda bits: covered(w, bits))))
     return F.coalesce(count, F.lit(0).cast("long"))
 
 
