@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     diameter. Passes are written to shared storage.
     """
     stars = materialise(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
+    state = lambda: stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    before = state()
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         stars = materialise(smaller.where("a != b").distinct(), "links")
-        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = state()
         if now == before:
             break
         before = now

@@ -128,9 +128,16 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _near(a: str, b: str):
-    """The two sketches allow for a link."""
-    different = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS))
-    return different <= most_different_bits(LINKED_PERCENT / 100 - MARGIN)
+    """The sizes and sketches of two sets allow for a link.
+
+    The smaller size over the larger is the highest similarity that two sets can have.
+    """
+    one, other = F.col(a), F.col(b)
+    sizes = one["n_shingles"], other["n_shingles"]
+    different = sum(F.bit_count(one["bits"][i].bitwiseXOR(other["bits"][i])) for i in range(SKETCH_WORDS))
+    return (100 * F.least(*sizes) >= LINKED_PERCENT * F.greatest(*sizes)) & (
+        different <= most_different_bits(LINKED_PERCENT / 100 - MARGIN)
+    )
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, classes: DataFrame) -> DataFrame:
@@ -149,14 +156,14 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, classes: DataFrame) -> Da
 
 
 def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
-    """Classes that are linked with others, with the smallest class reachable: ``(node, root)``."""
+    """Every class with the smallest class reachable over links, itself included: ``(class, root)``."""
     members = classes.select("class", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialise(members.join(sizes, "band"), "bands")
     shared = members.groupBy("class").agg(F.sum("size").alias("shared"))
     hubs = members.join(shared, "class").groupBy("band").agg(F.max(F.struct("shared", "class")).alias("hub"))
     pairs = members.join(hubs, "band").select(F.col("class").alias("a"), F.col("hub.class").alias("b")).where("a != b").distinct()
-    sketches = classes.select("class", "sketch")
+    sketches = classes.select("class", F.struct("n_shingles", F.col("sketch").alias("bits")).alias("sketch"))
     pairs = (
         pairs.join(sketches.select(F.col("class").alias("a"), F.col("sketch").alias("one")), "a")
         .join(sketches.select(F.col("class").alias("b"), F.col("sketch").alias("other")), "b")
@@ -164,11 +171,11 @@ def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
         .select("a", "b")
     )
     links = materialise(_confirmed(pairs, documents, classes), "confirmed")
-    roots = connected_components(links)
+    roots = classes.select("class").join(connected_components(links), F.col("class") == F.col("node"), "left")
+    roots = materialise(roots.select("class", F.coalesce("root", "class").alias("root")), "roots")
 
     # Bands that still hold several components.
-    placed = members.select("band", "class").join(roots, F.col("class") == F.col("node"), "left")
-    placed = placed.select("band", "class", F.coalesce("root", "class").alias("root"))
+    placed = members.select("band", "class").join(roots, "class")
     parts = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("size"))
     largest = parts.groupBy("band").agg(F.max(F.struct("size", "root")).alias("largest"), F.count(F.lit(1)).alias("parts"))
     placed = placed.join(largest.where("parts > 1").select("band", F.col("largest.root").alias("main")), "band").join(sketches, "class")
@@ -183,7 +190,15 @@ def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
-    return connected_components(links.unionByName(_confirmed(pairs, documents, classes)))
+    # The links found here join whole components, so only their roots are linked again.
+    joined = (
+        _confirmed(pairs, documents, classes)
+        .join(roots.select(F.col("class").alias("a"), F.col("root").alias("root_a")), "a")
+        .join(roots.select(F.col("class").alias("b"), F.col("root").alias("root_b")), "b")
+        .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    )
+    merged = connected_components(joined).withColumnRenamed("root", "merged")
+    return roots.join(merged, F.col("root") == F.col("node"), "left").select("class", F.coalesce("merged", "root").alias("root"))
 
 
 def find_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -204,12 +219,15 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
     classes = materialise(
         features.where("class is not null")
         .groupBy("class")
-        .agg(F.min("doc_id").alias("example"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
+        .agg(
+            F.min("doc_id").alias("example"),
+            F.first("n_shingles").alias("n_shingles"),
+            F.first("bands").alias("bands"),
+            F.first("sketch").alias("sketch"),
+        ),
         "classes",
     )
-    roots = link_classes(documents, classes)
-    placed = classes.select("class", "example").join(roots, F.col("class") == F.col("node"), "left")
-    placed = placed.select("class", "example", F.coalesce("root", "class").alias("root"))
+    placed = materialise(classes.select("class", "example").join(link_classes(documents, classes), "class"), "placed")
     smallest = placed.groupBy("root").agg(F.min("example").alias("component"))
     found = features.select("doc_id", "n_shingles", "class").join(
         placed.join(smallest, "root").select("class", "component"), "class", "left"
