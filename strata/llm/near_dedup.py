@@ -10,8 +10,10 @@ candidates the exact comparison of the full sets that confirms a link.
 Candidates are not expanded into all pairs. First each class is compared with
 the hub of each of its bands, the member that shares bands with most others.
 Then, in bands that still hold several components, members outside the largest
-component are compared with all members of the band, so that no pair of
-classes that share a band and lie in different components is left out.
+component are compared with the other members of the band, so that no pair of
+classes that share a band and lie in different components is left out. Members
+with too many shingles that no other candidate has cannot be linked at all and
+drop out before.
 """
 
 from __future__ import annotations
@@ -29,16 +31,18 @@ from strata.llm.words import Words, mix, text_chunks
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 5
-SKETCH_WORDS = 4  # 64-bit words of an odd sketch
+# The bands use the first of these samples, the odd sketch all of them.
+SAMPLES = 480
+SKETCH_WORDS = 16  # 64-bit words of an odd sketch
 # Similarity in percent from which documents are linked.
 LINKED_PERCENT = 85
 # A candidate goes on to the exact comparison if its estimated similarity is
-# above the linked one less this; four standard deviations of 120 samples.
-MARGIN = 0.15
+# above the linked one less this; four standard deviations of the estimate.
+MARGIN = 0.08
 
-_SAMPLES = BANDS * ROWS
-_MULTIPLIERS = mix(np.arange(1, _SAMPLES + 1)) | np.uint64(1)
-_OFFSETS = mix(np.arange(1001, 1001 + _SAMPLES))
+_MULTIPLIERS = mix(np.arange(1, SAMPLES + 1)) | np.uint64(1)
+_OFFSETS = mix(np.arange(1001, 1001 + SAMPLES))
+_MEMBER = "class", "sketch", "common"
 _WORD_FACTORS = mix(np.arange(2001, 2001 + SHINGLE_WORDS)) | np.uint64(1)
 
 
@@ -65,9 +69,9 @@ def shingle_sets(words: Words) -> Iterator[np.ndarray]:
 
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
     """The MinHash samples of a non-empty set."""
-    lowest = np.full(_SAMPLES, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(shingles), 1024):
-        part = (shingles[at : at + 1024, None] ^ _OFFSETS) * _MULTIPLIERS
+    lowest = np.full(SAMPLES, np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(shingles), 256):
+        part = (shingles[at : at + 256, None] ^ _OFFSETS) * _MULTIPLIERS
         np.minimum(lowest, part.min(axis=0), out=lowest)
     return lowest
 
@@ -83,7 +87,7 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
 def most_different_bits(similarity: float) -> int:
     """Expected number of differing sketch bits at a similarity."""
     bits = 64 * SKETCH_WORDS
-    return int(np.ceil(bits / 2 * (1 - np.exp(-4 * _SAMPLES * (1 - similarity) / bits))))
+    return int(np.ceil(bits / 2 * (1 - np.exp(-4 * SAMPLES * (1 - similarity) / bits))))
 
 
 def _class_key(shingles: np.ndarray) -> bytes:
@@ -95,11 +99,11 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end, words in text_chunks(batch.column("text")):
             sets = list(shingle_sets(words))
-            samples = np.zeros((len(sets), _SAMPLES), np.uint64)
+            samples = np.zeros((len(sets), SAMPLES), np.uint64)
             for i, shingles in enumerate(sets):
                 if len(shingles):
                     samples[i] = min_hashes(shingles)
-            bands = mix(samples.reshape(len(sets), BANDS, ROWS) * _WORD_FACTORS[:ROWS]).sum(axis=2)
+            bands = mix(samples[:, : BANDS * ROWS].reshape(len(sets), BANDS, ROWS) * _WORD_FACTORS[:ROWS]).sum(axis=2)
             bands = mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -127,72 +131,104 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _near(a: str, b: str):
-    """The sizes and sketches of two sets allow for a link.
+def _linkable(common, one, other):
+    """Sets of sizes ``one`` and ``other`` with ``common`` shingles in common are similar enough."""
+    return 100 * common >= LINKED_PERCENT * (one + other - common)
 
-    The smaller size over the larger is the highest similarity that two sets can have.
-    """
+
+def _near(a: str, b: str):
+    """Two different members have sizes, shared shingles and sketches that allow for a link."""
     one, other = F.col(a), F.col(b)
-    sizes = one["n_shingles"], other["n_shingles"]
-    different = sum(F.bit_count(one["bits"][i].bitwiseXOR(other["bits"][i])) for i in range(SKETCH_WORDS))
-    return (100 * F.least(*sizes) >= LINKED_PERCENT * F.greatest(*sizes)) & (
-        different <= most_different_bits(LINKED_PERCENT / 100 - MARGIN)
+    sizes = one["sketch"]["n_shingles"], other["sketch"]["n_shingles"]
+    different = sum(F.bit_count(one["sketch"]["bits"][i].bitwiseXOR(other["sketch"]["bits"][i])) for i in range(SKETCH_WORDS))
+    return (
+        (one["class"] != other["class"])
+        & _linkable(F.least(one["common"], other["common"]), *sizes)
+        & (different <= most_different_bits(LINKED_PERCENT / 100 - MARGIN))
     )
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, classes: DataFrame) -> DataFrame:
+def _shingles(wanted: DataFrame, documents: DataFrame, classes: DataFrame) -> DataFrame:
+    """Full shingle sets of the wanted classes: ``(class, shingles)``."""
+    examples = classes.join(wanted.select("class").distinct(), "class", "left_semi").select(F.col("example").alias("doc_id"))
+    texts = documents.join(examples, "doc_id", "left_semi")
+    return materialise(texts.mapInArrow(_sets, "class binary, shingles array<bigint>"), "shingles")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of classes ``(a, b)`` whose full shingle sets are similar enough."""
-    pairs = materialise(pairs, "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "example"), "class")
-    texts = documents.join(wanted.select(F.col("example").alias("doc_id")), "doc_id", "left_semi")
-    sets = materialise(texts.mapInArrow(_sets, "class binary, shingles array<bigint>"), "shingles")
     common = F.size(F.array_intersect("shingles", "others"))
     return (
         pairs.join(sets.withColumnRenamed("class", "a"), "a")
         .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("others")), "b")
-        .where(100 * common >= LINKED_PERCENT * (F.size("shingles") + F.size("others") - common))
+        .where(_linkable(common, F.size("shingles"), F.size("others")))
         .select("a", "b")
     )
 
 
+def _found_once(sets: DataFrame) -> DataFrame:
+    """How many shingles of each class no other one of the sets has: ``(class, once)``.
+
+    Classes without such a shingle have no row.
+    """
+    owners = sets.select("class", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    owners = owners.agg(F.count(F.lit(1)).alias("owners"), F.min("class").alias("class")).where("owners = 1")
+    return owners.groupBy("class").agg(F.count(F.lit(1)).alias("once"))
+
+
 def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Every class with the smallest class reachable over links, itself included: ``(class, root)``."""
     members = classes.select("class", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialise(members.join(sizes, "band"), "bands")
     shared = members.groupBy("class").agg(F.sum("size").alias("shared"))
-    hubs = members.join(shared, "class").groupBy("band").agg(F.max(F.struct("shared", "class")).alias("hub"))
-    pairs = members.join(hubs, "band").select(F.col("class").alias("a"), F.col("hub.class").alias("b")).where("a != b").distinct()
-    sketches = classes.select("class", F.struct("n_shingles", F.col("sketch").alias("bits")).alias("sketch"))
-    pairs = (
-        pairs.join(sketches.select(F.col("class").alias("a"), F.col("sketch").alias("one")), "a")
-        .join(sketches.select(F.col("class").alias("b"), F.col("sketch").alias("other")), "b")
-        .where(_near("one", "other"))
-        .select("a", "b")
+    sets = _shingles(shared, documents, classes)
+    size = F.col("sketch.n_shingles")
+    about = materialise(
+        shared.join(classes.select("class", F.struct("n_shingles", F.col("sketch").alias("bits")).alias("sketch")), "class")
+        .join(_found_once(sets), "class", "left")
+        .select("class", "shared", "sketch", (size - F.coalesce("once", F.lit(0))).alias("common")),
+        "members",
     )
-    links = materialise(_confirmed(pairs, documents, classes), "confirmed")
+
+    # Members whose own shingles rule out a link with any member of the band's sizes drop out.
+    members = members.select("band", "class").join(about, "class")
+    smallest = members.groupBy("band").agg(F.min(size).alias("smallest"))
+    partner = F.greatest("smallest", F.ceil(size * LINKED_PERCENT / 100))
+    members = members.join(smallest, "band").where(_linkable(F.col("common"), size, partner)).drop("smallest")
+    members = materialise(members, "linkable")
+
+    # Two hubs a band: the member that shares most bands, and the one with the fewest shingles of its own.
+    hubs = members.groupBy("band").agg(
+        F.max(F.struct("shared", "class", "sketch", "common")).alias("known"),
+        F.max(F.struct((F.col("common") / size).alias("part"), "shared", "class", "sketch", "common")).alias("typical"),
+    )
+    hubs = hubs.select("band", F.explode(F.array(*(F.struct(*(F.col(k)[c].alias(c) for c in _MEMBER)) for k in ("known", "typical")))).alias("b"))
+    pairs = members.select("band", F.struct(*_MEMBER).alias("a")).join(hubs, "band").where(_near("a", "b"))
+    pairs = materialise(pairs.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct(), "candidates")
+    links = materialise(_confirmed(pairs, sets), "confirmed")
     roots = classes.select("class").join(connected_components(links), F.col("class") == F.col("node"), "left")
     roots = materialise(roots.select("class", F.coalesce("root", "class").alias("root")), "roots")
 
     # Bands that still hold several components.
-    placed = members.select("band", "class").join(roots, "class")
+    placed = members.join(roots, "class")
     parts = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("size"))
     largest = parts.groupBy("band").agg(F.max(F.struct("size", "root")).alias("largest"), F.count(F.lit(1)).alias("parts"))
-    placed = placed.join(largest.where("parts > 1").select("band", F.col("largest.root").alias("main")), "band").join(sketches, "class")
-    placed = materialise(placed, "bands")
-    outside = placed.where("root != main").select("band", F.col("class").alias("a"), F.col("root").alias("root_a"), F.col("sketch").alias("one"))
-    others = placed.select("band", F.col("class").alias("b"), F.col("root").alias("root_b"), "main", F.col("sketch").alias("other"))
-    pairs = (
+    placed = placed.join(largest.where("parts > 1").select("band", F.col("largest.root").alias("main")), "band")
+    placed = materialise(placed.select("band", "main", "root", F.struct(*_MEMBER).alias("member")), "contested")
+    outside = placed.where("root != main").select("band", F.col("member").alias("a"), F.col("root").alias("root_a"))
+    others = placed.select("band", F.col("member").alias("b"), F.col("root").alias("root_b"), "main")
+    left = (
         outside.join(others, "band")
-        .where((F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("main")) | (F.col("a") < F.col("b"))))
-        .where(_near("one", "other"))
-        .select("a", "b")
+        .where((F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("main")) | (F.col("a.class") < F.col("b.class"))))
+        .where(_near("a", "b"))
+        .select(F.col("a.class").alias("a"), F.col("b.class").alias("b"))
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
     # The links found here join whole components, so only their roots are linked again.
     joined = (
-        _confirmed(pairs, documents, classes)
+        _confirmed(materialise(left, "candidates"), sets)
         .join(roots.select(F.col("class").alias("a"), F.col("root").alias("root_a")), "a")
         .join(roots.select(F.col("class").alias("b"), F.col("root").alias("root_b")), "b")
         .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
