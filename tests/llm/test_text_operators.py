@@ -75,6 +75,13 @@ def test_near_duplicates_equal_brute_force(spark):
             for at in random.Random(100 * group + copy).sample(range(300), 1 + 2 * copy):
                 edited[at] = "new"
             texts.append(" ".join(edited))
+    # One large group whose members, each with edits of its own, lie on both sides of the limit.
+    base = word_soup(99, 150)
+    for copy in range(80):
+        edited = list(base)
+        for at in random.Random(5000 + copy).sample(range(150), 1 + copy % 6):
+            edited[at] = f"own{copy % 40}"
+        texts.append(" ".join(edited))
     words = [(text or "").encode().split() for text in texts]
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in words]
     component = list(range(len(texts)))
