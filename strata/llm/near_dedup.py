@@ -7,13 +7,13 @@ samples are folded into a parity bitmap (an odd sketch): the population count
 of two sketches' XOR estimates a high similarity well, which spares most false
 candidates the exact comparison of the full sets that confirms a link.
 
-Candidates are not expanded into all pairs. First each class is compared with
-the hub of each of its bands, the member that shares bands with most others.
-Then, in bands that still hold several components, members outside the largest
-component are compared with the other members of the band, so that no pair of
-classes that share a band and lie in different components is left out. Members
-with too many shingles that no other candidate has cannot be linked at all and
-drop out before.
+Candidates are not expanded into all pairs. Members with too many shingles that
+no other candidate has cannot be linked at all and drop out. Then each class is
+compared with two hubs of each of its bands: the member that shares bands with
+most others, and the one with the smallest part of shingles of its own. Last, in
+bands that still hold several components, members outside the largest component
+are compared with the other members of the band, so that no pair of classes that
+share a band and lie in different components is left out.
 """
 
 from __future__ import annotations
