@@ -34,11 +34,12 @@ BANDS, ROWS = 24, 5
 # The bands use the first of these samples, the odd sketch all of them.
 SAMPLES = 480
 SKETCH_WORDS = 16  # 64-bit words of an odd sketch
-# Similarity in percent from which documents are linked.
-LINKED_PERCENT = 85
-# A candidate goes on to the exact comparison if its estimated similarity is
-# above the linked one less this; four standard deviations of the estimate.
-MARGIN = 0.08
+# Similarity in percent from which documents are linked, unless a caller asks for another.
+LINKED_PERCENT = 80
+# A candidate goes on to the exact comparison if its estimated similarity is above
+# the linked one less so many standard deviations of the share of equal samples.
+# The sketch adds little to that deviation, so this is four of the whole estimate.
+DEVIATIONS = 4.9
 
 _MULTIPLIERS = mix(np.arange(1, SAMPLES + 1)) | np.uint64(1)
 _OFFSETS = mix(np.arange(1001, 1001 + SAMPLES))
@@ -90,6 +91,12 @@ def most_different_bits(similarity: float) -> int:
     return int(np.ceil(bits / 2 * (1 - np.exp(-4 * SAMPLES * (1 - similarity) / bits))))
 
 
+def least_estimate(percent: int) -> float:
+    """Lowest estimated similarity at which sets may still be similar by ``percent``."""
+    similarity = percent / 100
+    return similarity - DEVIATIONS * (similarity * (1 - similarity) / SAMPLES) ** 0.5
+
+
 def _class_key(shingles: np.ndarray) -> bytes:
     """128 bits that identify a set."""
     return np.array([shingles.sum(), mix(shingles).sum()], np.uint64).tobytes()
@@ -131,20 +138,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _linkable(common, one, other):
+def _linkable(common, one, other, percent: int):
     """Sets of sizes ``one`` and ``other`` with ``common`` shingles in common are similar enough."""
-    return 100 * common >= LINKED_PERCENT * (one + other - common)
+    return 100 * common >= percent * (one + other - common)
 
 
-def _near(a: str, b: str):
+def _near(a: str, b: str, percent: int):
     """Two different members have sizes, shared shingles and sketches that allow for a link."""
     one, other = F.col(a), F.col(b)
     sizes = one["sketch"]["n_shingles"], other["sketch"]["n_shingles"]
     different = sum(F.bit_count(one["sketch"]["bits"][i].bitwiseXOR(other["sketch"]["bits"][i])) for i in range(SKETCH_WORDS))
     return (
         (one["class"] != other["class"])
-        & _linkable(F.least(one["common"], other["common"]), *sizes)
-        & (different <= most_different_bits(LINKED_PERCENT / 100 - MARGIN))
+        & _linkable(F.least(one["common"], other["common"]), *sizes, percent)
+        & (different <= most_different_bits(least_estimate(percent)))
     )
 
 
@@ -155,13 +162,13 @@ def _shingles(wanted: DataFrame, documents: DataFrame, classes: DataFrame) -> Da
     return materialise(texts.mapInArrow(_sets, "class binary, shingles array<bigint>"), "shingles")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of classes ``(a, b)`` whose full shingle sets are similar enough."""
     common = F.size(F.array_intersect("shingles", "others"))
     return (
         pairs.join(sets.withColumnRenamed("class", "a"), "a")
         .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("others")), "b")
-        .where(_linkable(common, F.size("shingles"), F.size("others")))
+        .where(_linkable(common, F.size("shingles"), F.size("others"), percent))
         .select("a", "b")
     )
 
@@ -176,7 +183,7 @@ def _found_once(sets: DataFrame) -> DataFrame:
     return owners.groupBy("class").agg(F.count(F.lit(1)).alias("once"))
 
 
-def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
+def link_classes(documents: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Every class with the smallest class reachable over links, itself included: ``(class, root)``."""
     members = classes.select("class", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -194,8 +201,8 @@ def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
     # Members whose own shingles rule out a link with any member of the band's sizes drop out.
     members = members.select("band", "class").join(about, "class")
     smallest = members.groupBy("band").agg(F.min(size).alias("smallest"))
-    partner = F.greatest("smallest", F.ceil(size * LINKED_PERCENT / 100))
-    members = members.join(smallest, "band").where(_linkable(F.col("common"), size, partner)).drop("smallest")
+    partner = F.greatest("smallest", F.ceil(size * percent / 100))
+    members = members.join(smallest, "band").where(_linkable(F.col("common"), size, partner, percent)).drop("smallest")
     members = materialise(members, "linkable")
 
     # Two hubs a band: the member that shares most bands, and the one with the fewest shingles of its own.
@@ -204,9 +211,9 @@ def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
         F.max(F.struct((F.col("common") / size).alias("part"), "shared", "class", "sketch", "common")).alias("typical"),
     )
     hubs = hubs.select("band", F.explode(F.array(*(F.struct(*(F.col(k)[c].alias(c) for c in _MEMBER)) for k in ("known", "typical")))).alias("b"))
-    pairs = members.select("band", F.struct(*_MEMBER).alias("a")).join(hubs, "band").where(_near("a", "b"))
+    pairs = members.select("band", F.struct(*_MEMBER).alias("a")).join(hubs, "band").where(_near("a", "b", percent))
     pairs = materialise(pairs.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct(), "candidates")
-    links = materialise(_confirmed(pairs, sets), "confirmed")
+    links = materialise(_confirmed(pairs, sets, percent), "confirmed")
     roots = classes.select("class").join(connected_components(links), F.col("class") == F.col("node"), "left")
     roots = materialise(roots.select("class", F.coalesce("root", "class").alias("root")), "roots")
 
@@ -221,14 +228,14 @@ def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
     left = (
         outside.join(others, "band")
         .where((F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("main")) | (F.col("a.class") < F.col("b.class"))))
-        .where(_near("a", "b"))
+        .where(_near("a", "b", percent))
         .select(F.col("a.class").alias("a"), F.col("b.class").alias("b"))
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
     # The links found here join whole components, so only their roots are linked again.
     joined = (
-        _confirmed(materialise(left, "candidates"), sets)
+        _confirmed(materialise(left, "candidates"), sets, percent)
         .join(roots.select(F.col("class").alias("a"), F.col("root").alias("root_a")), "a")
         .join(roots.select(F.col("class").alias("b"), F.col("root").alias("root_b")), "b")
         .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
@@ -237,9 +244,10 @@ def link_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
     return roots.join(merged, F.col("root") == F.col("node"), "left").select("class", F.coalesce("merged", "root").alias("root"))
 
 
-def find_near_duplicates(documents: DataFrame) -> DataFrame:
+def find_near_duplicates(documents: DataFrame, percent: int = LINKED_PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
+    Documents are linked if their shingle sets are similar by ``percent`` or more.
     ``component_id`` is the smallest id reachable over links, the document's
     own included, and only that document is kept. Null, empty and blank texts
     have no shingles and are linked with nothing. Equal rows share a component.
@@ -263,7 +271,7 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
         ),
         "classes",
     )
-    placed = materialise(classes.select("class", "example").join(link_classes(documents, classes), "class"), "placed")
+    placed = materialise(classes.select("class", "example").join(link_classes(documents, classes, percent), "class"), "placed")
     smallest = placed.groupBy("root").agg(F.min("example").alias("component"))
     found = features.select("doc_id", "n_shingles", "class").join(
         placed.join(smallest, "root").select("class", "component"), "class", "left"
@@ -274,12 +282,12 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, percent: int = LINKED_PERCENT) -> DataFrame:
     """``documents`` without those that another document of their component stands for."""
-    dropped = find_near_duplicates(documents).where("not kept").select(F.col("doc_id").alias("_dropped"))
+    dropped = find_near_duplicates(documents, percent).where("not kept").select(F.col("doc_id").alias("_dropped"))
     return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shingle count and component of every document."""
-    return find_near_duplicates(read_table(spark, source_dir, "documents"))
+    """Shingle count and component of every document, linked from a similarity of 85 percent."""
+    return find_near_duplicates(read_table(spark, source_dir, "documents"), 85)

@@ -65,7 +65,8 @@ def test_components_of_a_path_and_a_star(spark):
     assert roots == {**{i: 0 for i in range(21)}, **{100 + i: 100 for i in range(30)}}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_brute_force(spark, percent):
     texts = list(ODD)
     for group in range(12):
         base = word_soup(group, 300)
@@ -87,13 +88,21 @@ def test_near_duplicates_equal_brute_force(spark):
     component = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) > 0:
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0:
                 old, new = sorted((component[a], component[b]), reverse=True)
                 component = [new if c == old else c for c in component]
-    found = near_dedup.find_near_duplicates(spark.createDataFrame(list(enumerate(texts)), TEXTS)).collect()
+    found = near_dedup.find_near_duplicates(spark.createDataFrame(list(enumerate(texts)), TEXTS), percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), component[i]) for i in range(len(texts))}
 
 
+def test_copies_similar_by_four_fifths_are_dropped(spark):
+    base = word_soup(7, 204)
+    edited = ["new" if at in (20, 60, 100, 140) else word for at, word in enumerate(base)]  # 180 of 220 shingles in common
+    documents = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(edited))], TEXTS)
+    assert [r.doc_id for r in near_dedup.drop_near_duplicates(documents).collect()] == [1]
+    assert near_dedup.drop_near_duplicates(documents, 85).count() == 2
+
+
 def test_quality_counts_equal_plain_python(spark):
     rows = spark.createDataFrame(list(enumerate([*ODD, "x # y\nx # y\n\n\nx # y", "a a a a b c a a a"])), TEXTS).fillna("")
     for row in quality_rules.with_counts(rows).collect():
