@@ -1,16 +1,16 @@
 """Perplexity of texts under a hierarchical Pitman-Yor language model.
 
-Words are dishes, their occurrences customers. Every one of the most frequent
-words is the context of a restaurant of its own, which seats the words that
-follow it; all these restaurants share one parent, which seats the words after
-any other word, and one customer for each table of its children. Gibbs sweeps
-draw the tables anew, given everyone else's, and the predictive probabilities
-of the later sweeps are averaged. A sweep works on one row per distinct word,
-with only the restaurants' totals shared between the rows.
-
-Scores of frequent words come from a table that is small whatever the input: at
-most ``HEAD_SHARE`` words can each make up that share of a corpus. All other
-words are looked up by a join.
+Words are dishes, their occurrences customers. Every word is the context of a
+restaurant of its own, which seats the words that follow it; all restaurants
+share one parent, which seats one customer for each table of its children.
+Gibbs sweeps draw the tables anew, given everyone else's, and the predictive
+probabilities of the later sweeps are averaged. A sweep works on one row per
+distinct pair of neighbouring words and one per word. A pair seen once always
+has one table, so only the others are drawn.
+
+Scores of frequent pairs come from a table that is small whatever the input: at
+most ``HEAD_SHARE`` pairs can each make up that share of a corpus. All other
+pairs are looked up by a join.
 """
 
 from __future__ import annotations
@@ -19,21 +19,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from strata.llm.storage import materialise, read_table
 from strata.llm.words import Words, mix, text_chunks
 
-CONTEXTS = 15
 SWEEPS, BURN_IN = 3, 1
+KEPT = SWEEPS - BURN_IN
 STRENGTH = 1.0
-# Words with at least this fraction of all tokens (one in HEAD_SHARE) are scored without a join.
+# Pairs with at least this fraction of all tokens (one in HEAD_SHARE) are scored without a join.
 HEAD_SHARE = 1 << 20
 # Tokens whose counts are merged before they leave a task.
 MERGED_TOKENS = 4_000_000
 SMOOTHING = 0.1
 END = np.uint64(mix(np.array([0xE0D], np.uint64))[0])
+_PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def token_stream(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,27 +57,26 @@ def _place(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def _count(documents: DataFrame, contexts: np.ndarray | None = None) -> DataFrame:
-    """Occurrences of each word; with ``contexts``, only after one of them and by its number."""
+def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """One hash per pair of neighbouring words."""
+    return before * _PAIR_FACTOR + tokens
 
-    def merged(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-        if contexts is None:
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["word", "n"])
-        columns = [pa.array(keys["word"].view(np.int64)), pa.array(keys["context"]), pa.array(counts)]
-        return pa.RecordBatch.from_arrays(columns, names=["word", "context", "n"])
+
+def _count(documents: DataFrame) -> DataFrame:
+    """Occurrences ``n`` of each ``word`` after each ``context``."""
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        before, tokens = (np.concatenate(part) for part in zip(*parts, strict=True))
+        _, first, counts = np.unique(_pair_keys(before, tokens), return_index=True, return_counts=True)
+        columns = [pa.array(before[first].view(np.int64)), pa.array(tokens[first].view(np.int64)), pa.array(counts)]
+        return pa.RecordBatch.from_arrays(columns, names=["context", "word", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
             for _, _, words in text_chunks(batch.column("text")):
                 tokens, before, _ = token_stream(words)
-                if contexts is not None:
-                    place = _place(contexts, before)
-                    part = np.empty((place >= 0).sum(), [("word", np.uint64), ("context", np.int32)])
-                    part["word"], part["context"] = tokens[place >= 0], place[place >= 0]
-                    tokens = part
-                parts.append(tokens)
+                parts.append((before, tokens))
                 size += len(tokens)
                 if size > MERGED_TOKENS:
                     yield merged(parts)
@@ -83,9 +84,8 @@ def _count(documents: DataFrame, contexts: np.ndarray | None = None) -> DataFram
         if parts:
             yield merged(parts)
 
-    keys = ["word"] if contexts is None else ["word", "context"]
-    schema = "word bigint, " + ("" if contexts is None else "context int, ") + "n bigint"
-    return documents.select("text").mapInArrow(run, schema).groupBy(*keys).agg(F.sum("n").alias("n"))
+    pairs = documents.select("text").mapInArrow(run, "context bigint, word bigint, n bigint")
+    return pairs.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -115,107 +115,93 @@ def _discount(counts: DataFrame) -> float:
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-_STATE = "word bigint, n bigint, contexts array<int>, customers array<bigint>, tables array<double>, root_tables double, chance double, chances array<double>"
-
-
-def _sweep(totals: dict, vocabulary: int, discounts: tuple[float, float], number: int):
-    """One Gibbs sweep over the seatings of a batch of words."""
-    root_discount, discount = discounts
+def _seated(rows: DataFrame, discount: float, number: int) -> DataFrame:
+    """Add ``tables``, drawn for the ``customers`` of each row with its ``weight`` of a new table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.column("n").to_numpy()
-            context, customers, tables, chances = (
-                np.asarray(batch.column(c).flatten()) for c in ("contexts", "customers", "tables", "chances")
-            )
-            lengths = np.asarray(batch.column("contexts").value_lengths())
-            word = np.repeat(np.arange(len(n)), lengths)
-            random = np.random.default_rng([number, int(batch.column("word")[0].as_py()) & 0xFFFFFFFF])
-            direct = n - np.bincount(word, customers, len(n))
-
-            def root_chance(root_customers, root_tables):
-                new = (STRENGTH + root_discount * totals["root_tables"]) / (vocabulary + 1)
-                return (np.maximum(root_customers - root_discount * root_tables, 0) + new) / (STRENGTH + totals["root_customers"])
-
-            root_tables = np.asarray(batch.column("root_tables"))
-            parent = root_chance(direct + np.bincount(word, tables, len(n)), root_tables)
-            new = STRENGTH + discount * totals["tables"][context]
-            tables = seat(customers, new * parent[word], discount, random)
-            root_customers = direct + np.bincount(word, tables, len(n))
-            new_root = np.full(len(n), (STRENGTH + root_discount * totals["root_tables"]) / (vocabulary + 1))
-            root_tables = seat(root_customers.astype(np.int64), new_root, root_discount, random)
-            chance = np.asarray(batch.column("chance"))
-            if number >= BURN_IN:
-                parent = root_chance(root_customers, root_tables)
-                chance = chance + parent / (SWEEPS - BURN_IN)
-                own = (customers - discount * tables + new * parent[word]) / (STRENGTH + totals["customers"][context])
-                chances = chances + own / (SWEEPS - BURN_IN)
-            offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (context, customers, tables)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("n"), *lists, pa.array(root_tables), pa.array(chance), pa.ListArray.from_arrays(offsets, pa.array(chances))],
-                names=["word", "n", "contexts", "customers", "tables", "root_tables", "chance", "chances"],
-            )
-
-    return run
-
-
-def _totals(state: DataFrame) -> dict:
-    """Customers and tables of each restaurant, and of their parent."""
-    inside = state.select(F.explode(F.arrays_zip("contexts", "customers", "tables")).alias("x"))
-    rows = inside.groupBy("x.contexts").agg(F.sum("x.customers"), F.sum("x.tables")).collect()
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    for context, seated, used in rows:
-        customers[context], tables[context] = seated, used
-    total, root_tables = state.agg(F.sum("n"), F.sum("root_tables")).first()
-    direct = (total or 0) - customers.sum()
-    return {"customers": customers, "tables": tables, "root_customers": direct + tables.sum(), "root_tables": root_tables or 0}
+            customers, weight = (batch.column(c).to_numpy() for c in ("customers", "weight"))
+            random = np.random.default_rng([number, int(batch.column("word").to_numpy().view(np.uint64).sum())])
+            tables = pa.array(seat(customers, weight, discount, random))
+            yield pa.RecordBatch.from_arrays([*batch.columns, tables], names=[*batch.schema.names, "tables"])
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("tables", DoubleType())]))
+
+
+def _by_word(pairs: DataFrame, **sums: Column) -> DataFrame:
+    """Sums over the pairs that each word begins (``<name>_inside``) and ends (``<name>_served``)."""
+    names = [f"{name}_{side}" for name in sums for side in ("inside", "served")]
+    first = [x for value in sums.values() for x in (value, F.lit(0))]
+    second = [x for value in sums.values() for x in (F.lit(0), value)]
+    side = lambda word, values: F.struct(F.col(word).alias("word"), *(v.cast("double").alias(n) for n, v in zip(names, values, strict=True)))
+    sides = pairs.select(F.explode(F.array(side("context", first), side("word", second))).alias("x")).select("x.*")
+    return sides.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _average(back_offs, chances) -> Column:
+    """Mean over the kept sweeps of what a restaurant takes from its parent."""
+    return sum(back_offs(k) * chances(k) for k in range(KEPT)) / KEPT
 
 
 class PitmanYorModel:
-    """A fitted model: one row per word, restaurant totals, and the table of frequent words."""
+    """A fitted model: one row per word, and one per pair of neighbouring words."""
 
     def __init__(self, documents: DataFrame):
         """Learn from the texts of all ``documents``; a null text is an empty one."""
-        counts = materialise(_count(documents), "word-counts")
-        self.tokens, self.vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-        frequent = counts.orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()
-        self.contexts = np.sort(np.array([row["word"] for row in frequent], np.int64).view(np.uint64))
-        following = _count(documents, self.contexts)
-        following = materialise(
-            following.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("context", "n"))).alias("after")), "context-counts"
-        )
-        discounts = _discount(counts), _discount(following.select(F.explode("after").alias("x")).select("x.n"))
-        none = F.array().cast("array<struct<context:int,n:bigint>>")
-        state = counts.join(following, "word", "left").withColumn("after", F.coalesce("after", none))
-        one = F.transform("after", lambda x: F.lit(1.0))
-        state = state.select(
-            "word", "n", F.col("after.context").alias("contexts"), F.col("after.n").alias("customers"), one.alias("tables"),
-            F.lit(1.0).alias("root_tables"), F.lit(0.0).alias("chance"), F.transform("after", lambda x: F.lit(0.0)).alias("chances"),
+        pairs = materialise(_count(documents), "pair-counts")
+        # Every word is followed by another or an end, so each is a context as often as it occurs.
+        words = _by_word(pairs, n=F.col("n"), all=F.lit(1), once=(F.col("n") == 1).cast("int"))
+        words = words.select(
+            "word", F.col("n_served").cast("long").alias("n"), "once_inside", "once_served",
+            F.col("all_inside").alias("inside"), F.col("all_served").cast("long").alias("customers"), F.lit(1.0).alias("tables"),
         )
-        state = materialise(state, "seating")
-        totals = _totals(state)
+        words = materialise(words, "words")
+        self.tokens, self.vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+        root_discount, discount = _discount(words.select(F.col("customers").alias("n"))), _discount(pairs)
+
+        def parent(words: DataFrame) -> tuple[Column, float, float]:
+            """Chance of each word in the parent, that of an unseen one, and the weight of a new table there."""
+            customers, tables = words.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
+            new = (STRENGTH + root_discount * tables) / (self.vocabulary + 1)
+            own = F.greatest(F.col("customers") - root_discount * F.col("tables"), F.lit(0.0))
+            return (own + new) / (STRENGTH + customers), new / (STRENGTH + customers), new
+
+        repeated = pairs.where("n > 1").select("context", "word", F.col("n").alias("customers"), F.lit(0.0).alias("seated"))
+        opening = STRENGTH + discount * F.col("inside")
+        self.unseen = []
+        chance, _, new = parent(words)
         for number in range(SWEEPS):
-            state = materialise(state.mapInArrow(_sweep(totals, self.vocabulary, discounts, number), _STATE), "seating")
-            totals = _totals(state)
-        self.words = state.select("word", "n", "chance", "contexts", "chances")
-        root_discount, discount = discounts
-        # Chance of a word never seen, and weight of the parent in each restaurant.
-        self.unseen = (STRENGTH + root_discount * totals["root_tables"]) / (self.vocabulary + 1) / (STRENGTH + totals["root_customers"])
-        self.back_off = (STRENGTH + discount * totals["tables"]) / (STRENGTH + totals["customers"])
-
-    def frequent_words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes, counts and chances (after any other word, then after each context) of frequent words."""
-        rows = self.words.where(F.col("n") * HEAD_SHARE >= self.tokens).orderBy("word").toArrow()
-        words = rows["word"].to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        chance = rows["chance"].to_numpy()
-        table = np.empty((len(words), CONTEXTS + 1), np.float32)
-        table[:, 0], table[:, 1:] = chance, chance[:, None] * self.back_off
-        lists = rows["contexts"].combine_chunks()
-        row = np.repeat(np.arange(len(words)), np.asarray(lists.value_lengths()))
-        table[row, np.asarray(lists.flatten()) + 1] = np.asarray(rows["chances"].combine_chunks().flatten())
-        return words[order], rows["n"].to_numpy()[order], np.log10(table[order])
+            rows = repeated.join(words.select("word", chance.alias("chance")), "word")
+            rows = rows.join(words.select(F.col("word").alias("context"), opening.alias("opening")), "context")
+            rows = rows.select("context", "word", "customers", "seated", (F.col("opening") * F.col("chance")).alias("weight"))
+            share = 1 / KEPT if number >= BURN_IN else 0.0
+            drawn = materialise(_seated(rows, discount, number).drop("weight"), "seating")
+            repeated = drawn.select("context", "word", "customers", (F.col("seated") + share * F.col("tables")).alias("seated"))
+            words = words.drop("inside", "customers", "tables").join(_by_word(drawn, tables=F.col("tables")), "word", "left")
+            side = lambda name: F.col(f"once_{name}") + F.coalesce(f"tables_{name}", F.lit(0.0))
+            words = words.withColumns({"inside": side("inside"), "customers": side("served").cast("long"), "weight": F.lit(new)})
+            words = materialise(_seated(words.drop("tables_inside", "tables_served"), root_discount, number).drop("weight"), "words")
+            chance, unseen, new = parent(words)
+            if number >= BURN_IN:
+                k = len(self.unseen)
+                words = words.withColumns({f"chance{k}": chance, f"back_off{k}": opening / (STRENGTH + F.col("n"))})
+                self.unseen.append(unseen)
+        of_sweeps = lambda name: [f"{name}{k}" for k in range(KEPT)]
+        self.words = words.select("word", "n", *of_sweeps("chance"))
+        self.contexts = words.select(F.col("word").alias("context"), F.col("n").alias("size"), *of_sweeps("back_off"))
+        once = pairs.where("n = 1").select("context", "word", F.col("n").alias("customers"), F.lit(1.0).alias("seated"))
+        known = repeated.unionByName(once).join(self.words, "word").join(self.contexts, "context")
+        own = F.greatest(F.col("customers") - discount * F.col("seated"), F.lit(0.0)) / (STRENGTH + F.col("size"))
+        inherited = _average(lambda k: F.col(f"back_off{k}"), lambda k: F.col(f"chance{k}"))
+        self.pairs = materialise(known.select("context", "word", "customers", "n", (own + inherited).alias("chance")), "pairs")
+
+    def frequent_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of frequent pairs in order, how often their second word occurs, and their chances."""
+        rows = self.pairs.where(F.col("customers") * HEAD_SHARE >= self.tokens).select("context", "word", "n", "chance").toArrow()
+        context, word, n, chance = (column.to_numpy() for column in rows.columns)
+        keys = _pair_keys(context.view(np.uint64), word.view(np.uint64))
+        order = np.argsort(keys)
+        return keys[order], n[order], chance[order]
 
 
 def score(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
@@ -224,17 +210,16 @@ def score(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     Columns: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``base_score`` and ``score``. Perplexity is ``10 ** (-score / n_tokens)``.
     """
-    words, counts, chances = model.frequent_words()
-    contexts = model.contexts
+    pairs, counts, chances = model.frequent_pairs()
     scale = model.tokens + SMOOTHING * (model.vocabulary + 1)
-    base = np.log10((counts + SMOOTHING) / scale)
+    base, chances = np.log10((counts + SMOOTHING) / scale), np.log10(chances)
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, chunk in text_chunks(batch.column("text")):
                 tokens, before, text = token_stream(chunk)
-                place, context = _place(words, tokens), _place(contexts, before)
+                place = _place(pairs, _pair_keys(before, tokens))
                 known, n = place >= 0, end - first
                 total = lambda values, of=text[known], n=n: pa.array(np.bincount(of, values, n))
                 rare = np.flatnonzero(~known)
@@ -244,28 +229,28 @@ def score(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
                     [
                         rows.column("doc_id"), rows.column("row"),
                         pa.array(np.bincount(text, minlength=n)), pa.array(np.bincount(text[known], minlength=n)),
-                        total(base[place[known]]), total(chances[place[known], context[known] + 1]),
-                        pa.ListArray.from_arrays(offsets, pa.array(tokens[rare].view(np.int64))),
-                        pa.ListArray.from_arrays(offsets, pa.array(context[rare].astype(np.int8))),
+                        total(base[place[known]]), total(chances[place[known]]),
+                        *(pa.ListArray.from_arrays(offsets, pa.array(x[rare].view(np.int64))) for x in (before, tokens)),
                     ],
-                    names=["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare", "after"],
+                    names=["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "context", "word"],
                 )
 
     rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    schema = f"doc_id {id_type}, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>, after array<tinyint>"
+    schema = f"doc_id {id_type}, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, context array<bigint>, word array<bigint>"
     scored = materialise(rows.mapInArrow(run, schema), "scored")
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "after")).alias("x")).select("row", "x.*")
-    found = rare.join(model.words, F.col("rare") == F.col("word"), "left")
-    back_off = F.get(F.array(F.lit(1.0), *map(F.lit, model.back_off.tolist())), F.col("after") + 1)
-    own = F.get("chances", F.array_position("contexts", F.col("after").cast("int")).cast("int") - 1)
-    chance = F.coalesce(own, F.coalesce("chance", F.lit(float(model.unseen))) * back_off)
-    sums = found.groupBy("row").agg(
-        F.count("word").alias("_known"),
+    rare = scored.select("row", F.explode(F.arrays_zip("context", "word")).alias("x")).select("row", "x.*")
+    found = materialise(rare.join(model.pairs.drop("customers"), ["context", "word"], "left"), "found")
+    # Pairs never seen have only what the context's restaurant takes from the parent.
+    new = found.where("chance is null").select("row", "context", "word").join(model.words, "word", "left").join(model.contexts, "context", "left")
+    inherited = _average(lambda k: F.coalesce(f"back_off{k}", F.lit(1.0)), lambda k: F.coalesce(f"chance{k}", F.lit(float(model.unseen[k]))))
+    looked_up = found.where("chance is not null").select("row", "n", "chance").unionByName(new.select("row", "n", inherited.alias("chance")))
+    sums = looked_up.groupBy("row").agg(
+        F.count("n").alias("_known"),
         F.sum(F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / F.lit(float(scale)))).alias("_base"),
-        F.sum(F.log10(chance)).alias("_score"),
+        F.sum(F.log10("chance")).alias("_score"),
     )
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return scored.drop("rare", "after").join(sums, "row", "left").select(
+    return scored.drop("context", "word").join(sums, "row", "left").select(
         "doc_id", "n_tokens", plus("n_known", "_known"), plus("base_score", "_base"), plus("score", "_score")
     )
 
