@@ -5,8 +5,9 @@ entity. Over the whole corpus, a word that stands next to an entity in a large
 share of its occurrences tells almost as much as the entity itself: the
 pointwise mutual information of the two, relative to the information of the
 entity, is the word's disclosure. Entities are generalised to their kind, and
-words that disclose too much are removed. Everything is built-in column
-expressions and joins.
+words that disclose too much are removed wherever they stand, as far from any
+entity they still give it away. Everything is built-in column expressions and
+joins.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+LETTERS = r"^\p{P}*(\p{L}{3,})\p{P}*$"
 # Characters on each side of an entity whose words are its context.
 CONTEXT_CHARS = 60
 # A word is removed from this disclosure on, if it stood next to the entity so many times.
@@ -60,7 +63,7 @@ def entity_spans(text: Column) -> Column:
 
 def _term(word: Column) -> Column:
     """A word without case and outer punctuation; null if it isn't a word of three letters or more."""
-    return F.nullif(F.lower(F.regexp_extract(word, r"^\p{P}*(\p{L}{3,})\p{P}*$", 1)), F.lit(""))
+    return F.nullif(F.lower(F.regexp_extract(word, LETTERS, 1)), F.lit(""))
 
 
 def _context_words(entities: DataFrame) -> DataFrame:
@@ -80,10 +83,15 @@ def _context_words(entities: DataFrame) -> DataFrame:
     return words.where("term is not null").distinct()
 
 
-def disclosing_terms(documents: DataFrame, contexts: DataFrame) -> DataFrame:
+def term_spellings(documents: DataFrame) -> DataFrame:
+    """Every ``word`` of the texts that is a term, as it is written, with its ``term`` and occurrences ``n``."""
+    words = documents.select(F.explode(F.split("text", f"{SPACE}+")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return materialise(words.withColumn("term", _term(F.col("word"))).where("term is not null"), "terms")
+
+
+def disclosing_terms(spellings: DataFrame, contexts: DataFrame) -> DataFrame:
     """Pairs ``(entity, term)`` of which the term discloses too much of the entity."""
-    words = documents.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    words = materialise(words.withColumn("term", _term(F.col("word"))).where("term is not null").groupBy("term").agg(F.sum("n").alias("n")), "terms")
+    words = spellings.groupBy("term").agg(F.sum("n").alias("n"))
     total = F.lit(float(words.agg(F.sum("n")).first()[0] or 1))
     together = contexts.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
     around = together.groupBy("entity").agg(F.sum("together").alias("around"))
@@ -93,6 +101,15 @@ def disclosing_terms(documents: DataFrame, contexts: DataFrame) -> DataFrame:
     return often.join(around, "entity").join(words, "term").where(shared >= MOST_DISCLOSURE * information).select("entity", "term")
 
 
+def _wanted_words(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """A ``pattern`` for each ``row`` that has some of the ``words``, matching all their occurrences in it."""
+    letters = words.select("word", F.regexp_extract("word", LETTERS, 1).alias("letters"))
+    held = texts.select("row", F.explode(F.array_distinct(F.split("text", f"{SPACE}+"))).alias("word")).join(letters, "word")
+    any_of = F.array_join(F.sort_array(F.collect_set("letters")), "|")
+    pattern = F.concat(F.lit(rf"(?<!{WORD[:-1]})\p{{P}}*+(?:"), any_of, F.lit(rf")\p{{P}}*+(?!{WORD[:-1]})"))
+    return held.groupBy("row").agg(pattern.alias("pattern"))
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``row`` and ``spans`` (kind, start, end), by kind and then start.
 
@@ -100,16 +117,18 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     found = documents.withColumn("spans", entity_spans(F.col("text")))
-    with_text = F.when(F.size("spans") > 0, F.col("text"))
-    found = materialise(found.select("doc_id", "row", "spans", with_text.alias("text")), "entities")
-    entities = found.where("text is not null").select("row", "text", F.explode("spans").alias("span"))
+    found = materialise(found.select("doc_id", "row", "spans", "text"), "entities")
+    entities = found.where(F.size("spans") > 0).select("row", "text", F.explode("spans").alias("span"))
     entities = entities.select("row", "text", F.xxhash64("span.kind", "span.value").alias("entity"), "span.start", "span.end")
     contexts = materialise(_context_words(entities), "contexts")
-    terms = contexts.join(disclosing_terms(documents, contexts), ["entity", "term"]).select("row", "start", "end").distinct()
-    terms = terms.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms"))
-    entity = F.transform("spans", lambda span: F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end")))
-    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    return found.join(terms, "row", "left").select("doc_id", "row", F.concat(entity, F.coalesce("terms", none)).alias("spans"))
+    spellings = term_spellings(found)
+    disclosing = materialise(disclosing_terms(spellings, contexts).select("term").distinct(), "disclosing")
+    wanted = _wanted_words(found, spellings.join(disclosing, "term", "left_semi"))
+    place = lambda span, kind: F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+    apart = lambda term: ~F.exists("spans", lambda span: (span["start"] < term["end"]) & (term["start"] < span["end"]))
+    terms = F.transform(F.filter(find_spans(F.col("text"), F.col("pattern")), apart), lambda span: place(span, F.lit("term")))
+    entity = F.transform("spans", lambda span: place(span, span["kind"]))
+    return found.join(wanted, "row", "left").select("doc_id", "row", F.concat(entity, terms).alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
-def find_spans(text: Column, pattern: str) -> Column:
+def find_spans(text: Column, pattern: str | Column) -> Column:
     """All matches of a pattern: start and end in characters, end exclusive, and the matched text.
 
     Matches are leftmost and don't overlap. What lies between them is taken
     from a split by the same pattern, and the lengths add up to the positions.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    matches = F.regexp_extract_all(text, pattern, F.lit(0))
     parts = F.filter(
         F.zip_with(F.split(text, pattern, -1), matches, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))),
         lambda part: part["value"].isNotNull(),
@@ -33,4 +34,4 @@ def find_spans(text: Column, pattern: str) -> Column:
         ),
         lambda acc: acc["spans"],
     )
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPAN))
+    return F.when(F.rlike(text, pattern), spans).otherwise(F.array().cast(_SPAN))
