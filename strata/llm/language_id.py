@@ -14,15 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.storage import read_table
 from strata.llm.words import IS_WORD, LOWER, Words, text_chunks
 
 UNKNOWN = "und"
-# Most labelled documents, and characters of one, that the model is fitted on.
-SAMPLE_ROWS = 1600
+# Most labelled documents of each language, and first characters of one, that the
+# model is fitted on. The sample grows with the languages, not with the corpus.
+SAMPLE_PER_LANGUAGE = 400
 SAMPLE_CHARS = 20_000
 SLOTS = 1 << 16
 # Training sequences switch language after so many words at most, and have so many words.
@@ -179,11 +180,17 @@ class LanguageModel:
         return np.where(total > 0, shares.argmax(axis=1), -1), np.clip(shares.max(axis=1) / np.maximum(total, 1), 0, 1)
 
 
-def train(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit on at most ``sample_rows`` documents with a ``lang``, chosen by a hash of their id."""
-    usable = documents.where(F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
-    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_rows)
-    rows = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id", "text")).toArrow()
+def train(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+    """Fit on at most ``per_language`` documents of each ``lang``, chosen by a hash of their id."""
+    usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    # Four times as many as wanted are drawn first, so that no language is sorted as a whole.
+    drawn = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1 << 40)) / (1 << 40) * F.col("size") < 4 * per_language
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
+    chosen = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(drawn)
+    chosen = chosen.withColumn("place", place).where(F.col("place") <= per_language).select("doc_id", "lang")
+    texts = usable.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang")
+    rows = texts.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").orderBy(F.xxhash64("doc_id", "text")).toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
     labels = np.array([languages.index(lang) for lang in rows["lang"].to_pylist()], np.int64)
     if not len(labels):
