@@ -86,7 +86,8 @@ def train(findings: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> RandomFores
     sample = materialise(rows[0].unionByName(rows[1]).select(*FEATURES, F.col("label").cast("double").alias("label")), "findings")
     if sample.select("label").distinct().count() < 2:
         return None
-    return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(_vectors(sample))
+    # The copy leaves out the training summary, which holds the session and can't be sent to executors.
+    return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7).fit(_vectors(sample)).copy()
 
 
 def classify(findings: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
