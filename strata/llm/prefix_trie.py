@@ -121,7 +121,7 @@ class _Shard:
         self.number, self.emit = number, emit
         self.before = splitters[number - 1][0] if number else None
         self.after = splitters[number][0] if number < len(splitters) else None
-        self.path = b""
+        self.path: bytes | None = None
         self.open = [_Node(0)]
         self.skeleton_depth = self.goes_on_depth = -1
 
@@ -132,9 +132,9 @@ class _Shard:
         self.skeleton_depth = max(self.goes_on_depth, along)
 
     def add(self, path: bytes, conv_id: int, lengths: list[int]) -> None:
-        shared = _shared(self.path, path)
-        self.close_below(shared)
-        if path != self.path or self.open[0].smallest is None:
+        if path != self.path:
+            if self.path is not None:
+                self.close_below(_shared(self.path, path))
             self.path = path
             self._look_at_splitters()
         for depth in range(len(self.open), len(lengths) + 1):
@@ -142,7 +142,6 @@ class _Shard:
         node = self.open[-1]
         node.n_convs += 1
         node.ids.append(conv_id)
-        self.open[0].smallest = conv_id if self.open[0].smallest is None else min(self.open[0].smallest, conv_id)
         node.smallest = conv_id if node.smallest is None else min(node.smallest, conv_id)
         if len(node.ids) == PIECE_IDS:
             self._pass_on_ids(node, len(self.open) - 1)
