@@ -188,12 +188,9 @@ def merge_current_sales(store: TableStore, sales: DataFrame) -> None:
 
 
 def sales_latest_version(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Fold the whole feed into an emptied silver current-sales table and read it back."""
+    """Replace the silver current-sales table by the latest versions in the whole feed and read it back."""
     store = store_for(spark, store)
-    sales = sales_feed(spark, source_dir)
-    store.write(sales.limit(0), SILVER, CURRENT_SALES)
-    merge_current_sales(store, sales)
-    return store.read(SILVER, CURRENT_SALES)
+    return store.write_and_read(current_sales(sales_feed(spark, source_dir)), SILVER, CURRENT_SALES)
 
 
 def _current(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:

@@ -117,6 +117,18 @@ def _file_version(spark: SparkSession, path: str, declared: StructType) -> tuple
     )
 
 
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """Modification time and length of a single file, which tell a replaced file from the old one.
+
+    Empty for a folder or a missing path: a folder gains files, and they are told apart by name.
+    """
+    hpath, fs = _file_system(spark, path)
+    if not _is_single_file(spark, path):
+        return ""
+    status = fs.getFileStatus(hpath)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def _has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a file, or a folder holding at least one Parquet file."""
     hpath, fs = _file_system(spark, path)

@@ -25,9 +25,9 @@ from strata.operators.batches import committed_steps, step_folder
 from strata.operators.merge import latest_changes, merge_into
 from strata.operators.tables import SILVER, TableStore
 from strata.plans.common import client_master, store_for
-from strata.session import checkpoint_root, run_id, source_id
 from strata.sources import feed_path, read_stream_declared
 from strata.sources.schemas import CLIENT_UPDATES
+from strata.streaming.folders import run_available, stream_folders
 
 KEY = "client_id"
 CLIENT_COLUMNS = ["client_id", "name", "email", "city"]
@@ -94,16 +94,7 @@ def upsert_stream(
         )
 
     stream = read_stream_declared(spark, source, CLIENT_UPDATES, max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise error
+    run_available(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def client_updates_stream_upsert(
@@ -114,9 +105,7 @@ def client_updates_stream_upsert(
     A later run on the same folder goes on where the last one stopped; ``restart=True`` starts over.
     """
     store = store_for(spark, store)
-    rid = run_id() if restart else source_id(store.table_root(SILVER, STREAM_TARGET), source_dir)
-    checkpoint = f"{checkpoint_root(spark)}/strata/{SILVER}.{STREAM_TARGET}-{rid}"
-    ledger = f"{store.table_root(SILVER, STREAM_TARGET)}/_ledger-{rid}"
+    checkpoint, ledger = stream_folders(spark, store, SILVER, STREAM_TARGET, source_dir, "client_updates", restart)
     upsert_stream(
         spark,
         feed_path(source_dir, "client_updates"),

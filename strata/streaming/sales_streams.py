@@ -26,9 +26,9 @@ from strata.operators.batches import committed_steps, step_folder
 from strata.operators.tables import BRONZE, SILVER, TableStore
 from strata.operators.versions import first_per_key
 from strata.plans.common import store_for
-from strata.session import checkpoint_root, run_id, source_id
 from strata.sources import feed_path, read_stream_declared
 from strata.sources.schemas import SALE_RECORDS
+from strata.streaming.folders import run_available, stream_folders
 
 STREAM_BRONZE = "sale_records_stream"
 STREAM_DEDUP = "sales_first_delivery"
@@ -46,21 +46,6 @@ FROM sale_records GROUP BY ALL
 """
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise error
-
-
-def _locations(spark: SparkSession, store: TableStore, layer: str, table: str, source: str, restart: bool) -> tuple[str, str]:
-    """Checkpoint and data folder, the same for every run on a source unless it is to start over."""
-    rid = run_id() if restart else source_id(store.table_root(layer, table), source)
-    checkpoint = f"{checkpoint_root(spark)}/strata/{layer}.{table}-{rid}"
-    data = f"{store.table_root(layer, table)}/stream-{rid}"
-    return checkpoint, data
-
-
 def append_stream(
     spark: SparkSession, source: str, data_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
@@ -72,13 +57,7 @@ def append_stream(
     micro-batch ids it has committed, so a new checkpoint needs a new folder.
     """
     stream = read_stream_declared(spark, source, SALE_RECORDS, max_files_per_trigger)
-    query = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(data_path)
-    )
-    _run(query)
+    run_available(stream.writeStream.format("parquet"), checkpoint, data_path)
 
 
 def dedup_stream(
@@ -99,13 +78,7 @@ def dedup_stream(
         first_per_key(batch, [key], [order]).write.mode("overwrite").parquet(f"{data_path}/epoch={epoch_id}")
 
     stream = read_stream_declared(spark, source, SALE_RECORDS, max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    run_available(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def first_deliveries(spark: SparkSession, data_path: str, key: str = "sale_id", order: str = "ingested_at") -> DataFrame:
@@ -139,14 +112,7 @@ def hourly_city_stream(
     def publish(batch: DataFrame, epoch_id: int) -> None:
         store.write(batch, layer, table, path=step_folder(ledger, epoch_id, "epoch", epoch_id))
 
-    query = (
-        shaped.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    run_available(shaped.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 # -- (spark, source_dir) entry points -----------------------------------------------
@@ -157,7 +123,7 @@ def sales_stream_bronze_append(
 ) -> DataFrame:
     """Stream the sales feed into a bronze table and read it back."""
     store = store_for(spark, store)
-    checkpoint, data = _locations(spark, store, BRONZE, STREAM_BRONZE, source_dir, restart)
+    checkpoint, data = stream_folders(spark, store, BRONZE, STREAM_BRONZE, source_dir, "sale_records", restart)
     append_stream(spark, feed_path(source_dir, "sale_records"), data, checkpoint)
     store.point(BRONZE, STREAM_BRONZE, data)
     return store.read(BRONZE, STREAM_BRONZE)
@@ -168,7 +134,7 @@ def sales_stream_dedup(
 ) -> DataFrame:
     """Stream the sales feed into a table holding the first delivery of each sale."""
     store = store_for(spark, store)
-    checkpoint, data = _locations(spark, store, SILVER, STREAM_DEDUP, source_dir, restart)
+    checkpoint, data = stream_folders(spark, store, SILVER, STREAM_DEDUP, source_dir, "sale_records", restart)
     dedup_stream(spark, feed_path(source_dir, "sale_records"), data, checkpoint)
     return store.write_and_read(first_deliveries(spark, data), SILVER, STREAM_DEDUP)
 
@@ -178,7 +144,7 @@ def sales_stream_hourly_city(
 ) -> DataFrame:
     """Stream the sales feed into hourly totals per recorded city and read them back."""
     store = store_for(spark, store)
-    checkpoint, ledger = _locations(spark, store, SILVER, STREAM_HOURLY, source_dir, restart)
+    checkpoint, ledger = stream_folders(spark, store, SILVER, STREAM_HOURLY, source_dir, "sale_records", restart)
     hourly_city_stream(spark, feed_path(source_dir, "sale_records"), store, SILVER, STREAM_HOURLY, checkpoint, ledger)
     store.point(SILVER, STREAM_HOURLY, committed_steps(spark, ledger)[-1].location)
     return store.read(SILVER, STREAM_HOURLY)
