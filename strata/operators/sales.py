@@ -10,7 +10,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import utc_date, whole_seconds_between
@@ -165,3 +165,36 @@ def refunds_by_month(sales: DataFrame) -> DataFrame:
     )
     share = F.when(F.col("sales_amount") > 0, -F.coalesce(F.col("refund_amount"), F.lit(0)) / F.col("sales_amount"))
     return per_month.withColumn("refund_share", share.cast("double"))
+
+
+def country_flows(sales: DataFrame, franchises: DataFrame) -> DataFrame:
+    """Sales, distinct customers and total per customer country and franchise country.
+
+    ``sales`` has the customer's country as ``customer_country``. The sales are
+    summed per customer and franchise before the franchise's country is looked up.
+    """
+    per_pair = sales.groupBy("customer_country", "franchiseID", "customerID").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.sum("amount").alias("total_amount")
+    )
+    return with_franchise(per_pair, franchises).groupBy("customer_country", "franchise_country").agg(
+        F.sum("n_sales").alias("n_sales"),
+        F.count_distinct("customerID").alias("n_customers"),
+        F.sum("total_amount").alias("total_amount"),
+    )
+
+
+def retention_cohorts(sales: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought again in each later month.
+
+    ``sales`` has non-NULL ``customerID``s. A customer's sales are reduced to the
+    months that have any, so a busy customer costs no more than others.
+    """
+    month = F.trunc(utc_date("sold_at"), "month")
+    months = sales.groupBy("customerID").agg(F.collect_set(month).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = active.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("n_customers"))
+    # Every customer of a cohort bought in its first month.
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    counted = counts.withColumn("cohort_customers", everyone)
+    return counted.withColumn("retention", F.col("n_customers") / F.col("cohort_customers"))

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from strata.operators.quality import column_profile
 from strata.operators.versions import latest_non_null_key
-from strata.plans.common import customer_feed
+from strata.operators.tables import QUARANTINE, SILVER, TableStore
+from strata.plans.common import customer_feed, geo_lookup, store_for
+
+STANDARDIZED = "clients_standardized"
+WITHOUT_COUNTRY = "customers_without_country"
 
 CUSTOMER_LATEST_SQL = """
 SELECT * FROM customer_feed WHERE customerID IS NOT NULL
@@ -50,6 +54,23 @@ FROM per_customer p JOIN earliest e ON p.customerID = e.customerID JOIN latest l
 WHERE p.n_countries >= 2
 """
 
+_LOOKUP_COUNTRIES_SQL = """
+SELECT lower(trim(country, ' ')) AS matched, min(country) AS country,
+       CASE WHEN count(DISTINCT continent) = 1 THEN min(continent) END AS continent
+FROM geo_lookup WHERE country IS NOT NULL GROUP BY matched
+"""
+
+CLIENTS_STANDARDIZED_SQL = f"""
+SELECT c.customerID AS id_client, c.first_name, c.last_name, g.country,
+       coalesce(g.continent, c.continent) AS continent
+FROM ({CUSTOMER_LATEST_SQL}) c JOIN ({_LOOKUP_COUNTRIES_SQL}) g ON lower(trim(c.country, ' ')) = g.matched
+"""
+
+CUSTOMERS_WITHOUT_COUNTRY_SQL = f"""
+SELECT * FROM ({CUSTOMER_LATEST_SQL}) c
+WHERE country IS NULL OR lower(trim(country, ' ')) NOT IN (SELECT matched FROM ({_LOOKUP_COUNTRIES_SQL}) g)
+"""
+
 
 def customer_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest version (greatest ``updated_at``) of each customer; NULL ids are dropped."""
@@ -79,3 +100,44 @@ def customer_country_moves(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max(F.struct("updated_at", "country")).getField("country").alias("latest_country"),
     )
     return per_customer.where(F.size("countries") >= 2)
+
+
+def standardize_clients(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split the current customers into clean clients and a quarantine of those without a known country.
+
+    Countries are compared with the lookup's after trimming spaces and
+    lower-casing. A clean client carries the lookup's spelling (the smallest
+    of several) and its continent, or the recorded continent where the lookup
+    names none or several. Quarantined customers stay as they are. Both
+    tables are written by one job; returns them, read back.
+    """
+    store = store_for(spark, store)
+    plain = lambda country: F.lower(F.trim(country))
+    continent = F.when(F.count_distinct("continent") == 1, F.min("continent"))
+    known = geo_lookup(spark, source_dir).where("country IS NOT NULL").groupBy(plain("country").alias("_matched")).agg(
+        F.min("country").alias("_country"), continent.alias("_continent")
+    )
+    customers = customer_latest_version(spark, source_dir)
+    matched = customers.join(known, plain("country") == F.col("_matched"), "left")
+    labelled = matched.withColumns(
+        {
+            "id_client": F.col("customerID"),
+            "country": F.coalesce("_country", "country"),
+            "continent": F.coalesce("_continent", "continent"),
+            "quarantined": F.col("_matched").isNull(),
+        }
+    ).drop("_matched", "_country", "_continent")
+    store.write_split(
+        labelled,
+        "quarantined",
+        {
+            False: (SILVER, STANDARDIZED, ["id_client", "first_name", "last_name", "country", "continent"]),
+            True: (QUARANTINE, WITHOUT_COUNTRY, customers.columns),
+        },
+    )
+    return store.read(SILVER, STANDARDIZED), store.read(QUARANTINE, WITHOUT_COUNTRY)
+
+
+def clients_standardized(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Current customers with country and continent as the lookup writes them."""
+    return standardize_clients(spark, source_dir, store)[0]

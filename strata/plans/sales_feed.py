@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import sales as ops
+from strata.operators.as_of import with_value_as_of
 from strata.operators.quality import with_missing_reason
 from strata.operators.tables import BRONZE, QUARANTINE, SILVER, TableStore
 from strata.operators.versions import exact_dedup, latest_per_key
-from strata.plans.common import franchise_feed, sales_feed, store_for
+from strata.plans.common import customer_feed, franchise_feed, sales_feed, store_for
 
 # Columns a sale row must have to be usable, in the order reasons list them.
 REQUIRED_SALE_COLUMNS = ["sale_id", "franchiseID", "city", "continent", "amount", "sold_at"]
@@ -120,6 +121,34 @@ FROM (SELECT franchiseID, CAST(date_trunc('month', CAST(timezone('UTC', sold_at)
       FROM ({SALES_LATEST_SQL}) s GROUP BY ALL) m
 """
 
+# The record valid at the time of sale, found by ranking every version for every sale.
+SALES_COUNTRY_FLOWS_SQL = f"""
+WITH versions AS (SELECT DISTINCT customerID, updated_at, country FROM customer_feed WHERE customerID IS NOT NULL),
+     placed AS (
+  SELECT s.sale_id, s.customerID, s.franchiseID, s.amount, v.country AS customer_country
+  FROM ({SALES_LATEST_SQL}) s LEFT JOIN versions v ON s.customerID = v.customerID
+  WHERE s.customerID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY s.sale_id ORDER BY v.updated_at <= s.sold_at DESC,
+            CASE WHEN v.updated_at <= s.sold_at THEN v.updated_at END DESC, v.updated_at ASC) = 1)
+SELECT p.customer_country, f.country AS franchise_country, count(*) AS n_sales,
+       count(DISTINCT p.customerID) AS n_customers, sum(p.amount) AS total_amount
+FROM placed p LEFT JOIN (SELECT DISTINCT franchiseID, country FROM franchise_feed) f ON p.franchiseID = f.franchiseID
+GROUP BY ALL
+"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH bought AS (
+  SELECT DISTINCT customerID, CAST(date_trunc('month', timezone('UTC', sold_at)) AS DATE) AS month
+  FROM ({SALES_LATEST_SQL}) s WHERE customerID IS NOT NULL),
+     cohorts AS (SELECT customerID, min(month) AS cohort_month FROM bought GROUP BY customerID),
+     sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM cohorts GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, b.month) AS INTEGER) AS months_since,
+       count(*) AS n_customers, any_value(z.cohort_customers) AS cohort_customers,
+       count(*) / any_value(z.cohort_customers) AS retention
+FROM bought b JOIN cohorts c ON b.customerID = c.customerID JOIN sizes z ON c.cohort_month = z.cohort_month
+GROUP BY c.cohort_month, months_since
+"""
+
 
 # -- jobs -----------------------------------------------------------------------
 
@@ -268,3 +297,21 @@ def silver_sales_frame(sales: DataFrame) -> DataFrame:
 def sales_refunds_by_franchise(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refunds per franchise and UTC month over current sales, with the share of sales value refunded."""
     return ops.refunds_by_month(_current(spark, source_dir, "franchiseID", "amount", "sold_at"))
+
+
+def _sales_of_known_customers(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    return _current(spark, source_dir, "customerID", "sold_at", *columns).where("customerID IS NOT NULL")
+
+
+def sales_country_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current sales by the customer's country at the time of sale and the franchise's country."""
+    sales = _sales_of_known_customers(spark, source_dir, "franchiseID", "amount")
+    placed = with_value_as_of(
+        sales, "sold_at", customer_feed(spark, source_dir), "updated_at", "customerID", "country", "customer_country"
+    )
+    return ops.country_flows(placed, franchise_feed(spark, source_dir))
+
+
+def customer_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of first purchase, the share of customers who bought again in each later month."""
+    return ops.retention_cohorts(_sales_of_known_customers(spark, source_dir))
