@@ -26,6 +26,7 @@ instead, so that each side is read and shuffled once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -201,17 +202,26 @@ def metrics_frame(spark: SparkSession, result: MergeResult) -> DataFrame:
     )
 
 
-def write_plan(store: TableStore, layer: str, table: str, plan: DataFrame, path: str | None = None) -> MergeResult:
-    """Write a labelled merge plan as the table's new version, counting outcomes on the way."""
-    obs = Observation(f"merge_{table}")
+def count_outcomes(plan: DataFrame, name: str) -> tuple[DataFrame, Callable[[str], MergeResult]]:
+    """The plan with its outcomes counted while it is written, and what gives the result afterwards."""
+    obs = Observation(f"merge_{name}_{uuid.uuid4().hex[:8]}")
     observed = plan.observe(
         obs,
         F.count_if(F.col(OUTCOME).isin(UPDATED, UNCHANGED)).alias("updated"),
         F.count_if(F.col(OUTCOME) == INSERTED).alias("inserted"),
     )
-    path = store.write(observed.drop(OUTCOME), layer, table, path=path)
-    got = obs.get
-    return MergeResult(path=path, num_updated_rows=int(got["updated"] or 0), num_inserted_rows=int(got["inserted"] or 0))
+
+    def result(path: str) -> MergeResult:
+        got = obs.get
+        return MergeResult(path=path, num_updated_rows=int(got["updated"] or 0), num_inserted_rows=int(got["inserted"] or 0))
+
+    return observed, result
+
+
+def write_plan(store: TableStore, layer: str, table: str, plan: DataFrame, path: str | None = None) -> MergeResult:
+    """Write a labelled merge plan as the table's new version, counting outcomes on the way."""
+    observed, result = count_outcomes(plan, table)
+    return result(store.write(observed.drop(OUTCOME), layer, table, path=path))
 
 
 def merge_into(

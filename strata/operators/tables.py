@@ -10,11 +10,13 @@ can be recomputed from itself, and a failed write leaves the old table whole.
 
 Older version folders are kept: a DataFrame resolved before the repoint keeps
 reading them. Tables are external and unpartitioned; one writer per table is
-assumed.
+assumed. A catalog that is only held in memory forgets the tables with its
+session; the next session finds them by their newest finished version folder.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -23,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.errors import SchemaMismatchError
 from strata.session import warehouse_root
 
+_VERSION_FOLDER = re.compile(r"v\d{13}-[0-9a-f]{8}")
+
 BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
@@ -77,11 +81,28 @@ class TableStore:
             )
 
     # -- reading ----------------------------------------------------------
-    def exists(self, layer: str, table: str) -> bool:
+    def _in_catalog(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.schema(layer)}.{table}")
 
+    def exists(self, layer: str, table: str) -> bool:
+        """Whether there is such a table, in the catalog or left by an earlier session."""
+        return self._in_catalog(layer, table) or self._find_again(layer, table)
+
+    def _find_again(self, layer: str, table: str) -> bool:
+        """Enter a table in the catalog that an earlier session wrote, if its root holds a finished version."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        root = path(self.table_root(layer, table))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+        for name in sorted(filter(_VERSION_FOLDER.fullmatch, names), reverse=True):
+            if fs.exists(path(f"{root.toString()}/{name}/_SUCCESS")):
+                self.point(layer, table, f"{self.table_root(layer, table)}/{name}")
+                return True
+        return False
+
     def read(self, layer: str, table: str) -> DataFrame:
         """Scan the table's current version lazily."""
+        self.exists(layer, table)
         return self.spark.table(self.name(layer, table))
 
     def location(self, layer: str, table: str) -> str | None:
@@ -138,7 +159,7 @@ class TableStore:
         name = self.name(layer, table)
         if recreate:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        if self.exists(layer, table):
+        if self._in_catalog(layer, table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(path)}")
             self.spark.catalog.refreshTable(f"{self.schema(layer)}.{table}")
         else:
@@ -168,7 +189,8 @@ class TableStore:
                     )
             ddl[value] = ", ".join(f"{sql_ident(c)} {t}" for c, t in wanted)
         first_layer, first_table, _ = next(iter(sides.values()))
-        path = self.new_version_path(first_layer, first_table)
+        # Not a version folder of either table alone.
+        path = f"{self.new_version_path(first_layer, first_table)}-by-{flag}"
         df.write.mode("errorifexists").partitionBy(flag).parquet(path)
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()

@@ -3,7 +3,8 @@
 The client table (``silver.client_master``) is seeded from the client master
 feed; change rows carry full new values of a client row, a delivery number
 (``batch_id``) and a change time. Every merge starts from the seed, as each
-scenario is meant to start clean.
+scenario is meant to start clean. The table is kept in key buckets, and
+``silver.client_master_log`` keeps the row counts of every merge.
 
 Change ordering, used wherever changes to one client are reduced to the
 latest: greatest ``batch_id``, then ``changed_at``, then ``city``, ``email`` and
@@ -19,6 +20,7 @@ from strata.errors import MergeCardinalityError
 from strata.operators import merge as ops
 from strata.operators.batches import apply_batches_in_order, ordered_batch_metrics
 from strata.operators.history import change_history
+from strata.operators.keyed_table import LOG_COLUMNS, KeyedTable
 from strata.operators.quality import key_problems
 from strata.operators.ordering import with_positions
 from strata.operators.tables import QUARANTINE, SILVER, TableStore
@@ -31,6 +33,7 @@ CHANGE_ORDER = ["batch_id", "changed_at"]
 CHANGE_TIE_BREAK = ["city", "email", "name"]
 
 TARGET = "client_master"
+SCENARIO_TARGET = "client_master_scenario"
 BATCHED_TARGET = "client_master_by_batch"
 CLEAN_UPDATES = "client_updates_clean"
 QUARANTINED_UPDATES = "client_updates"
@@ -105,6 +108,17 @@ UNION ALL SELECT * FROM latest
 UNION ALL SELECT client_id, name, email, city FROM client_updates WHERE client_id IS NULL
 """
 
+# The log where batch 1 may be upserted; otherwise it ends with version 2.
+MERGE_TABLE_HISTORY_SQL = f"""
+WITH seed AS (SELECT count(*) AS n FROM client_master),
+     inserts AS (SELECT * FROM ({MERGE_INSERT_ONLY_METRICS_SQL}) i), upserts AS (SELECT * FROM ({MERGE_UPSERT_METRICS_SQL}) u)
+SELECT CAST(0 AS BIGINT) AS version, 'overwrite' AS operation, n AS n_rows, NULL AS num_affected_rows,
+       NULL AS num_updated_rows, NULL AS num_deleted_rows, NULL AS num_inserted_rows FROM seed
+UNION ALL SELECT 1, 'insert_only', n + num_inserted_rows, inserts.* FROM seed, inserts
+UNION ALL SELECT 2, 'overwrite', n, NULL, NULL, NULL, NULL FROM seed
+UNION ALL SELECT 3, 'upsert', n + num_inserted_rows, upserts.* FROM seed, upserts
+"""
+
 MERGE_BATCH_METRICS_SQL = """
 WITH keyed AS (SELECT DISTINCT batch_id, client_id FROM client_updates WHERE client_id IS NOT NULL),
      firsts AS (SELECT client_id, min(batch_id) AS first_batch FROM keyed GROUP BY client_id),
@@ -155,9 +169,11 @@ WHERE client_id IS NULL OR n >= 2
 
 # -- helpers --------------------------------------------------------------------
 
-def seed_target(spark: SparkSession, source_dir: str, store: TableStore, table: str = TARGET) -> DataFrame:
+def seed_target(spark: SparkSession, source_dir: str, store: TableStore) -> KeyedTable:
     """Overwrite the client table with the client master rows (a reset)."""
-    return store.write_and_read(client_master(spark, source_dir), SILVER, table)
+    table = KeyedTable(store, SILVER, TARGET, [KEY])
+    table.overwrite(client_master(spark, source_dir))
+    return table
 
 
 def batch_changes(spark: SparkSession, source_dir: str, batch_id: int) -> DataFrame:
@@ -175,9 +191,8 @@ FROM ({MERGE_LATEST_CHANGE_SQL}) merged
 
 def insert_only_merge(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> ops.MergeResult:
     """Seed the client table, then insert every change row whose client is unknown."""
-    store = store_for(spark, store)
-    seed_target(spark, source_dir, store)
-    return ops.merge_into(store, SILVER, TARGET, client_updates(spark, source_dir), [KEY], update_matched=False)
+    table = seed_target(spark, source_dir, store_for(spark, store))
+    return table.merge(client_updates(spark, source_dir), update_matched=False)
 
 
 def merge_insert_only(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -198,9 +213,8 @@ def upsert_batch(spark: SparkSession, source_dir: str, batch_id: int = 1, store:
     Fails before writing, leaving the seeded table, when several change rows
     of the batch match one client.
     """
-    store = store_for(spark, store)
-    seed_target(spark, source_dir, store)
-    return ops.merge_into(store, SILVER, TARGET, batch_changes(spark, source_dir, batch_id), [KEY])
+    table = seed_target(spark, source_dir, store_for(spark, store))
+    return table.merge(batch_changes(spark, source_dir, batch_id))
 
 
 def merge_upsert(spark: SparkSession, source_dir: str, batch_id: int = 1, store: TableStore | None = None) -> DataFrame:
@@ -226,7 +240,26 @@ def merge_table_reset(spark: SparkSession, source_dir: str, store: TableStore |
         upsert_batch(spark, source_dir, 1, store)
     except MergeCardinalityError:
         pass
-    return seed_target(spark, source_dir, store)
+    return seed_target(spark, source_dir, store).read()
+
+
+def merge_table_history(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The log of one client table that is seeded, merged insert-only, reset and upserted with batch 1.
+
+    Every run starts a new table and log. An upsert that must be refused
+    leaves the reset table and no log row.
+    """
+    store = store_for(spark, store)
+    table = KeyedTable(store, SILVER, SCENARIO_TARGET, [KEY], restart=True)
+    seed = client_master(spark, source_dir)
+    table.overwrite(seed)
+    table.merge(client_updates(spark, source_dir), update_matched=False)
+    table.overwrite(seed)
+    try:
+        table.merge(batch_changes(spark, source_dir, 1))
+    except MergeCardinalityError:
+        pass
+    return store.read(SILVER, f"{SCENARIO_TARGET}_log").select(*LOG_COLUMNS)
 
 
 def merge_cardinality_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,9 +280,9 @@ def merge_row_outcomes(spark: SparkSession, source_dir: str, batch_id: int = 1)
 def merge_latest_change_upsert(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Backfill: reduce all changes to the latest per client, then upsert them at once."""
     store = store_for(spark, store)
-    seed_target(spark, source_dir, store)
+    table = seed_target(spark, source_dir, store)
     latest = ops.latest_changes(client_updates(spark, source_dir), KEY, CHANGE_ORDER, CHANGE_TIE_BREAK)
-    ops.merge_into(store, SILVER, TARGET, latest.select(*CLIENT_COLUMNS), [KEY], source_keys_unique=True, backfill=True)
+    table.merge(latest.select(*CLIENT_COLUMNS), source_keys_unique=True, backfill=True)
     return store.read(SILVER, TARGET)
 
 

@@ -78,3 +78,13 @@ def test_write_split_registers_each_side_with_its_columns(spark, store):
     with pytest.raises(SchemaMismatchError):
         store.write_split(other, "bad", sides)
     assert rows(store.read(SILVER, "good")) == [(4, "d")]
+
+
+def test_a_later_session_finds_the_newest_finished_version(spark, store):
+    for n in (1, 2):
+        store.write(spark.createDataFrame([(n,)], "id long"), SILVER, "t")
+    stopped = store.new_version_path(SILVER, "t")  # a write that never finished
+    spark.createDataFrame([(3,)], "id long").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(stopped)
+    spark.sql(f"DROP TABLE {store.name(SILVER, 't')}")  # as if the catalog had been in memory only
+    assert rows(store.read(SILVER, "t")) == [(2,)]
+    assert not store.exists(SILVER, "never_written")
