@@ -223,12 +223,15 @@ def link_classes(documents: DataFrame, classes: DataFrame, percent: int) -> Data
     largest = parts.groupBy("band").agg(F.max(F.struct("size", "root")).alias("largest"), F.count(F.lit(1)).alias("parts"))
     placed = placed.join(largest.where("parts > 1").select("band", F.col("largest.root").alias("main")), "band")
     placed = materialise(placed.select("band", "main", "root", F.struct(*_MEMBER).alias("member")), "contested")
-    outside = placed.where("root != main").select("band", F.col("member").alias("a"), F.col("root").alias("root_a"))
-    others = placed.select("band", F.col("member").alias("b"), F.col("root").alias("root_b"), "main")
+    # Similar classes share many bands, and are compared in the first of them only.
+    contested = placed.groupBy(F.col("member.class").alias("class")).agg(F.collect_set("band").alias("bands"))
+    placed = placed.join(contested, F.col("member.class") == F.col("class"))
+    outside = placed.where("root != main").select("band", F.col("member").alias("a"), F.col("root").alias("root_a"), F.col("bands").alias("bands_a"))
+    others = placed.select("band", F.col("member").alias("b"), F.col("root").alias("root_b"), "main", F.col("bands").alias("bands_b"))
     left = (
         outside.join(others, "band")
         .where((F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("main")) | (F.col("a.class") < F.col("b.class"))))
-        .where(_near("a", "b", percent))
+        .where(_near("a", "b", percent) & (F.col("band") == F.array_min(F.array_intersect("bands_a", "bands_b"))))
         .select(F.col("a.class").alias("a"), F.col("b.class").alias("b"))
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.key_filter import mark_possible, possible_matches
 from strata.llm.spans import find_spans
 from strata.llm.storage import materialise, read_table
 
@@ -83,52 +84,63 @@ def _context_words(entities: DataFrame) -> DataFrame:
     return words.where("term is not null").distinct()
 
 
-def term_spellings(documents: DataFrame) -> DataFrame:
-    """Every ``word`` of the texts that is a term, as it is written, with its ``term`` and occurrences ``n``."""
-    words = documents.select(F.explode(F.split("text", f"{SPACE}+")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return materialise(words.withColumn("term", _term(F.col("word"))).where("term is not null"), "terms")
+def disclosing_terms(documents: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Every ``term`` that discloses too much of some entity.
 
-
-def disclosing_terms(spellings: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Pairs ``(entity, term)`` of which the term discloses too much of the entity."""
-    words = spellings.groupBy("term").agg(F.sum("n").alias("n"))
-    total = F.lit(float(words.agg(F.sum("n")).first()[0] or 1))
+    Only terms seen next to an entity often enough are counted over the whole
+    corpus. All others are merely added up.
+    """
     together = contexts.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
     around = together.groupBy("entity").agg(F.sum("together").alias("around"))
+    often = materialise(together.where(F.col("together") >= LEAST_SEEN).join(around, "entity"), "often")
+
+    terms = mark_possible(_terms_of(documents), "term", often.select("term"), "counted")
+    words = terms.groupBy(F.when(F.col("counted"), F.col("term")).alias("term")).agg(F.count(F.lit(1)).alias("n"))
+    words = materialise(words, "words")
+    total = F.lit(float(words.agg(F.sum("n")).first()[0] or 1))
     information = -F.log2(F.col("around") / total)
     shared = F.log2(F.col("together") * total / (F.col("n") * F.col("around")))
-    often = together.where(F.col("together") >= LEAST_SEEN)
-    return often.join(around, "entity").join(words, "term").where(shared >= MOST_DISCLOSURE * information).select("entity", "term")
+    return often.join(words, "term").where(shared >= MOST_DISCLOSURE * information).select("term").distinct()
+
 
+def _terms_of(texts: DataFrame, *columns: str) -> DataFrame:
+    """Every occurrence of a ``term`` in the texts."""
+    words = texts.select(*columns, F.explode(F.split("text", f"{SPACE}+")).alias("word"))
+    return words.withColumn("term", _term(F.col("word"))).where("term is not null")
 
-def _wanted_words(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """A ``pattern`` for each ``row`` that has some of the ``words``, matching all their occurrences in it."""
-    letters = words.select("word", F.regexp_extract("word", LETTERS, 1).alias("letters"))
-    held = texts.select("row", F.explode(F.array_distinct(F.split("text", f"{SPACE}+"))).alias("word")).join(letters, "word")
-    any_of = F.array_join(F.sort_array(F.collect_set("letters")), "|")
+
+def _wanted_words(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each text with some of the ``terms``, by its digest ``of``: a ``pattern`` that matches all their occurrences."""
+    held = possible_matches(_terms_of(texts, "of"), "term", terms).distinct().join(terms, "term", "left_semi")
+    any_of = F.array_join(F.sort_array(F.collect_set(F.regexp_extract("word", LETTERS, 1))), "|")
     pattern = F.concat(F.lit(rf"(?<!{WORD[:-1]})\p{{P}}*+(?:"), any_of, F.lit(rf")\p{{P}}*+(?!{WORD[:-1]})"))
-    return held.groupBy("row").agg(pattern.alias("pattern"))
+    return held.groupBy("of").agg(pattern.alias("pattern"))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``row`` and ``spans`` (kind, start, end), by kind and then start.
+    """One row per document: ``doc_id`` and ``spans`` (kind, start, end), by kind and then start.
 
-    ``row`` numbers the rows of ``documents``. Null texts are empty.
+    Null texts are empty. Repeated rows each have their own; other columns are ignored.
     """
-    documents = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    found = documents.withColumn("spans", entity_spans(F.col("text")))
-    found = materialise(found.select("doc_id", "row", "spans", "text"), "entities")
-    entities = found.where(F.size("spans") > 0).select("row", "text", F.explode("spans").alias("span"))
+    documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("of", F.md5("text"))
+    found = documents.select("of", "text", entity_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+    found = materialise(found.withColumn("row", F.monotonically_increasing_id()), "entities")
+    entities = found.select("row", "text", F.explode("spans").alias("span"))
     entities = entities.select("row", "text", F.xxhash64("span.kind", "span.value").alias("entity"), "span.start", "span.end")
     contexts = materialise(_context_words(entities), "contexts")
-    spellings = term_spellings(found)
-    disclosing = materialise(disclosing_terms(spellings, contexts).select("term").distinct(), "disclosing")
-    wanted = _wanted_words(found, spellings.join(disclosing, "term", "left_semi"))
+    disclosing = materialise(disclosing_terms(documents, contexts), "disclosing")
+    wanted = materialise(_wanted_words(documents, disclosing), "wanted")
+
+    # What a text holds depends on the text alone, so it is found once for equal ones.
     place = lambda span, kind: F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
-    apart = lambda term: ~F.exists("spans", lambda span: (span["start"] < term["end"]) & (term["start"] < span["end"]))
+    of_text = found.select("of", F.transform("spans", lambda span: place(span, span["kind"])).alias("entities")).dropDuplicates(["of"])
+    texts = possible_matches(documents.select("of", "text"), "of", wanted).join(wanted, "of").dropDuplicates(["of"]).join(of_text, "of", "left")
+    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
+    apart = lambda term: ~F.exists(F.coalesce("entities", none), lambda span: (span["start"] < term["end"]) & (term["start"] < span["end"]))
     terms = F.transform(F.filter(find_spans(F.col("text"), F.col("pattern")), apart), lambda span: place(span, F.lit("term")))
-    entity = F.transform("spans", lambda span: place(span, span["kind"]))
-    return found.join(wanted, "row", "left").select("doc_id", "row", F.concat(entity, terms).alias("spans"))
+    terms = texts.select("of", terms.alias("terms"))
+    spans = F.concat(F.coalesce("entities", none), F.coalesce("terms", none)).alias("spans")
+    return documents.select("doc_id", "of").join(of_text, "of", "left").join(terms, "of", "left").select("doc_id", spans)
 
 
 def redact(text: Column, spans: Column) -> Column:
