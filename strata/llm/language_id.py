@@ -21,10 +21,11 @@ from strata.llm.storage import read_table
 from strata.llm.words import IS_WORD, LOWER, Words, text_chunks
 
 UNKNOWN = "und"
-# Most labelled documents of each language, and first characters of one, that the
-# model is fitted on. The sample grows with the languages, not with the corpus.
+# Most labelled documents of each language that the model is fitted on, all with
+# their whole texts. No more are taken once these have so many characters together.
+# The sample grows with the languages, not with the corpus.
 SAMPLE_PER_LANGUAGE = 400
-SAMPLE_CHARS = 20_000
+SAMPLE_CHARS = 4_000_000
 SLOTS = 1 << 16
 # Training sequences switch language after so many words at most, and have so many words.
 RUN_WORDS, SEQUENCE_WORDS = 20, 160
@@ -85,6 +86,20 @@ def _sweep(start, end, emissions, transitions, valid):
     return forward
 
 
+def expected_switches(start: np.ndarray, end: np.ndarray, emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """How often each language is expected to follow each other one, over equally long rows."""
+    forward, state = np.empty_like(emissions), start
+    for t in range(emissions.shape[1]):
+        forward[:, t] = state = _scaled(state @ transitions * emissions[:, t])
+    expected, state = np.zeros_like(transitions), end
+    for t in range(emissions.shape[1] - 1, 0, -1):
+        state = emissions[:, t] * state
+        pairs = forward[:, t - 1, :, None] * transitions * state[:, None, :]
+        expected += (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        state = _scaled(state @ transitions.T)
+    return expected
+
+
 def word_probabilities(emissions: np.ndarray, first_word: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Forward-backward over the words of many texts at once.
 
@@ -153,10 +168,8 @@ class LanguageModel:
                 start = np.full((len(batch), n), 1 / n)
                 found = _sweep(start, start, emissions, table, np.ones(batch.shape, bool))
                 error = (correct - found).reshape(-1, n)
-                # Expected switches, with neighbouring words taken as given by their own probabilities.
                 seen = np.einsum("bti,btj->ij", correct[:, :-1], correct[:, 1:])
-                pairs = found[:, :-1, :, None] * table * (found[:, 1:, None, :])
-                expected = (pairs / pairs.sum(axis=(2, 3), keepdims=True)).sum(axis=(0, 1))
+                expected = expected_switches(start, start, emissions, table)
                 per_byte = np.repeat(error, np.diff(part.first), axis=0)
                 slots = np.concatenate([part.trigrams, part.whole.ravel()])
                 errors = np.concatenate([per_byte, np.repeat(error, part.whole.shape[1], axis=0)])
@@ -186,11 +199,12 @@ def train(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Lang
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     # Four times as many as wanted are drawn first, so that no language is sorted as a whole.
     drawn = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1 << 40)) / (1 << 40) * F.col("size") < 4 * per_language
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
-    chosen = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(drawn)
-    chosen = chosen.withColumn("place", place).where(F.col("place") <= per_language).select("doc_id", "lang")
-    texts = usable.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang")
-    rows = texts.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").orderBy(F.xxhash64("doc_id", "text")).toArrow()
+    in_order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = usable.select("doc_id", "lang", F.length("text").alias("chars")).join(F.broadcast(sizes), "lang").where(drawn)
+    chosen = chosen.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= per_language)
+    before = F.sum("chars").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("chars")
+    chosen = chosen.withColumn("before", before).where(F.col("before") < SAMPLE_CHARS).select("doc_id", "lang")
+    rows = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").orderBy(F.xxhash64("doc_id", "text")).toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
     labels = np.array([languages.index(lang) for lang in rows["lang"].to_pylist()], np.int64)
     if not len(labels):

@@ -1,9 +1,11 @@
 """Secrets in texts: a random forest tells real credentials from look-alikes.
 
-Candidates are long unbroken strings of letters, digits and a few signs. The
-forest sees their length, how their characters follow each other, how much of
-them is made of common words, whether they are part of a path, and the words
-around them. It is trained on labelled findings.
+Candidates are long unbroken strings of letters, digits and a few signs, and
+whatever is assigned to a credential word, however short. The forest sees their
+length, how their characters follow each other, how many of their letters are
+covered by words of the dictionary, whether they are part of a path, and the
+words around them. It is trained on labelled findings. The dictionary holds the
+frequent words of the corpus.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 from strata.llm.spans import find_spans
 from strata.llm.storage import materialise, read_table
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+# The value after a credential word and = or :, with or without quotes; else a long string.
+_ASSIGNED_VALUE = r"(?<=[=:\s\"'])(?<=(?i:passw|secret|token|key|credential|auth)[A-Za-z_]{0,8}[\"']?\s{0,3}[=:]\s{0,3}[\"']?)[^\s\"'=:][^\s\"']*+"
+CANDIDATE = rf"{_ASSIGNED_VALUE}|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}+"
 CONTEXT_CHARS = 40
 CREDENTIAL_WORD = r"(?i)(?:passw|secret|token|api.?key|credential|auth)"
 # Formats that are labelled as secrets: an access key id, and a long value assigned to a credential.
@@ -26,7 +30,7 @@ ASSIGNED = r"(?i)(?:password|secret|token|key)\s*[=:]\s*[\"']?$"
 # Most labelled findings of each label that the forest is trained on.
 SAMPLE_PER_LABEL = 5000
 TREES, DEPTH = 20, 6
-FEATURES = ["length", "kinds", "switches", "digits", "vowels", "common", "in_path", "credential_words", "words_before"]
+FEATURES = ["length", "kinds", "switches", "digits", "vowels", "common", "covered", "in_path", "credential_words", "words_before"]
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
@@ -43,22 +47,38 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     )
 
 
-def common_pairs(documents: DataFrame, share: float = 0.002) -> list[str]:
-    """Letter pairs that make up at least ``share`` of those in short words; at most ``1 / share``."""
-    words = documents.select(F.explode(F.split(F.lower("text"), r"[^a-z]+")).alias("word")).where(F.length("word").between(2, 8))
-    words = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+def word_counts(documents: DataFrame) -> DataFrame:
+    """Every lower-case word of 2 to 12 ASCII letters with its occurrences ``n``."""
+    words = documents.select(F.explode(F.split(F.lower("text"), r"[^a-z]+")).alias("word")).where(F.length("word").between(2, 12))
+    return materialise(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
+
+
+def _at_least(counts: DataFrame, column: str, share: float) -> list[str]:
+    """Values that make up at least ``share`` of all occurrences; at most ``1 / share``."""
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return sorted(row[column] for row in counts.where(F.col("n") >= share * total).collect())
+
+
+def common_pairs(words: DataFrame, share: float = 0.002) -> list[str]:
+    """Letter pairs that make up at least ``share`` of those in the words."""
     pair = F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, F.lit(2))))
-    pairs = materialise(words.select(pair.alias("pair"), "n").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
-    total = pairs.agg(F.sum("n")).first()[0] or 0
-    return sorted(row["pair"] for row in pairs.where(F.col("n") >= share * total).collect())
+    return _at_least(materialise(words.select(pair.alias("pair"), "n").groupBy("pair").agg(F.sum("n").alias("n")), "pairs"), "pair", share)
+
+
+def dictionary(words: DataFrame, share: float = 0.0005) -> list[str]:
+    """Words of three letters or more that make up at least ``share`` of all such words, long ones first."""
+    return sorted(_at_least(words.where(F.length("word") >= 3), "word", share), key=lambda word: (-len(word), word))
 
 
-def with_features(candidates: DataFrame, pairs: list[str]) -> DataFrame:
-    """Add the forest's inputs."""
+def with_features(candidates: DataFrame, pairs: list[str], words: list[str]) -> DataFrame:
+    """Add the forest's inputs, given the common letter pairs and the words of the dictionary."""
     value, around = F.col("value"), F.concat("before", F.lit(" "), "after")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / F.length(value)
     kinds: Column = sum(value.rlike(pattern).cast("int") for pattern in ("[a-z]", "[A-Z]", "[0-9]", "[+/_-]"))
     common = share(f"(?i)(?:{'|'.join(pairs)})") if pairs else F.lit(0.0)
+    uncovered = F.regexp_replace(value, f"(?i)(?:{'|'.join(words)})", "") if words else value
+    letters = lambda text: F.regexp_count(text, F.lit("[A-Za-z]"))
+    covered = F.when(letters(value) > 0, 1 - letters(uncovered) / letters(value)).otherwise(0.0)
     return candidates.withColumns(
         {
             "length": F.length(value),
@@ -67,6 +87,7 @@ def with_features(candidates: DataFrame, pairs: list[str]) -> DataFrame:
             "digits": share("[0-9]"),
             "vowels": share("(?i)[aeiou]"),
             "common": common,
+            "covered": covered,
             "in_path": (value.contains("/") | F.col("before").rlike(r"[./:]$") | F.col("after").rlike(r"^[./]\w")).cast("int"),
             "credential_words": F.regexp_count(around, F.lit(CREDENTIAL_WORD)),
             "words_before": F.regexp_count("before", F.lit(r"\p{L}{2,}")),
@@ -110,7 +131,8 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     The forest learns from findings of half the documents, labelled by format.
     """
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    findings = materialise(with_features(find_candidates(documents), common_pairs(documents)), "candidates")
+    words = word_counts(documents)
+    findings = materialise(with_features(find_candidates(documents), common_pairs(words), dictionary(words)), "candidates")
     training = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
     scored = classify(findings, train(label_by_format(findings.where(training))))
     return scored.select(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -197,11 +199,40 @@ def test_secrets_are_told_from_long_words(spark):
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
     rows = [(i, f'set token = "{key(i)}" here' if i % 2 else "an extraordinarilylongword" + "abcdefgh"[i % 8] * 3 + " there") for i in range(80)]
     documents = spark.createDataFrame([*rows, (80, None), (81, "")], TEXTS)
-    findings = secrets.label_by_format(secrets.with_features(secrets.find_candidates(documents), secrets.common_pairs(documents)))
+    documents.observe("rows", F.count(F.lit(1)).alias("n")).collect()  # as every merge does before a scan in its session
+    words = secrets.word_counts(documents)
+    features = secrets.with_features(secrets.find_candidates(documents), secrets.common_pairs(words), secrets.dictionary(words))
+    findings = secrets.label_by_format(features)
     scored = secrets.classify(findings, secrets.train(findings.where("doc_id < 50"))).collect()
     assert len(scored) == 80 and all((r.score >= 0.5) == bool(r.doc_id % 2) for r in scored)
 
 
+def test_values_of_credential_words_are_candidates_whatever_their_form(spark):
+    # The passwords are made up for the test.
+    text = 'password: f!x.9 and "api_key": "q@1~z", token=ab; a key is here, long-string_of/letters+1'
+    found = {r.value for r in secrets.find_candidates(spark.createDataFrame([(1, text)], TEXTS)).collect()}
+    assert found == {"f!x.9", "q@1~z", "ab;", "long-string_of/letters+1"}
+    covered = secrets.with_features(spark.createDataFrame([("newhouse12", "", ""), ("xqz", "", "")], "value string, before string, after string"), [], ["house", "new"])
+    assert [r.covered for r in covered.collect()] == [1.0, 0.0]
+
+
+def test_expected_languages_equal_those_of_all_labellings():
+    chance, n, length = np.random.default_rng(2), 3, 5
+    emissions, transitions = chance.random((1, length, n)) + 0.1, chance.random((n, n)) + 0.1
+    words, switches, total = np.zeros((length, n)), np.zeros((n, n)), 0.0
+    for labels in itertools.product(range(n), repeat=length):
+        weight = np.prod([emissions[0, t, k] for t, k in enumerate(labels)]) * np.prod([transitions[a, b] for a, b in itertools.pairwise(labels)])
+        weight *= transitions[:, labels[0]].sum()  # any language may stand before the first word
+        total += weight
+        for t, k in enumerate(labels):
+            words[t, k] += weight
+        for pair in itertools.pairwise(labels):
+            switches[pair] += weight
+    flat = np.full((1, n), 1 / n)
+    assert np.allclose(language_id.expected_switches(flat, flat, emissions, transitions), switches / total)
+    assert np.allclose(language_id.word_probabilities(emissions[0], np.array([0, length]), transitions), words / total)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], f"{TEXTS}, source string, lang string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
