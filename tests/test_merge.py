@@ -77,16 +77,16 @@ def test_merge_edge_cases(spark, store, name, target, source, insert_only, upser
 def test_source_columns_match_by_name(spark, store):
     seed(store, spark, TARGET_ROWS)
     reordered = spark.createDataFrame(
-        [("Nice", "Diane", 4, "diane@mail.test", "extra")], "city string, name string, client_id bigint, email string, note string"
+        [("Bergen", "Solveig", 77, "solveig@shop.test", "extra")], "city string, name string, client_id bigint, email string, note string"
     )
     merge.merge_into(store, SILVER, "t", reordered, ["client_id"])
-    assert (4, "Diane", "diane@mail.test", "Nice") in table_rows(store.read(SILVER, "t"))
+    assert (77, "Solveig", "solveig@shop.test", "Bergen") in table_rows(store.read(SILVER, "t"))
     assert store.read(SILVER, "t").columns == ["client_id", "name", "email", "city"]
 
 
 def test_missing_source_column_fails_and_keeps_target(spark, store):
     seed(store, spark, TARGET_ROWS)
-    partial = spark.createDataFrame([(4, "Diane")], "client_id bigint, name string")
+    partial = spark.createDataFrame([(78, "Runar")], "client_id bigint, name string")
     with pytest.raises(MissingColumnError):
         merge.merge_into(store, SILVER, "t", partial, ["client_id"], update_matched=False)
     assert table_rows(store.read(SILVER, "t")) == sorted(TARGET_ROWS, key=repr)
