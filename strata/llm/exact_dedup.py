@@ -178,12 +178,14 @@ def drop_duplicates(documents: DataFrame) -> DataFrame:
     found = find_duplicates(documents)
     dropped = found.where("not kept").select("doc_id", "digest")
     repeated = found.groupBy("digest").agg(F.max("group_size").alias("group_size"))
-    marked = with_repeats_marked(documents.withColumn("digest", sha256(normalised(F.col("text")))), repeated)
+    # The documents' own columns may have any names, so they are kept apart.
+    named = documents.select("doc_id", sha256(normalised(F.col("text"))).alias("digest"), F.struct("*").alias("_row"))
+    marked = with_repeats_marked(named, repeated)
     copies = marked.where("_repeats").join(
         dropped, marked["digest"].eqNullSafe(dropped["digest"]) & marked["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti"
     )
     kept = marked.where("not _repeats").unionByName(copies.dropDuplicates(["digest", "doc_id"]))
-    return kept.select(*documents.columns)
+    return kept.select("_row.*")
 
 
 def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def sampling_plan(sized: DataFrame, weights: DataFrame, most_repeats: int = MOST
     plan = plan.withColumns({"_whole": F.floor(copies), "_part": copies - F.floor(copies)})
     plan = materialise(plan.withColumn("_wanted", F.col("_part") * F.col("source_size")), "source-plan")
 
-    placed = _with_plan(sized.select("doc_id", "source", "_size"), plan).withColumn("_range", F.floor(F.col("_order") * RANGES))
+    # Sources that take whole copies only have nothing to cut.
+    placed = _with_plan(sized.select("doc_id", "source", "_size"), plan.where("_part > 0")).withColumn("_range", F.floor(F.col("_order") * RANGES))
     before = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sums = placed.groupBy("source", "_range").agg(F.sum("_size").alias("_words"), F.first("_wanted").alias("_wanted"))
     sums = sums.withColumn("_before", F.coalesce(F.sum("_words").over(before), F.lit(0)))
@@ -101,7 +102,7 @@ def mix(documents: DataFrame, weights: DataFrame, most_repeats: int = MOST_REPEA
     """
     sized = _sized(documents)
     plan = sampling_plan(materialise(sized.select("doc_id", "source", "_size"), "sizes"), weights, most_repeats)
-    taken = _with_plan(sized, plan).withColumn("_copies", _copies()).where("_copies > 0")
+    taken = _with_plan(sized, plan.select("source", "_whole", "_part", "_end")).withColumn("_copies", _copies()).where("_copies > 0")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns)
 
 

@@ -52,7 +52,7 @@ def test_exact_copies_keep_the_longest_then_the_smallest_id(spark):
     assert {(3, 3, 3, True), (None, 3, 3, False)} <= found
     kept = exact_dedup.drop_duplicates(odd_documents(spark))
     assert kept.columns == ["doc_id", "text", "digest", "size"]
-    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 7, 8, 9]
+    assert sorted((r.doc_id, r.digest, r.size) for r in kept.collect()) == [(i, "old", 1) for i in (2, 3, 4, 7, 8, 9)]
 
 
 def test_texts_that_share_a_digest_are_told_apart(spark):
@@ -233,6 +233,18 @@ def test_expected_languages_equal_those_of_all_labellings():
     assert np.allclose(language_id.word_probabilities(emissions[0], np.array([0, length]), transitions), words / total)
 
 
+def test_mix_keeps_columns_and_takes_held_sources_whole(spark):
+    # Source b is held at three times its size; a document without words follows it.
+    rows = [(i, "w " * 50, "a", i * 2, "x") for i in range(400)] + [(1000 + i, "w " * 5 if i else "", "b", i, "y") for i in range(11)]
+    documents = spark.createDataFrame(rows, f"{TEXTS}, source string, weight int, target string")
+    weights = spark.createDataFrame([("a", 1), ("b", 9)], "source string, weight int")
+    taken = Counter(tuple(row) for row in mixing.mix(documents, weights).collect())
+    assert set(taken) <= set(rows)
+    assert {taken[row] for row in rows if row[2] == "b"} == {3}
+    words = sum(n * 50 for row, n in taken.items() if row[2] == "a")
+    assert abs(words - (400 * 50 + 50 - 150)) <= 50
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], f"{TEXTS}, source string, lang string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
