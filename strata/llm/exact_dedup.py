@@ -23,6 +23,8 @@ STATE_SETTINGS = {
 }
 # Copies of one text that are compared in one task at most, on average.
 COPIES_PER_TASK = 128
+# At most this many digests can each make up that share of all documents; their rows are dealt to many tasks.
+FREQUENT = 4096
 # Bits of the filter for repeated digests: 16 MB, whatever the input.
 FILTER_BITS = 27
 
@@ -114,12 +116,25 @@ def group_stream(fingerprints: DataFrame, path: str, folder: str) -> DataFrame:
     )
 
 
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join rows of ``digest`` and ``doc_id`` with their digest's group, frequent digests in many parts."""
+    total = groups.agg(F.coalesce(F.sum("group_size"), F.lit(0))).first()[0]
+    size = F.col("group_size")
+    frequent = groups.where((size > COPIES_PER_TASK) & (size * FREQUENT >= total)).select(
+        "digest", F.least(F.ceil(size / COPIES_PER_TASK), F.lit(FREQUENT)).alias("_salts")
+    )
+    salted = lambda df: df.join(F.broadcast(frequent), "digest", "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+    every = salted(groups).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))).drop("_salts")
+    one = salted(rows).withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.col("_salts"))).drop("_salts")
+    return one.join(every, ["digest", "_salt"]).drop("_salt")
+
+
 def _differing(texts: DataFrame, groups: DataFrame) -> DataFrame:
     """Digests under which different texts were found, comparing every copy with the kept one."""
-    repeated = groups.where("group_size > 1").select(
-        "digest", F.col("best.doc_id").alias("_keep"), F.ceil(F.col("group_size") / COPIES_PER_TASK).alias("_parts")
+    marked = with_repeats_marked(texts, groups).where("_repeats").drop("_repeats")
+    copies = _with_group(marked, groups.where("group_size > 1")).select(
+        "doc_id", "digest", "content", F.col("best.doc_id").alias("_keep"), F.ceil(F.col("group_size") / COPIES_PER_TASK).alias("_parts")
     )
-    copies = with_repeats_marked(texts, groups).where("_repeats").drop("_repeats").join(repeated, "digest")
     copies = materialise(copies, "copies")
     # Large groups are compared in parts, each with its own copy of the kept text.
     kept = (
@@ -157,7 +172,7 @@ def find_duplicates(documents: DataFrame, digest=sha256) -> DataFrame:
     fingerprints = spark.read.schema(fingerprints.schema).parquet(f"{folder}/fingerprints")
     groups = materialise(group_stream(fingerprints, f"{folder}/fingerprints", folder), "groups")
     differing = _differing(texts.select("doc_id", "digest", "content"), groups).cache()
-    named = fingerprints.join(groups.withColumnRenamed("best", "_best"), "digest").select(
+    named = _with_group(fingerprints.select("doc_id", "digest"), groups.withColumnRenamed("best", "_best")).select(
         "doc_id", F.col("_best.doc_id").alias("keep_id"), "group_size", "digest"
     )
     if not differing.isEmpty():

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.sampling import lowest_hashes
 from strata.llm.storage import read_table
 from strata.llm.words import Words, text_chunks
 
@@ -106,7 +107,7 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_L
     chosen = None
     for label in (0, 1):
         rows = labels.where(F.col("label") == label).select("doc_id", F.col("label").cast("int").alias("label"))
-        rows = rows.orderBy(F.xxhash64("doc_id")).limit(per_label)
+        rows = lowest_hashes(rows, per_label, "doc_id")
         chosen = rows if chosen is None else chosen.unionByName(rows)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
     table = rows.mapInArrow(_count_terms, "label int, terms array<float>").toArrow()

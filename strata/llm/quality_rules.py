@@ -24,7 +24,7 @@ SYMBOL = r"[#*$%&|<>]"
 LEAST_WORDS = 50
 # Most words in repeated three-word windows, in percent of all words.
 MOST_REPEATED_PERCENT = 50
-# Rows on which the rules' costs and rejections are measured.
+# About as many rows as the rules' costs and rejections are measured on.
 SAMPLE_ROWS = 1000
 
 
@@ -103,7 +103,10 @@ def default_rules(text: str = "text") -> list[Rule]:
 
 def order_rules(documents: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by rejected documents per second on a sample, best first."""
-    sample = materialise(documents.select(F.coalesce("text", F.lit("")).alias("text")).limit(sample_rows), "rule-sample")
+    # Every task draws its share, so the sample is as spread out as the documents.
+    fraction = min(1.0, sample_rows / max(1, documents.count()))
+    texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).sample(fraction, seed=1)
+    sample = materialise(texts, "rule-sample")
     sample.agg(F.max(F.length("text"))).collect()  # the first query on a table also lists its files
     value = {}
     for rule in rules:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.spans import find_spans
+from strata.llm.sampling import lowest_hashes
 from strata.llm.storage import materialise, read_table
 
 # The value after a credential word and = or :, with or without quotes; else a long string.
@@ -101,9 +102,7 @@ def _vectors(findings: DataFrame) -> DataFrame:
 
 def train(findings: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> RandomForestClassificationModel | None:
     """Fit on findings with the forest's inputs and ``label`` (1: a secret); None unless both labels occur."""
-    rows = [
-        findings.where(F.col("label") == label).orderBy(F.xxhash64("doc_id", "start")).limit(per_label) for label in (0, 1)
-    ]
+    rows = [lowest_hashes(findings.where(F.col("label") == label), per_label, "doc_id", "start") for label in (0, 1)]
     sample = materialise(rows[0].unionByName(rows[1]).select(*FEATURES, F.col("label").cast("double").alias("label")), "findings")
     if sample.select("label").distinct().count() < 2:
         return None
