@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.components import connected_components
 from strata.operators.quality import column_profile
 from strata.operators.versions import latest_non_null_key
 from strata.operators.tables import QUARANTINE, SILVER, TableStore
 from strata.plans.common import customer_feed, geo_lookup, store_for
+from strata.session import materialise
 
 STANDARDIZED = "clients_standardized"
 WITHOUT_COUNTRY = "customers_without_country"
@@ -72,6 +74,20 @@ WHERE country IS NULL OR lower(trim(country, ' ')) NOT IN (SELECT matched FROM (
 """
 
 
+CUSTOMER_PERSON_GROUPS_SQL = """
+WITH RECURSIVE contacts AS (
+  SELECT DISTINCT customerID, kind, lower(trim(value, ' ')) AS value FROM (
+    SELECT customerID, 'email' AS kind, email_address AS value FROM customer_feed
+    UNION ALL SELECT customerID, 'phone', phone_number FROM customer_feed) c
+  WHERE customerID IS NOT NULL AND trim(value, ' ') <> ''),
+     links AS (SELECT DISTINCT a.customerID AS a, b.customerID AS b FROM contacts a JOIN contacts b USING (kind, value)),
+     reached AS (
+  SELECT DISTINCT customerID AS a, customerID AS b FROM customer_feed WHERE customerID IS NOT NULL
+  UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
+SELECT a AS customerID, min(b) AS person_id, count(*) AS n_customers FROM reached GROUP BY a
+"""
+
+
 def customer_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest version (greatest ``updated_at``) of each customer; NULL ids are dropped."""
     return latest_non_null_key(customer_feed(spark, source_dir), "customerID", ["updated_at"])
@@ -141,3 +157,24 @@ def standardize_clients(spark: SparkSession, source_dir: str, store: TableStore
 def clients_standardized(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Current customers with country and continent as the lookup writes them."""
     return standardize_clients(spark, source_dir, store)[0]
+
+
+def customer_person_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The person behind each customer account, found by shared e-mail addresses and phone numbers.
+
+    Addresses and numbers of all versions count, compared without outer
+    spaces and in lower case. Each account is linked only with the smallest one
+    of each address or number, so a number that many share makes no pairs.
+    ``person_id`` is the smallest account of the person.
+    """
+    feed = customer_feed(spark, source_dir).where("customerID IS NOT NULL")
+    plain = lambda kind, name: F.struct(F.lit(kind).alias("kind"), F.lower(F.trim(name)).alias("value"))
+    contact = F.explode(F.array(plain("email", "email_address"), plain("phone", "phone_number")))
+    contacts = feed.select("customerID", contact.alias("contact")).select("customerID", "contact.*").where("value != ''").distinct()
+    shared = contacts.groupBy("kind", "value").agg(F.min("customerID").alias("b"), F.max("customerID").alias("last")).where("b < last")
+    links = contacts.join(shared, ["kind", "value"]).select(F.col("customerID").alias("a"), "b")
+    found = materialise(connected_components(links), "persons")
+    persons = found.join(found.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root").withColumnRenamed("node", "customerID")
+    return feed.select("customerID").distinct().join(persons, "customerID", "left").select(
+        "customerID", F.coalesce("root", "customerID").alias("person_id"), F.coalesce("n", F.lit(1)).cast("long").alias("n_customers")
+    )

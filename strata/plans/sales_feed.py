@@ -8,15 +8,20 @@ each ``sale_id``; the reports marked as such read those rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import sales as ops
 from strata.operators.as_of import with_value_as_of
+from strata.operators.forecast import daily_demand
+from strata.operators.ordering import quintile
 from strata.operators.quality import with_missing_reason
 from strata.operators.tables import BRONZE, QUARANTINE, SILVER, TableStore
 from strata.operators.versions import exact_dedup, latest_per_key
 from strata.plans.common import customer_feed, franchise_feed, sales_feed, store_for
+from strata.session import materialise
 
 # Columns a sale row must have to be usable, in the order reasons list them.
 REQUIRED_SALE_COLUMNS = ["sale_id", "franchiseID", "city", "continent", "amount", "sold_at"]
@@ -26,6 +31,10 @@ VALID_SALES = "sale_records_valid"
 QUARANTINED_SALES = "sale_records"
 CURRENT_SALES = "sales_current"
 
+# First day of the demand forecast, in UTC, and its length.
+FORECAST_FROM = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+FORECAST_DAYS = 28
+
 # -- SQL statements of what the jobs return -----------------------------------
 
 SALES_VALID_SQL = """
@@ -104,6 +113,14 @@ SELECT customerID, count(*) AS n_sales, sum(amount) AS total_amount,
 FROM ({SALES_LATEST_SQL}) s WHERE customerID IS NOT NULL GROUP BY customerID
 """
 
+CUSTOMER_VALUE_SCORES_SQL = f"""
+SELECT customerID,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_sold_at) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY n_sales) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY coalesce(total_amount, 0)) - 1) // count(*) OVER () AS INTEGER) AS amount_score
+FROM ({SALES_CUSTOMER_TOTALS_SQL}) t
+"""
+
 SALES_LATE_ARRIVAL_SQL = """
 SELECT CAST(timezone('UTC', sold_at) AS DATE) AS sale_date, count(*) AS n_rows,
        count(*) FILTER (WHERE ingested_at > sold_at + INTERVAL 1 HOUR) AS n_late,
@@ -315,3 +332,31 @@ def sales_country_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month of first purchase, the share of customers who bought again in each later month."""
     return ops.retention_cohorts(_sales_of_known_customers(spark, source_dir))
+
+
+def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores from 1 to 5 of how recently, how often and for how much each customer bought.
+
+    A customer's score grows with the share of all customers with a lower value.
+    """
+    totals = sales_customer_totals(spark, source_dir).select(
+        "customerID", F.unix_micros("last_sold_at").alias("recency"), F.col("n_sales").alias("frequency"),
+        F.coalesce("total_amount", F.lit(0)).alias("amount"),
+    )
+    totals = materialise(totals, "customer-values")
+    return totals.select("customerID", *(quintile(totals, name).alias(f"{name}_score") for name in ("recency", "frequency", "amount")))
+
+
+def sales_demand_forecast(spark: SparkSession, source_dir: str, known_until: dt.datetime = FORECAST_FROM) -> DataFrame:
+    """Units each franchise is expected to sell on each of the 28 days from ``known_until`` on.
+
+    Only rows delivered before that time are used, and of each sale the latest
+    version known by then.
+    """
+    known = sales_feed(spark, source_dir).where(F.col("ingested_at") < F.lit(known_until))
+    known = known.select("sale_id", "ingested_at", "franchiseID", "quantity", "sold_at")
+    expected = daily_demand(current_sales(known), known_until.date(), FORECAST_DAYS)
+    # A franchise whose only sales moved to another one by a correction still gets its rows.
+    days = F.explode(F.sequence(F.lit(known_until.date()), F.date_add(F.lit(known_until.date()), FORECAST_DAYS - 1)))
+    every = known.select("franchiseID").distinct().withColumn("sale_date", days)
+    return every.join(expected, ["franchiseID", "sale_date"], "left").fillna(0.0, ["forecast_units"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "strata", **conf: str) -> SparkSession:
@@ -72,3 +72,14 @@ def source_id(*parts: str) -> str:
 def run_id() -> str:
     """A short unique id for folders made by one run of a job."""
     return uuid.uuid4().hex[:12]
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint directory and read it back.
+
+    Later steps start from the files, so the loss of an executor costs no
+    earlier step.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/strata/{name}-{run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
