@@ -93,10 +93,12 @@ def _cut(placed: DataFrame, cuts: DataFrame, ranges: int, within: int) -> DataFr
     those ``_before`` the present range, and its number ``_range`` of ``within``.
     """
     inside = placed.join(cuts, F.col("source").eqNullSafe(F.col("_named")) & (F.floor(F.col("_order") * within) == F.col("_range")))
-    sums = inside.groupBy("_named", "_wanted", "_before", F.floor(F.col("_order") * ranges).alias("_range")).agg(F.sum("_size").alias("_words"))
+    sums = inside.groupBy("_named", "_wanted", "_before", F.floor(F.col("_order") * ranges).alias("_range")).agg(
+        F.sum("_size").alias("_words"), F.count(F.lit(1)).alias("_documents")
+    )
     earlier = Window.partitionBy("_named").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("_before", F.col("_before") + F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
-    found = sums.where("_before <= _wanted").groupBy("_named").agg(F.max(F.struct("_range", "_before", "_wanted")).alias("_cut"))
+    found = sums.where("_before <= _wanted").groupBy("_named").agg(F.max(F.struct("_range", "_before", "_wanted", "_documents")).alias("_cut"))
     return materialise(found.select("_named", "_cut.*"), "source-cuts")
 
 
@@ -135,10 +137,13 @@ def sampling_plan(sized: DataFrame, weights: DataFrame, most_repeats: int = MOST
     placed = _with_plan(sized.select("doc_id", "source", "_size", "_class"), plan.where("_part > 0").select("source", "_class", "_part"))
     cuts = plan.groupBy(F.col("source").alias("_named")).agg(F.sum(F.col("_part") * F.col("_words")).alias("_wanted"))
     cuts = cuts.select("_named", "_wanted", F.lit(0).cast("long").alias("_before"), F.lit(0).cast("long").alias("_range"))
-    cuts = _cut(placed, cuts, RANGES, 1)
-    cuts = _cut(placed, cuts, RANGES**2, RANGES)
+    wide = _cut(placed, cuts, RANGES, 1)
+    cuts = _cut(placed, wide, RANGES**2, RANGES)
     start = F.col("_range") / RANGES**2
-    rest = placed.join(cuts, F.col("source").eqNullSafe(F.col("_named")) & (F.col("_order") >= start))
+    # About four times as many documents as are tried lie this close behind the cut.
+    near = wide.select(F.col("_named").alias("_of"), (4 * TRIED / (RANGES * F.col("_documents"))).alias("_reach"))
+    tried = cuts.join(near, F.col("_named").eqNullSafe(F.col("_of"))).drop("_of", "_documents")
+    rest = placed.join(tried, F.col("source").eqNullSafe(F.col("_named")) & F.col("_order").between(start, start + F.col("_reach")))
     # Rows that repeat an id stand at one place and are taken together.
     rest = rest.groupBy("_named", "_order", "_wanted", "_before").agg(F.sum("_size").alias("_size"))
     first = F.row_number().over(Window.partitionBy("_named").orderBy("_order"))
