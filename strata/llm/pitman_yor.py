@@ -1,41 +1,44 @@
 """Perplexity of texts under a hierarchical Pitman-Yor language model.
 
-Words are dishes, their occurrences customers. Every word is the context of a
-restaurant of its own, which seats the words that follow it; all restaurants
-share one parent, which seats one customer for each table of its children.
-Gibbs sweeps draw the tables anew, given everyone else's, and the predictive
-probabilities of the later sweeps are averaged. A sweep works on one row per
-distinct pair of neighbouring words and one per word. A pair seen once always
-has one table, so only the others are drawn.
-
-Scores of frequent pairs come from a table that is small whatever the input: at
-most ``HEAD_SHARE`` pairs can each make up that share of a corpus. All other
-pairs are looked up by a join.
+Words are dishes, their occurrences customers. The word before picks the
+restaurant, by ``CONTEXT_BITS`` bits of its hash, so that frequent words have
+one almost to themselves and very rare ones may share. All restaurants have one
+parent, which seats a customer for each table of its children. Gibbs sweeps
+draw the tables anew, given the parent's, and the later sweeps are averaged.
+
+Counts of neighbouring words are merged in the tasks that read the texts and
+dealt out in parts by their second word. A part is one row of arrays, and all
+customers of a word are in one part, unless the word is so frequent that its
+restaurants are divided among several; each of these takes the others to be like
+itself while it draws. Only sums by restaurant, of fixed size, and the most
+frequent pairs reach the Spark driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from strata.llm.storage import materialise, read_table
 from strata.llm.words import Words, mix, text_chunks
 
-SWEEPS, BURN_IN = 3, 1
-KEPT = SWEEPS - BURN_IN
+CONTEXT_BITS = 22
+SWEEPS, BURN_IN = 6, 2
 STRENGTH = 1.0
-# Pairs with at least this fraction of all tokens (one in HEAD_SHARE) are scored without a join.
+# Pairs with at least this fraction of all tokens (one in HEAD_SHARE) are scored where the texts are read.
 HEAD_SHARE = 1 << 20
-# Tokens whose counts are merged before they leave a task.
-MERGED_TOKENS = 4_000_000
+# Words with at least this fraction of all tokens may be divided among parts.
+DIVIDED_SHARE = 1 << 12
+# Tokens whose pairs make up a part, and tokens that are merged before they leave a task.
+PART_TOKENS = 4_000_000
 SMOOTHING = 0.1
 END = np.uint64(mix(np.array([0xE0D], np.uint64))[0])
-_PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def token_stream(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,6 +52,31 @@ def token_stream(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, text
 
 
+def restaurant(words: np.ndarray) -> np.ndarray:
+    """The restaurant of what follows each word."""
+    return (words >> np.uint64(64 - CONTEXT_BITS)).astype(np.int32)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of many texts with their tokens, the restaurant of each, and its row."""
+    rows, parts, size, count = [], [], 0, 0
+
+    def joined():
+        return pa.Table.from_batches(rows), *(np.concatenate(part) for part in zip(*parts, strict=True))
+
+    for batch in batches:
+        for first, end, chunk in text_chunks(batch.column("text")):
+            tokens, before, text = token_stream(chunk)
+            rows.append(batch.slice(first, end - first))
+            parts.append((tokens, restaurant(before), (text + count).astype(np.int32)))
+            size, count = size + len(tokens), count + end - first
+            if size >= PART_TOKENS:
+                yield joined()
+                rows, parts, size, count = [], [], 0, 0
+    if parts:
+        yield joined()
+
+
 def _place(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Position of each key in a sorted array, -1 where it is missing."""
     if not len(sorted_keys):
@@ -57,35 +85,31 @@ def _place(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """One hash per pair of neighbouring words."""
-    return before * _PAIR_FACTOR + tokens
+def _pair_keys(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """One hash per word and restaurant."""
+    return words + (places.astype(np.uint64) + np.uint64(1)) * _FACTOR
+
 
+def _lists(part: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """One row per part with its values as lists; ``part`` is sorted."""
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    offsets = pa.array(np.append(starts, len(part)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(v.view(np.int64) if v.dtype == np.uint64 else v)) for v in values.values()]
+    return pa.RecordBatch.from_arrays([pa.array(part[starts]), *lists], names=["part", *values])
 
-def _count(documents: DataFrame) -> DataFrame:
-    """Occurrences ``n`` of each ``word`` after each ``context``."""
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        before, tokens = (np.concatenate(part) for part in zip(*parts, strict=True))
-        _, first, counts = np.unique(_pair_keys(before, tokens), return_index=True, return_counts=True)
-        columns = [pa.array(before[first].view(np.int64)), pa.array(tokens[first].view(np.int64)), pa.array(counts)]
-        return pa.RecordBatch.from_arrays(columns, names=["context", "word", "n"])
+def _flat(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """All values of a column of lists, one after another."""
+    column = table.column(name)
+    return (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).flatten().to_numpy(zero_copy_only=False)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
-        for batch in batches:
-            for _, _, words in text_chunks(batch.column("text")):
-                tokens, before, _ = token_stream(words)
-                parts.append((before, tokens))
-                size += len(tokens)
-                if size > MERGED_TOKENS:
-                    yield merged(parts)
-                    parts, size = [], 0
-        if parts:
-            yield merged(parts)
 
-    pairs = documents.select("text").mapInArrow(run, "context bigint, word bigint, n bigint")
-    return pairs.groupBy("context", "word").agg(F.sum("n").alias("n"))
+def _by_restaurant(sums: DataFrame) -> np.ndarray:
+    """Total ``n`` of each ``place`` as one array of fixed size."""
+    rows = sums.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(1 << CONTEXT_BITS)
+    totals[rows.column("place").to_numpy()] = rows.column("n").to_numpy()
+    return totals
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -109,99 +133,197 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random:
     return tables
 
 
-def _discount(counts: DataFrame) -> float:
+def _discount(once: float, twice: float) -> float:
     """Discount estimated from how many counts are one and two."""
-    once, twice = counts.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-def _seated(rows: DataFrame, discount: float, number: int) -> DataFrame:
-    """Add ``tables``, drawn for the ``customers`` of each row with its ``weight`` of a new table."""
+class PitmanYorModel:
+    """A fitted model: ``parts`` of the counts with their seating, and sums over all of them."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            customers, weight = (batch.column(c).to_numpy() for c in ("customers", "weight"))
-            random = np.random.default_rng([number, int(batch.column("word").to_numpy().view(np.uint64).sum())])
-            tables = pa.array(seat(customers, weight, discount, random))
-            yield pa.RecordBatch.from_arrays([*batch.columns, tables], names=[*batch.schema.names, "tables"])
+    def __init__(self, documents: DataFrame, part_tokens: int = PART_TOKENS):
+        """Learn from the texts of all ``documents``; a null text is an empty one."""
+        texts = documents.select("text")
+        self.customers = _by_restaurant(texts.mapInArrow(_count_contexts, "place int, n bigint"))
+        self.tokens = int(self.customers.sum())
+        self.n_parts = max(1, -(-self.tokens // part_tokens))
+        # Each word is also a context, so its restaurant has at least as many customers as it has occurrences.
+        self.divided = np.flatnonzero((self.customers * DIVIDED_SHARE >= self.tokens) & (self.customers > part_tokens))
+        self.divisions = np.ceil(self.customers[self.divided] / part_tokens).astype(np.int64)
+        counts = materialise(self._count(texts), "pair-counts")
+
+        sizes = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice", "words", "words_once", "words_twice"))).first()
+        self.discount, self.root_discount = _discount(*sizes[:2]), _discount(*sizes[3:])
+        excess = _by_restaurant(counts.select("place", "n").mapInArrow(_excess, "place int, n double"))
+        seating = materialise(self._seat(counts, self.customers - excess, sizes[2]), "seating")
+        self.seating = seating
+        self.parts = counts.select("part", "word", "pairs", "place", "n").join(seating.select("part", "count", "own", "tables"), "part")
+        excess = _by_restaurant(seating.select("place", "n", "tables").mapInArrow(_excess, "place int, n double"))
+        self.tables = self.customers - excess
+
+        # Words in several parts, added up: at most DIVIDED_SHARE frequent ones and those that share their hash bits.
+        whole = self._divided_words().groupBy("word").agg(F.sum("n").alias("n"), F.sum("own").alias("own")).toArrow()
+        word = whole.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(word)
+        self.whole = word[order], whole.column("n").to_numpy()[order], whole.column("own").to_numpy()[order]
+        undivided, root_tables = seating.agg(F.coalesce(F.sum("undivided"), F.lit(0)), F.coalesce(F.sum("root_tables"), F.lit(0.0))).first()
+        self.vocabulary = undivided + len(word)
+        self.new = (STRENGTH + self.root_discount * root_tables) / (self.vocabulary + 1)
+
+    def division(self, words: np.ndarray) -> np.ndarray:
+        """Among how many parts each word's restaurants are divided."""
+        at = _place(self.divided, restaurant(words))
+        return np.where(at >= 0, self.divisions[at], 1) if len(self.divided) else np.ones(len(words), np.int64)
+
+    def part(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The part that holds each word's customers in a restaurant."""
+        share = (places % self.division(words)).astype(np.uint64)
+        return (mix(words + share * _FACTOR) % np.uint64(self.n_parts)).astype(np.int64)
+
+    def _count(self, texts: DataFrame) -> DataFrame:
+        """One row per part: its words, the restaurants each is served in, and how often."""
+        part = _without_data(self).part
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, tokens, places, _ in _gathered(batches):
+                _, first, n = np.unique(_pair_keys(tokens, places), return_index=True, return_counts=True)
+                word, place = tokens[first], places[first]
+                to = part(word, place)
+                order = np.lexsort((word, to))
+                yield _lists(to[order], word=word[order], place=place[order], n=n[order])
+
+        def merge(rows: pa.Table) -> pa.Table:
+            word, place, n = _flat(rows, "word").view(np.uint64), _flat(rows, "place"), _flat(rows, "n")
+            order = np.lexsort((place, word))
+            word, place = word[order], place[order]
+            new_word = np.diff(word, prepend=~word[:1]) != 0
+            pairs = np.flatnonzero(new_word | (np.diff(place, prepend=-1) != 0))
+            n, word, place = np.add.reduceat(n[order], pairs), word[pairs], place[pairs]
+            first = np.flatnonzero(new_word[pairs])
+            served = np.diff(np.append(first, len(word)))
+            columns = {
+                "part": rows.column("part")[0].as_py(), "word": word[first].view(np.int64), "pairs": served, "place": place, "n": n,
+                "once": int((n == 1).sum()), "twice": int((n == 2).sum()),
+                "words": len(first), "words_once": int((served == 1).sum()), "words_twice": int((served == 2).sum()),
+            }
+            return pa.table({name: pa.array([value]) for name, value in columns.items()})
+
+        lists = "part bigint, word array<bigint>, {}place array<int>, n array<bigint>"
+        merged = lists.format("pairs array<bigint>, ") + ", once bigint, twice bigint, words bigint, words_once bigint, words_twice bigint"
+        return texts.mapInArrow(run, lists.format("")).groupBy("part").applyInArrow(merge, merged)
+
+    def _seat(self, counts: DataFrame, tables: np.ndarray, words: int) -> DataFrame:
+        """One row per part: all words, what each has of its own in the parent, and pairs seen more than once with their average tables."""
+        discount, root_discount = self.discount, self.root_discount
+        opening, total, new = (STRENGTH + discount * tables).astype(np.float32), tables.sum(), (STRENGTH + root_discount * words) / (words + 1)
+        division = _without_data(self).division
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+                word, pairs, place, n = (_flat(row, name) for name in ("word", "pairs", "place", "n"))
+                random = np.random.default_rng(row.column("part")[0].as_py())
+                first, again = np.cumsum(pairs) - pairs, np.flatnonzero(n > 1)
+                of, parts = np.repeat(np.arange(len(word)), pairs)[again], division(word.view(np.uint64))
+                drawn, mean, own, root = np.ones(len(n)), np.zeros(len(again)), np.zeros(len(word)), 0.0
+                for sweep in range(SWEEPS):
+                    customers = np.add.reduceat(drawn, first) * parts
+                    root_tables = seat(customers.astype(np.int64), np.full(len(word), new), root_discount, random)
+                    chance = (customers - root_discount * root_tables + new) / (STRENGTH + total)
+                    drawn[again] = seat(n[again], opening[place[again]] * chance[of], discount, random)
+                    if sweep >= BURN_IN:
+                        mean += drawn[again] / (SWEEPS - BURN_IN)
+                        own += (np.add.reduceat(drawn, first) - root_discount * root_tables / parts) / (SWEEPS - BURN_IN)
+                        root += (root_tables / parts).sum() / (SWEEPS - BURN_IN)
+                columns = {
+                    "part": row.column("part")[0].as_py(), "word": word, "count": np.add.reduceat(n, first), "own": own,
+                    "pairs": np.bincount(of, minlength=len(word)), "place": place[again], "n": n[again], "tables": mean.astype(np.float32),
+                    "root_tables": root, "undivided": int((parts == 1).sum()),
+                }
+                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in columns.values()], names=list(columns))
+
+        schema = (
+            "part bigint, word array<bigint>, count array<bigint>, own array<double>, pairs array<bigint>, place array<int>, "
+            "n array<bigint>, tables array<float>, root_tables double, undivided bigint"
+        )
+        return counts.select("part", "word", "pairs", "place", "n").mapInArrow(run, schema)
+
+    def _divided_words(self) -> DataFrame:
+        division = _without_data(self).division
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                several = division(_flat(batch, "word").view(np.uint64)) > 1
+                columns = [pa.array(_flat(batch, name)[several]) for name in ("word", "count", "own")]
+                yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "own"])
+
+        return self.seating.select("word", "count", "own").mapInArrow(run, "word bigint, n bigint, own double")
+
+    def lookup(self) -> Callable[[pa.Table | None, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """A function from a part's row, words and restaurants to the words' counts and their chances there."""
+        customers, tables, whole, new = self.customers, self.tables, self.whole, self.new
+        discount, total = self.discount, self.tables.sum()
+
+        def find(row: pa.Table | None, words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            count, own, seated = np.zeros(len(words), np.int64), np.zeros(len(words)), np.zeros(len(words))
+            if row is not None and len(row):
+                word, pairs, place, n = (_flat(row, name) for name in ("word", "pairs", "place", "n"))
+                word = word.view(np.uint64)
+                at = _place(word, words)
+                known = at >= 0
+                count[known] = _flat(row, "count")[at[known]]
+                own[known] = _flat(row, "own")[at[known]]
+                rest = n - discount
+                rest[n > 1] = n[n > 1] - discount * _flat(row, "tables")
+                # Words are in order and so are the restaurants of each, so the pairs are too.
+                order = (np.repeat(np.arange(len(word)), pairs) << CONTEXT_BITS) + place
+                pair = _place(order, (at << CONTEXT_BITS) + places)
+                seated[pair >= 0] = rest[pair[pair >= 0]]
+            at = _place(whole[0], words)
+            count[at >= 0], own[at >= 0] = whole[1][at[at >= 0]], whole[2][at[at >= 0]]
+            inherited = (own + new) / (STRENGTH + total)
+            return count, (seated + (STRENGTH + discount * tables[places]) * inherited) / (STRENGTH + customers[places])
+
+        return find
 
-    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("tables", DoubleType())]))
+    def frequent_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of frequent pairs in order, how often their word occurs, and their chances."""
+        find, tokens = self.lookup(), self.tokens
 
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+                frequent = _flat(row, "n") * HEAD_SHARE >= tokens
+                word = np.repeat(_flat(row, "word").view(np.uint64), _flat(row, "pairs"))[frequent]
+                place = _flat(row, "place")[frequent]
+                columns = [_pair_keys(word, place).view(np.int64), *find(row, word, place)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "n", "chance"])
 
-def _by_word(pairs: DataFrame, **sums: Column) -> DataFrame:
-    """Sums over the pairs that each word begins (``<name>_inside``) and ends (``<name>_served``)."""
-    names = [f"{name}_{side}" for name in sums for side in ("inside", "served")]
-    first = [x for value in sums.values() for x in (value, F.lit(0))]
-    second = [x for value in sums.values() for x in (F.lit(0), value)]
-    side = lambda word, values: F.struct(F.col(word).alias("word"), *(v.cast("double").alias(n) for n, v in zip(names, values, strict=True)))
-    sides = pairs.select(F.explode(F.array(side("context", first), side("word", second))).alias("x")).select("x.*")
-    return sides.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
+        key, n, chance = (c.to_numpy() for c in self.seating.mapInArrow(run, "key bigint, n bigint, chance double").toArrow().columns)
+        order = np.argsort(key.view(np.uint64))
+        return key.view(np.uint64)[order], n[order], chance[order]
 
 
-def _average(back_offs, chances) -> Column:
-    """Mean over the kept sweeps of what a restaurant takes from its parent."""
-    return sum(back_offs(k) * chances(k) for k in range(KEPT)) / KEPT
+def _without_data(model: PitmanYorModel) -> PitmanYorModel:
+    """A copy that knows only how words are dealt out, to send to tasks."""
+    copy = object.__new__(PitmanYorModel)
+    copy.n_parts, copy.divided, copy.divisions = model.n_parts, model.divided, model.divisions
+    return copy
 
 
-class PitmanYorModel:
-    """A fitted model: one row per word, and one per pair of neighbouring words."""
+def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, _, places, _ in _gathered(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(places, return_counts=True)], names=["place", "n"])
 
-    def __init__(self, documents: DataFrame):
-        """Learn from the texts of all ``documents``; a null text is an empty one."""
-        pairs = materialise(_count(documents), "pair-counts")
-        # Every word is followed by another or an end, so each is a context as often as it occurs.
-        words = _by_word(pairs, n=F.col("n"), all=F.lit(1), once=(F.col("n") == 1).cast("int"))
-        words = words.select(
-            "word", F.col("n_served").cast("long").alias("n"), "once_inside", "once_served",
-            F.col("all_inside").alias("inside"), F.col("all_served").cast("long").alias("customers"), F.lit(1.0).alias("tables"),
-        )
-        words = materialise(words, "words")
-        self.tokens, self.vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-        root_discount, discount = _discount(words.select(F.col("customers").alias("n"))), _discount(pairs)
-
-        def parent(words: DataFrame) -> tuple[Column, float, float]:
-            """Chance of each word in the parent, that of an unseen one, and the weight of a new table there."""
-            customers, tables = words.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
-            new = (STRENGTH + root_discount * tables) / (self.vocabulary + 1)
-            own = F.greatest(F.col("customers") - root_discount * F.col("tables"), F.lit(0.0))
-            return (own + new) / (STRENGTH + customers), new / (STRENGTH + customers), new
-
-        repeated = pairs.where("n > 1").select("context", "word", F.col("n").alias("customers"), F.lit(0.0).alias("seated"))
-        opening = STRENGTH + discount * F.col("inside")
-        self.unseen = []
-        chance, _, new = parent(words)
-        for number in range(SWEEPS):
-            rows = repeated.join(words.select("word", chance.alias("chance")), "word")
-            rows = rows.join(words.select(F.col("word").alias("context"), opening.alias("opening")), "context")
-            rows = rows.select("context", "word", "customers", "seated", (F.col("opening") * F.col("chance")).alias("weight"))
-            share = 1 / KEPT if number >= BURN_IN else 0.0
-            drawn = materialise(_seated(rows, discount, number).drop("weight"), "seating")
-            repeated = drawn.select("context", "word", "customers", (F.col("seated") + share * F.col("tables")).alias("seated"))
-            words = words.drop("inside", "customers", "tables").join(_by_word(drawn, tables=F.col("tables")), "word", "left")
-            side = lambda name: F.col(f"once_{name}") + F.coalesce(f"tables_{name}", F.lit(0.0))
-            words = words.withColumns({"inside": side("inside"), "customers": side("served").cast("long"), "weight": F.lit(new)})
-            words = materialise(_seated(words.drop("tables_inside", "tables_served"), root_discount, number).drop("weight"), "words")
-            chance, unseen, new = parent(words)
-            if number >= BURN_IN:
-                k = len(self.unseen)
-                words = words.withColumns({f"chance{k}": chance, f"back_off{k}": opening / (STRENGTH + F.col("n"))})
-                self.unseen.append(unseen)
-        of_sweeps = lambda name: [f"{name}{k}" for k in range(KEPT)]
-        self.words = words.select("word", "n", *of_sweeps("chance"))
-        self.contexts = words.select(F.col("word").alias("context"), F.col("n").alias("size"), *of_sweeps("back_off"))
-        once = pairs.where("n = 1").select("context", "word", F.col("n").alias("customers"), F.lit(1.0).alias("seated"))
-        known = repeated.unionByName(once).join(self.words, "word").join(self.contexts, "context")
-        own = F.greatest(F.col("customers") - discount * F.col("seated"), F.lit(0.0)) / (STRENGTH + F.col("size"))
-        inherited = _average(lambda k: F.col(f"back_off{k}"), lambda k: F.col(f"chance{k}"))
-        self.pairs = materialise(known.select("context", "word", "customers", "n", (own + inherited).alias("chance")), "pairs")
 
-    def frequent_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of frequent pairs in order, how often their second word occurs, and their chances."""
-        rows = self.pairs.where(F.col("customers") * HEAD_SHARE >= self.tokens).select("context", "word", "n", "chance").toArrow()
-        context, word, n, chance = (column.to_numpy() for column in rows.columns)
-        keys = _pair_keys(context.view(np.uint64), word.view(np.uint64))
-        order = np.argsort(keys)
-        return keys[order], n[order], chance[order]
+def _excess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By how much the customers of each restaurant outnumber its tables; one table for each dish if none are given."""
+    total = np.zeros(1 << CONTEXT_BITS)
+    for batch in batches:
+        n, place = _flat(batch, "n"), _flat(batch, "place")
+        again = n > 1
+        tables = _flat(batch, "tables") if "tables" in batch.schema.names else 1
+        total += np.bincount(place[again], n[again] - tables, len(total))
+    found = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], names=["place", "n"])
 
 
 def score(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
@@ -209,50 +331,58 @@ def score(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
 
     Columns: ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``base_score`` and ``score``. Perplexity is ``10 ** (-score / n_tokens)``.
+    Null texts are empty, and every row is scored by itself, whatever its id.
     """
-    pairs, counts, chances = model.frequent_pairs()
+    frequent, counts, chances = model.frequent_pairs()
+    find, deal, n_parts = model.lookup(), _without_data(model).part, model.n_parts
     scale = model.tokens + SMOOTHING * (model.vocabulary + 1)
-    base, chances = np.log10((counts + SMOOTHING) / scale), np.log10(chances)
     id_type = documents.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end, chunk in text_chunks(batch.column("text")):
-                tokens, before, text = token_stream(chunk)
-                place = _place(pairs, _pair_keys(before, tokens))
-                known, n = place >= 0, end - first
-                total = lambda values, of=text[known], n=n: pa.array(np.bincount(of, values, n))
-                rare = np.flatnonzero(~known)
-                offsets = pa.array(np.append(0, np.cumsum(np.bincount(text[rare], minlength=n))), pa.int32())
-                rows = batch.slice(first, n)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        rows.column("doc_id"), rows.column("row"),
-                        pa.array(np.bincount(text, minlength=n)), pa.array(np.bincount(text[known], minlength=n)),
-                        total(base[place[known]]), total(chances[place[known]]),
-                        *(pa.ListArray.from_arrays(offsets, pa.array(x[rare].view(np.int64))) for x in (before, tokens)),
-                    ],
-                    names=["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "context", "word"],
-                )
-
+    sums = ["n_tokens", "n_known", "base_score", "score"]
+
+    def added(text: np.ndarray, n: np.ndarray, chance: np.ndarray, texts: int) -> list[np.ndarray]:
+        values = (None, n > 0, np.log10((n + SMOOTHING) / scale), np.log10(chance))
+        return [np.bincount(text, value, texts).astype(float) for value in values]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, tokens, places, text in _gathered(batches):
+            at = _place(frequent, _pair_keys(tokens, places))
+            here = at >= 0
+            first = rows.column("row")[0].as_py()
+            # The texts themselves, with what is known of them here, go to any part.
+            whole = pa.array([0, len(rows)], pa.int32())
+            own = [rows.column("doc_id").combine_chunks(), *map(pa.array, added(text[here], counts[at[here]], chances[at[here]], len(rows)))]
+            none = pa.array([[]], pa.list_(pa.int64())), pa.array([[]], pa.list_(pa.int32())), pa.array([[]], pa.list_(pa.int32()))
+            names = ["part", "first", "word", "place", "text", "doc_id", *sums]
+            to = pa.array([int(mix(np.array([first], np.uint64))[0]) % n_parts])
+            lists = [pa.ListArray.from_arrays(whole, values) for values in own]
+            yield pa.RecordBatch.from_arrays([to, pa.array([first]), *none, *lists], names=names)
+            word, place, text = tokens[~here], places[~here], text[~here]
+            if len(word):
+                to = deal(word, place)
+                order = np.lexsort((word, to))
+                asked = _lists(to[order], word=word[order], place=place[order], text=text[order])
+                empty = [pa.nulls(len(asked), column.type) for column in lists]
+                yield pa.RecordBatch.from_arrays([asked.column(0), pa.array(np.full(len(asked), first)), *asked.columns[1:], *empty], names=names)
+
+    def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
+        ids, first = asked.column("doc_id").combine_chunks(), asked.column("first").to_numpy()
+        texts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        own = np.repeat(first, texts) + np.arange(texts.sum()) - np.repeat(np.cumsum(texts) - texts, texts)
+        row = np.repeat(first, pc.list_value_length(asked.column("text")).to_numpy()) + _flat(asked, "text")
+        row, text = np.unique(row, return_inverse=True)
+        values = added(text, *find(part, _flat(asked, "word").view(np.uint64), _flat(asked, "place")), len(row))
+        columns = {"row": np.append(own, row), "doc_id": pa.chunked_array([ids.flatten(), pa.nulls(len(row), ids.type.value_type)])}
+        return pa.table(columns | {name: np.append(_flat(asked, name), value) for name, value in zip(sums, values, strict=True)})
+
+    numbers = ", ".join(f"{name} {{}}" for name in sums)
+    lists = "part bigint, first bigint, word array<bigint>, place array<int>, text array<int>, "
     rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    schema = f"doc_id {id_type}, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, context array<bigint>, word array<bigint>"
-    scored = materialise(rows.mapInArrow(run, schema), "scored")
-    rare = scored.select("row", F.explode(F.arrays_zip("context", "word")).alias("x")).select("row", "x.*")
-    found = materialise(rare.join(model.pairs.drop("customers"), ["context", "word"], "left"), "found")
-    # Pairs never seen have only what the context's restaurant takes from the parent.
-    new = found.where("chance is null").select("row", "context", "word").join(model.words, "word", "left").join(model.contexts, "context", "left")
-    inherited = _average(lambda k: F.coalesce(f"back_off{k}", F.lit(1.0)), lambda k: F.coalesce(f"chance{k}", F.lit(float(model.unseen[k]))))
-    looked_up = found.where("chance is not null").select("row", "n", "chance").unionByName(new.select("row", "n", inherited.alias("chance")))
-    sums = looked_up.groupBy("row").agg(
-        F.count("n").alias("_known"),
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / F.lit(float(scale)))).alias("_base"),
-        F.sum(F.log10("chance")).alias("_score"),
-    )
-    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return scored.drop("context", "word").join(sums, "row", "left").select(
-        "doc_id", "n_tokens", plus("n_known", "_known"), plus("base_score", "_base"), plus("score", "_score")
+    asked = rows.mapInArrow(read, f"{lists}doc_id array<{id_type}>, {numbers.format(*['array<double>'] * 4)}")
+    answered = asked.groupBy("part").cogroup(model.parts.groupBy("part")).applyInArrow(
+        answer, f"row bigint, doc_id {id_type}, {numbers.format(*['double'] * 4)}"
     )
+    total = answered.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in sums))
+    return total.select("doc_id", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
