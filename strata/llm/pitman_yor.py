@@ -21,13 +21,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.storage import materialise, read_table
 from strata.llm.words import Words, mix, text_chunks
 
-CONTEXT_BITS = 22
+CONTEXT_BITS = 21
 SWEEPS, BURN_IN = 6, 2
 STRENGTH = 1.0
 # Pairs with at least this fraction of all tokens (one in HEAD_SHARE) are scored where the texts are read.
@@ -155,11 +156,16 @@ class PitmanYorModel:
         sizes = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice", "words", "words_once", "words_twice"))).first()
         self.discount, self.root_discount = _discount(*sizes[:2]), _discount(*sizes[3:])
         excess = _by_restaurant(counts.select("place", "n").mapInArrow(_excess, "place int, n double"))
-        seating = materialise(self._seat(counts, self.customers - excess, sizes[2]), "seating")
+        tables = self.customers - excess
+        opening = texts.sparkSession.sparkContext.broadcast((STRENGTH + self.discount * tables).astype(np.float32))
+        seating = materialise(self._seat(counts, opening, tables.sum(), sizes[2]), "seating")
+        opening.destroy()
         self.seating = seating
         self.parts = counts.select("part", "word", "pairs", "place", "n").join(seating.select("part", "count", "own", "tables"), "part")
         excess = _by_restaurant(seating.select("place", "n", "tables").mapInArrow(_excess, "place int, n double"))
-        self.tables = self.customers - excess
+        self.tables = (self.customers - excess).sum()
+        sizes_and_tables = self.customers.astype(np.float32), (self.customers - excess).astype(np.float32)
+        self.restaurants = texts.sparkSession.sparkContext.broadcast(sizes_and_tables)
 
         # Words in several parts, added up: at most DIVIDED_SHARE frequent ones and those that share their hash bits.
         whole = self._divided_words().groupBy("word").agg(F.sum("n").alias("n"), F.sum("own").alias("own")).toArrow()
@@ -212,10 +218,10 @@ class PitmanYorModel:
         merged = lists.format("pairs array<bigint>, ") + ", once bigint, twice bigint, words bigint, words_once bigint, words_twice bigint"
         return texts.mapInArrow(run, lists.format("")).groupBy("part").applyInArrow(merge, merged)
 
-    def _seat(self, counts: DataFrame, tables: np.ndarray, words: int) -> DataFrame:
+    def _seat(self, counts: DataFrame, opening: Broadcast, total: float, words: int) -> DataFrame:
         """One row per part: all words, what each has of its own in the parent, and pairs seen more than once with their average tables."""
         discount, root_discount = self.discount, self.root_discount
-        opening, total, new = (STRENGTH + discount * tables).astype(np.float32), tables.sum(), (STRENGTH + root_discount * words) / (words + 1)
+        new = (STRENGTH + root_discount * words) / (words + 1)
         division = _without_data(self).division
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,7 +235,7 @@ class PitmanYorModel:
                     customers = np.add.reduceat(drawn, first) * parts
                     root_tables = seat(customers.astype(np.int64), np.full(len(word), new), root_discount, random)
                     chance = (customers - root_discount * root_tables + new) / (STRENGTH + total)
-                    drawn[again] = seat(n[again], opening[place[again]] * chance[of], discount, random)
+                    drawn[again] = seat(n[again], opening.value[place[again]] * chance[of], discount, random)
                     if sweep >= BURN_IN:
                         mean += drawn[again] / (SWEEPS - BURN_IN)
                         own += (np.add.reduceat(drawn, first) - root_discount * root_tables / parts) / (SWEEPS - BURN_IN)
@@ -260,8 +266,7 @@ class PitmanYorModel:
 
     def lookup(self) -> Callable[[pa.Table | None, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """A function from a part's row, words and restaurants to the words' counts and their chances there."""
-        customers, tables, whole, new = self.customers, self.tables, self.whole, self.new
-        discount, total = self.discount, self.tables.sum()
+        restaurants, whole, new, discount, total = self.restaurants, self.whole, self.new, self.discount, self.tables
 
         def find(row: pa.Table | None, words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             count, own, seated = np.zeros(len(words), np.int64), np.zeros(len(words)), np.zeros(len(words))
@@ -281,6 +286,7 @@ class PitmanYorModel:
             at = _place(whole[0], words)
             count[at >= 0], own[at >= 0] = whole[1][at[at >= 0]], whole[2][at[at >= 0]]
             inherited = (own + new) / (STRENGTH + total)
+            customers, tables = restaurants.value
             return count, (seated + (STRENGTH + discount * tables[places]) * inherited) / (STRENGTH + customers[places])
 
         return find
