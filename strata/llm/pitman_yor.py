@@ -36,7 +36,7 @@ HEAD_SHARE = 1 << 20
 # Words with at least this fraction of all tokens may be divided among parts.
 DIVIDED_SHARE = 1 << 12
 # Tokens whose pairs make up a part, and tokens that are merged before they leave a task.
-PART_TOKENS = 4_000_000
+PART_TOKENS = 2_000_000
 SMOOTHING = 0.1
 END = np.uint64(mix(np.array([0xE0D], np.uint64))[0])
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
