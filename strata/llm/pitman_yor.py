@@ -35,8 +35,10 @@ STRENGTH = 1.0
 HEAD_SHARE = 1 << 20
 # Words with at least this fraction of all tokens may be divided among parts.
 DIVIDED_SHARE = 1 << 12
-# Tokens whose pairs make up a part, and tokens that are merged before they leave a task.
+# Tokens whose pairs make up a part.
 PART_TOKENS = 2_000_000
+# Tokens that are merged before they leave a task.
+MERGED_TOKENS = 1_000_000
 SMOOTHING = 0.1
 END = np.uint64(mix(np.array([0xE0D], np.uint64))[0])
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -71,7 +73,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.
             rows.append(batch.slice(first, end - first))
             parts.append((tokens, restaurant(before), (text + count).astype(np.int32)))
             size, count = size + len(tokens), count + end - first
-            if size >= PART_TOKENS:
+            if size >= MERGED_TOKENS:
                 yield joined()
                 rows, parts, size, count = [], [], 0, 0
     if parts:
@@ -91,6 +93,24 @@ def _pair_keys(words: np.ndarray, places: np.ndarray) -> np.ndarray:
     return words + (places.astype(np.uint64) + np.uint64(1)) * _FACTOR
 
 
+def _in_order(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Positions that sort by word, then restaurant."""
+    low = np.uint64((1 << CONTEXT_BITS) - 1)
+    order = np.argsort((words & ~low) | places.astype(np.uint64))  # one sort does, unless words differ in their low bits only
+    found = words[order]
+    return order if np.all(found[1:] >= found[:-1]) else np.lexsort((places, words))
+
+
+def _changes(words: np.ndarray) -> np.ndarray:
+    """Where a sorted array has a new value."""
+    return np.append(np.ones(min(1, len(words)), bool), words[1:] != words[:-1])
+
+
+def _by_part(parts: np.ndarray) -> np.ndarray:
+    """Positions that sort by part and keep the order within; short numbers sort faster."""
+    return np.argsort(parts.astype(np.uint16) if len(parts) and parts.max() < 1 << 16 else parts, kind="stable")
+
+
 def _lists(part: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
     """One row per part with its values as lists; ``part`` is sorted."""
     starts = np.flatnonzero(np.diff(part, prepend=-1))
@@ -192,18 +212,20 @@ class PitmanYorModel:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, tokens, places, _ in _gathered(batches):
-                _, first, n = np.unique(_pair_keys(tokens, places), return_index=True, return_counts=True)
-                word, place = tokens[first], places[first]
+                order = _in_order(tokens, places)
+                tokens, places = tokens[order], places[order]
+                first = np.flatnonzero(_changes(tokens) | _changes(places))
+                word, place, n = tokens[first], places[first], np.diff(np.append(first, len(tokens)))
                 to = part(word, place)
-                order = np.lexsort((word, to))
+                order = _by_part(to)
                 yield _lists(to[order], word=word[order], place=place[order], n=n[order])
 
         def merge(rows: pa.Table) -> pa.Table:
             word, place, n = _flat(rows, "word").view(np.uint64), _flat(rows, "place"), _flat(rows, "n")
-            order = np.lexsort((place, word))
+            order = _in_order(word, place)
             word, place = word[order], place[order]
-            new_word = np.diff(word, prepend=~word[:1]) != 0
-            pairs = np.flatnonzero(new_word | (np.diff(place, prepend=-1) != 0))
+            new_word = _changes(word)
+            pairs = np.flatnonzero(new_word | _changes(place))
             n, word, place = np.add.reduceat(n[order], pairs), word[pairs], place[pairs]
             first = np.flatnonzero(new_word[pairs])
             served = np.diff(np.append(first, len(word)))
@@ -362,10 +384,12 @@ def score(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
             to = pa.array([int(mix(np.array([first], np.uint64))[0]) % n_parts])
             lists = [pa.ListArray.from_arrays(whole, values) for values in own]
             yield pa.RecordBatch.from_arrays([to, pa.array([first]), *none, *lists], names=names)
-            word, place, text = tokens[~here], places[~here], text[~here]
-            if len(word):
+            rest = np.flatnonzero(~here)
+            if len(rest):
+                rest = rest[np.argsort(tokens[rest])]
+                word, place, text = tokens[rest], places[rest], text[rest]
                 to = deal(word, place)
-                order = np.lexsort((word, to))
+                order = _by_part(to)
                 asked = _lists(to[order], word=word[order], place=place[order], text=text[order])
                 empty = [pa.nulls(len(asked), column.type) for column in lists]
                 yield pa.RecordBatch.from_arrays([asked.column(0), pa.array(np.full(len(asked), first)), *asked.columns[1:], *empty], names=names)
