@@ -36,7 +36,7 @@ HEAD_SHARE = 1 << 20
 # Words with at least this fraction of all tokens may be divided among parts.
 DIVIDED_SHARE = 1 << 12
 # Tokens whose pairs make up a part.
-PART_TOKENS = 2_000_000
+PART_TOKENS = 1_000_000
 # Tokens that are merged before they leave a task.
 MERGED_TOKENS = 1_000_000
 SMOOTHING = 0.1
