@@ -365,25 +365,26 @@ def score(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     find, deal, n_parts = model.lookup(), _without_data(model).part, model.n_parts
     scale = model.tokens + SMOOTHING * (model.vocabulary + 1)
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    sums = ["n_tokens", "n_known", "base_score", "score"]
+    results = ["first", "text", "n_known", "base_score", "score", "n_tokens", "doc_id"]
 
-    def added(text: np.ndarray, n: np.ndarray, chance: np.ndarray, texts: int) -> list[np.ndarray]:
-        values = (None, n > 0, np.log10((n + SMOOTHING) / scale), np.log10(chance))
-        return [np.bincount(text, value, texts).astype(float) for value in values]
+    def added(text: np.ndarray, n: np.ndarray, chance: np.ndarray, texts: int) -> dict[str, np.ndarray]:
+        values = {"n_known": n > 0, "base_score": np.log10((n + SMOOTHING) / scale), "score": np.log10(chance)}
+        kinds = np.int32, np.float64, np.float32
+        return {name: np.bincount(text, value, texts).astype(kind) for (name, value), kind in zip(values.items(), kinds, strict=True)}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, tokens, places, text in _gathered(batches):
             at = _place(frequent, _pair_keys(tokens, places))
             here = at >= 0
             first = rows.column("row")[0].as_py()
-            # The texts themselves, with what is known of them here, go to any part.
-            whole = pa.array([0, len(rows)], pa.int32())
-            own = [rows.column("doc_id").combine_chunks(), *map(pa.array, added(text[here], counts[at[here]], chances[at[here]], len(rows)))]
-            none = pa.array([[]], pa.list_(pa.int64())), pa.array([[]], pa.list_(pa.int32())), pa.array([[]], pa.list_(pa.int32()))
-            names = ["part", "first", "word", "place", "text", "doc_id", *sums]
-            to = pa.array([int(mix(np.array([first], np.uint64))[0]) % n_parts])
-            lists = [pa.ListArray.from_arrays(whole, values) for values in own]
-            yield pa.RecordBatch.from_arrays([to, pa.array([first]), *none, *lists], names=names)
+            # The documents themselves, with what is known of them here, go to any part.
+            own = {"text": np.arange(len(rows), dtype=np.int32), **added(text[here], counts[at[here]], chances[at[here]], len(rows))}
+            own["n_tokens"] = np.bincount(text, minlength=len(rows)).astype(np.int32)
+            to = np.full(len(rows), int(mix(np.array([first], np.uint64))[0]) % n_parts)
+            ids = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column("doc_id").combine_chunks())
+            lists = _lists(to, **own)
+            nothing = pa.nulls(1, pa.list_(pa.int64())), pa.nulls(1, pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([lists.column(0), *nothing, pa.array([first]), *lists.columns[1:], ids], names=["part", "word", "place", *results])
             rest = np.flatnonzero(~here)
             if len(rest):
                 rest = rest[np.argsort(tokens[rest])]
@@ -391,28 +392,37 @@ def score(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
                 to = deal(word, place)
                 order = _by_part(to)
                 asked = _lists(to[order], word=word[order], place=place[order], text=text[order])
-                empty = [pa.nulls(len(asked), column.type) for column in lists]
-                yield pa.RecordBatch.from_arrays([asked.column(0), pa.array(np.full(len(asked), first)), *asked.columns[1:], *empty], names=names)
+                texts, empty = asked.column("text"), [pa.nulls(len(asked), column.type) for column in (*lists.columns[2:], ids)]
+                columns = [*asked.columns[:3], pa.array(np.full(len(asked), first)), texts, *empty]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "word", "place", *results])
 
     def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
-        ids, first = asked.column("doc_id").combine_chunks(), asked.column("first").to_numpy()
-        texts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-        own = np.repeat(first, texts) + np.arange(texts.sum()) - np.repeat(np.cumsum(texts) - texts, texts)
+        """Sums for each text asked about, in one row for all texts that were read together."""
+        is_own = pc.is_valid(asked.column("doc_id"))
+        own, asked = asked.filter(is_own).select(results), asked.filter(pc.invert(is_own))
+        if not len(asked):
+            return own
+        first = asked.column("first").to_numpy()
         row = np.repeat(first, pc.list_value_length(asked.column("text")).to_numpy()) + _flat(asked, "text")
         row, text = np.unique(row, return_inverse=True)
-        values = added(text, *find(part, _flat(asked, "word").view(np.uint64), _flat(asked, "place")), len(row))
-        columns = {"row": np.append(own, row), "doc_id": pa.chunked_array([ids.flatten(), pa.nulls(len(row), ids.type.value_type)])}
-        return pa.table(columns | {name: np.append(_flat(asked, name), value) for name, value in zip(sums, values, strict=True)})
-
-    numbers = ", ".join(f"{name} {{}}" for name in sums)
-    lists = "part bigint, first bigint, word array<bigint>, place array<int>, text array<int>, "
+        sums = added(text, *find(part, _flat(asked, "word").view(np.uint64), _flat(asked, "place")), len(row))
+        first = np.unique(first)
+        first = first[np.searchsorted(first, row, "right") - 1]
+        lists = _lists(first, text=(row - first).astype(np.int32), **sums)
+        unused = [pa.nulls(len(lists), own.schema.field(name).type) for name in results[-2:]]
+        return pa.concat_tables([own, pa.table([*lists.columns, *unused], names=results).cast(own.schema)])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        ids, text = rows.column("doc_id").combine_chunks().flatten(), _flat(rows, "text")
+        sums = {name: np.bincount(text, _flat(rows, name), len(ids)) for name in results[2:5]}
+        return pa.table({"doc_id": ids, "n_tokens": _flat(rows, "n_tokens").astype(np.int64), **sums, "n_known": sums["n_known"].astype(np.int64)})
+
+    lists = f"first bigint, text array<int>, n_known array<int>, base_score array<double>, score array<float>, n_tokens array<int>, doc_id array<{id_type}>"
     rows = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    asked = rows.mapInArrow(read, f"{lists}doc_id array<{id_type}>, {numbers.format(*['array<double>'] * 4)}")
-    answered = asked.groupBy("part").cogroup(model.parts.groupBy("part")).applyInArrow(
-        answer, f"row bigint, doc_id {id_type}, {numbers.format(*['double'] * 4)}"
-    )
-    total = answered.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in sums))
-    return total.select("doc_id", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), "base_score", "score")
+    asked = rows.mapInArrow(read, f"part bigint, word array<bigint>, place array<int>, {lists}")
+    answered = asked.groupBy("part").cogroup(model.parts.groupBy("part")).applyInArrow(answer, lists)
+    schema = f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double"
+    return answered.groupBy("first").applyInArrow(add_up, schema)
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
