@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -85,3 +87,25 @@ def test_hot_country_pairs_split_when_the_franchise_side_is_too_big(spark):
     expected = sum(n * per_country_franchises.get(c, 0) for c, n in per_country_clients.items())
     assert got == expected
     assert "isFinalPlan=true" in final and "SortMergeJoin" in final and "skew=true" in final
+
+
+def test_pairs_of_a_large_country_take_little_space(spark, scratch, monkeypatch):
+    """Clients and franchises in several parts still all meet once; the stored pairs take under half a byte each."""
+    monkeypatch.setattr(kpi, "CLIENTS_IN_PART", 1_000)
+    n_clients, n_franchises = 2_000, 2_500
+    clients = spark.range(n_clients).select(F.col("id").alias("id_client"), F.lit("Hot").alias("country"))
+    franchises = spark.range(n_franchises).select(
+        F.pmod(F.xxhash64("id"), F.lit(10**12)).alias("franchiseID"), F.lit("Hot").alias("country")
+    )
+    # Repeated rows on either side multiply; rows without a country pair with nothing.
+    clients = clients.union(clients.where("id_client < 2")).union(spark.sql("SELECT -1L, CAST(NULL AS STRING)"))
+    franchises = franchises.union(franchises.where(f"franchiseID = {franchises.first()[0]}"))
+    franchises = franchises.union(spark.sql("SELECT -1L, CAST(NULL AS STRING)"))
+    path = f"{tempfile.mkdtemp(prefix='pairs-', dir=scratch)}/pairs"
+    kpi.pair_by_key(clients, franchises).write.parquet(path)
+    pairs = spark.read.parquet(path)
+    per_client = pairs.groupBy("id_client").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("franchiseID").alias("ids"))
+    found = {r.id_client: (r.n, r.ids) for r in per_client.collect()}
+    assert found == {i: ((n_franchises + 1) * (2 if i < 2 else 1), n_franchises) for i in range(n_clients)}
+    files = [os.path.join(path, name) for name in os.listdir(path) if name.endswith(".parquet")]
+    assert sum(map(os.path.getsize, files)) < 0.5 * pairs.count()
