@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.key_filter import mark_possible, possible_matches
 from strata.llm.spans import find_spans
 from strata.llm.storage import materialise, read_table
+from strata.operators.key_filter import mark_possible, possible_matches
 
 # A match starts where the last one ended or where no character of its first
 # part stands before it, which keeps long runs from being tried again and again.

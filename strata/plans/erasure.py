@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.key_filter import mark_possible
 from strata.operators.tables import BRONZE, SILVER, TableStore
 from strata.plans import medallion, sales_feed
 from strata.plans.common import store_for
@@ -46,17 +48,32 @@ def active_customers(store: TableStore, since: dt.datetime) -> DataFrame:
     return ids(medallion.BRONZE_CUSTOMERS, "updated_at").unionByName(ids(sales_feed.BRONZE_SALES, "sold_at")).distinct()
 
 
-def _without(table: DataFrame, key: str, active: DataFrame, anonymize: bool) -> DataFrame:
-    """``table`` without the customers that aren't active: their rows removed, or only their ids."""
-    named = table.where(F.col(key).isNotNull())
-    ids = active.select(F.col("customerID").alias("_active"))
+def inactive_customers(store: TableStore, since: dt.datetime) -> DataFrame:
+    """Distinct ids that the tables name, but that have no activity at or after ``since``.
+
+    Every table is asked: after a run that stopped partway, only some still name them.
+    """
+    tables = (CUSTOMER_TABLES | SALES_TABLES).values()
+    ids = [store.read(layer, table).select(F.col(key).alias("customerID")) for layer, table, key in tables]
+    named = reduce(DataFrame.unionByName, ids).where(F.col("customerID").isNotNull()).distinct()
+    return named.join(active_customers(store, since), "customerID", "left_anti")
+
+
+def _without(table: DataFrame, key: str, inactive: DataFrame, anonymize: bool) -> DataFrame:
+    """``table`` without the ``inactive`` customers: their rows removed, or only their ids.
+
+    Rows of most other customers, and rows without an id, skip the join and its shuffle.
+    """
+    marked = mark_possible(table, key, inactive.withColumnRenamed("customerID", key), "_possible")
+    possible = F.col("_possible") & F.col(key).isNotNull()
+    found = marked.where(possible)
+    ids = inactive.select(F.col("customerID").alias("_inactive"))
     if anonymize:
-        joined = named.join(ids, F.col(key) == F.col("_active"), "left")
-        named = joined.withColumn(key, F.col("_active")).select(*table.columns)
+        joined = found.join(ids, F.col(key) == F.col("_inactive"), "left")
+        found = joined.withColumn(key, F.when(F.col("_inactive").isNull(), F.col(key)))
     else:
-        named = named.join(ids, F.col(key) == F.col("_active"), "left_semi")
-    # Rows without an id skip the join, where they would all meet in one task.
-    return named.unionByName(table.where(F.col(key).isNull()))
+        found = found.join(ids, F.col(key) == F.col("_inactive"), "left_anti")
+    return marked.where(~possible).select(*table.columns).unionByName(found.select(*table.columns))
 
 
 def erase_inactive(store: TableStore, since: dt.datetime) -> DataFrame:
@@ -68,13 +85,13 @@ def erase_inactive(store: TableStore, since: dt.datetime) -> DataFrame:
     the erasure. The folders of earlier table versions still name them until
     those are removed.
     """
-    active = materialise(active_customers(store, since), "active-customers")
+    inactive = materialise(inactive_customers(store, since), "inactive-customers")
     report = []
     for tables, anonymize in ((CUSTOMER_TABLES, False), (SALES_TABLES, True)):
         for name, (layer, table, key) in tables.items():
             counts = lambda layer=layer, table=table, key=key: store.read(layer, table).agg(F.count(F.lit(1)), F.count(key)).first()
             rows, named = counts()
-            store.write(_without(store.read(layer, table), key, active, anonymize), layer, table)
+            store.write(_without(store.read(layer, table), key, inactive, anonymize), layer, table)
             rows_left, named_left = counts()
             report.append((name, rows_left, rows - rows_left, named - named_left if anonymize else 0))
     return store.spark.createDataFrame(report, "table_name string, n_rows bigint, n_removed bigint, n_anonymized bigint")

@@ -48,3 +48,38 @@ def test_a_second_run_completes_a_stopped_one(spark, store, monkeypatch):
     assert again["bronze_customers"].n_removed == 0  # done before the stop
     assert again["silver_sales"].n_anonymized == next(r.n_anonymized for r in clean if r.table_name == "silver_sales") > 0
     assert store.read(SILVER, sales_feed.CURRENT_SALES).where(F.col("customerID").isNotNull()).count() > 0
+
+
+def _rows_shuffled(plan) -> int:
+    """Rows written by the shuffles of a plan that has run."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _rows_shuffled(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return _rows_shuffled(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    children = plan.children()
+    return own + sum(_rows_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+def test_rows_of_active_customers_are_not_shuffled(spark, store, monkeypatch):
+    """Where the ids are too many to broadcast, the join still moves only the rows that may change."""
+    folder = data_dir("sf0.01")
+    medallion.silver_clients(spark, folder, store)
+    sales_feed.sales_bronze_ingest(spark, folder, store)
+    sales_feed.sales_latest_version(spark, folder, store)
+    write, shuffled = store.write, []
+
+    def counted(table, *args, **kwargs):
+        rows = len(table.collect())
+        shuffled.append(_rows_shuffled(table._jdf.queryExecution().executedPlan()) / rows)
+        return write(table, *args, **kwargs)
+
+    monkeypatch.setattr(store, "write", counted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = erasure.erase_inactive(store, erasure.INACTIVE_SINCE).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert all(r.n_removed + r.n_anonymized > 0 for r in report)
+    assert len(shuffled) == 4 and max(shuffled) < 0.25
